@@ -1,0 +1,31 @@
+"""Join helpers: broadcast a side only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup may have and still be broadcast to every task.
+# Lookups here are a few hundred bytes per row, so this bounds the broadcast
+# at a few tens of megabytes.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """Return ``(df, True)`` wrapped in a broadcast hint when it has at most
+    ``limit`` rows, else ``(df, False)`` unchanged so the planner shuffles it.
+
+    The count is one small job over the lookup; it protects executors from a
+    lookup that grows with the data beyond what a broadcast can carry.
+    """
+    n = df.limit(limit + 1).count()
+    if n <= limit:
+        return F.broadcast(df), True
+    return df, False
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
+                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a lookup onto a large frame, broadcasting it when small enough."""
+    side, _ = bounded_broadcast(small, limit)
+    return big.join(side, on=on, how=how)
