@@ -68,13 +68,34 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
     }).filter(F.col("r_specificity") > 0))
 
 
-def rule_condition() -> Column:
+# Most wildcard patterns a rule set may hold and still have each pattern
+# compiled once, as a literal; more fall back to a per-row pattern.
+WILDCARD_LITERAL_LIMIT = 500
+
+
+def wildcard_patterns(prepared: DataFrame, limit: int = WILDCARD_LITERAL_LIMIT) -> dict[int, str] | None:
+    """``rule_id -> LIKE pattern`` of the rules whose pattern holds ``%`` or
+    ``_``, when there are at most ``limit`` of them (else None).
+
+    A LIKE whose pattern is a column recompiles it for every row; a literal
+    pattern is compiled once per task, so a bounded set is inlined.
+    """
+    rows = prepared.filter(~F.col("r_literal") & F.col("r_pattern").isNotNull()) \
+        .select("r_rule_id", "r_like").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return {r["r_rule_id"]: r["r_like"] for r in rows}
+
+
+def rule_condition(wildcards: dict[int, str] | None = None) -> Column:
     """True when the rule columns (``r_*``) accept the tuple columns (``m_*``)."""
     def eq(tx: Column, rule: str) -> Column:
         return F.col(rule).isNull() | (tx == F.col(rule))
 
-    text_match = F.when(F.col("r_literal"), F.instr("m_text", F.col("r_pattern_lower")) > 0) \
-        .otherwise(F.expr("m_text LIKE r_like"))
+    text_match = F.when(F.col("r_literal"), F.instr("m_text", F.col("r_pattern_lower")) > 0)
+    for rule_id, like in sorted((wildcards or {}).items()):
+        text_match = text_match.when(F.col("r_rule_id") == F.lit(rule_id), F.col("m_text").like(like))
+    text_match = text_match.otherwise(F.expr("m_text LIKE r_like"))
     pattern_ok = F.col("r_pattern").isNull() | (F.col("m_text").isNotNull() & text_match)
     household_ok = F.col("r_household_id").isNull() | (F.col("household_id") == F.col("r_household_id"))
     return (household_ok & eq(F.lower(F.trim("account_name")), "r_account")
@@ -87,14 +108,15 @@ def _fragment(col: str) -> Column:
     return F.regexp_extract(F.col(col), r"([^%_]{3})", 1)
 
 
-def _candidate_hits(tuples: DataFrame, prepared: DataFrame, limit: int) -> DataFrame:
-    rules_side, small = bounded_broadcast(prepared, limit)
+def _shared_hits(tuples: DataFrame, shared: DataFrame, limit: int, wildcards=None) -> DataFrame:
+    """Tuples x rules that apply to every household."""
+    rules_side, small = bounded_broadcast(shared, limit)
     if small:
-        return tuples.join(rules_side, rule_condition(), "inner")
+        return tuples.join(rules_side, rule_condition(wildcards), "inner")
     # Too many rules to broadcast: index rules by a pattern fragment and
     # join on the fragments of each text. Rules without a usable fragment
     # (no pattern, or only wildcards between short pieces) must stay small.
-    keyed = prepared.withColumn("r_frag", _fragment("r_pattern_lower"))
+    keyed = shared.withColumn("r_frag", _fragment("r_pattern_lower"))
     indexed = keyed.filter(F.col("r_frag") != "")
     rest = keyed.filter(F.col("r_frag").isNull() | (F.col("r_frag") == "")).drop("r_frag")
     rest_side, rest_small = bounded_broadcast(rest, limit)
@@ -103,9 +125,25 @@ def _candidate_hits(tuples: DataFrame, prepared: DataFrame, limit: int) -> DataF
     grams = tuples.withColumn(
         "m_frag", F.explode(F.array_distinct(F.expr(
             "transform(sequence(1, greatest(length(m_text) - 2, 1)), i -> substring(m_text, i, 3))"))))
-    frag_hits = grams.join(indexed, (F.col("m_frag") == F.col("r_frag")) & rule_condition(), "inner") \
-        .drop("m_frag", "r_frag")
-    return frag_hits.unionByName(tuples.join(rest_side, rule_condition(), "inner"))
+    frag_hits = grams.join(indexed, (F.col("m_frag") == F.col("r_frag")) & rule_condition(wildcards),
+                           "inner").drop("m_frag", "r_frag")
+    return frag_hits.unionByName(tuples.join(rest_side, rule_condition(wildcards), "inner"))
+
+
+def _household_hits(tuples: DataFrame, own: DataFrame, limit: int, wildcards=None) -> DataFrame:
+    """Tuples x rules owned by the tuple's household: an equi-join on the
+    household, so a tuple only meets its own household's rules."""
+    own_side, _ = bounded_broadcast(own, limit)
+    return tuples.join(own_side, (F.col("household_id") == F.col("r_household_id")) & rule_condition(wildcards),
+                       "inner")
+
+
+def _candidate_hits(tuples: DataFrame, prepared: DataFrame, limit: int) -> DataFrame:
+    wildcards = wildcard_patterns(prepared)
+    shared = prepared.filter(F.col("r_household_id").isNull())
+    own = prepared.filter(F.col("r_household_id").isNotNull())
+    return _shared_hits(tuples, shared, limit, wildcards).unionByName(
+        _household_hits(tuples, own, limit, wildcards))
 
 
 def best_rules(tuples: DataFrame, rules: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

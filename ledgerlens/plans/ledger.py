@@ -112,12 +112,13 @@ def build_fact(ledger: DataFrame, patches: DataFrame, anchors: DataFrame, rules:
     latest anchor. The fact keeps ``extract_date`` and ``running_balance`` for
     downstream ordering and unanchored views, and ``month`` for partitioning.
     """
-    rows = ledger.select(*LEDGER_COLUMNS).repartition(*ACCOUNT)
+    # Patches join the landing rows before the one shuffle by account, so
+    # every later step runs inside the same account partitions.
+    rows = ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches)).repartition(*ACCOUNT)
     merged = merge_extracts(rows)
     bad = F.col("transaction_date").isNull() | F.col("transaction_amount").isNull()
     quarantine = merged.filter(bad)
-    good = merged.filter(~bad).unionByName(patch_rows(patches).filter(
-        F.col("transaction_date").isNotNull() & F.col("transaction_amount").isNotNull()))
+    good = merged.filter(~bad)
     categorised = apply_rules(good, rules)
     balanced = anchored_balance(categorised, anchors) if anchored else \
         running_balance(categorised).withColumn("account_balance", F.col("running_balance"))

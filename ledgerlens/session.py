@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Let joins and windows reuse a partitioning on a subset of their keys:
+    # the ledger is shuffled once by account and per-account steps reuse it.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
