@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import budget, ledger
+from ledgerlens.operators import balances
+from ledgerlens.plans import budget, integrity, ledger, spending
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -108,3 +109,87 @@ def budget_variance(spark, root):
 def budget_adjustment(spark, root):
     lg = Ledger(spark, root)
     return budget.budget_adjustment(lg.summary, budget.budget_variance(lg.summary, lg.as_of))
+
+
+# ---------------------------------------------------------------- ledger checks
+
+def daily_balances(spark, root):
+    lg = Ledger(spark, root)
+    return balances.daily_balances(lg.fact, lg.as_of)
+
+
+def constraint_violations(spark, root):
+    lg = Ledger(spark, root)
+    return integrity.constraint_violations(lg.fact, lg.accounts, lg.as_of)
+
+
+def orphan_keys(spark, root):
+    lg = Ledger(spark, root)
+    return integrity.orphan_keys(lg.fact, lg.accounts, ledger.category_dimension(lg.tables.category_rules))
+
+
+def balance_continuity(spark, root):
+    return integrity.balance_continuity(Ledger(spark, root).fact)
+
+
+def periodic_snapshot(spark, root):
+    lg = Ledger(spark, root)
+    first = lg.tables.ledger_rows.agg(F.min("transaction_date")).first()[0]
+    return integrity.periodic_snapshot(lg.fact, first, lg.as_of)
+
+
+def compat_views(spark, root):
+    lg = Ledger(spark, root)
+    return integrity.compat_views(lg.fact, lg.accounts)
+
+
+# ---------------------------------------------------------------- spending
+
+def category_spending_trends(spark, root):
+    return spending.category_spending_trends(Ledger(spark, root).fact)
+
+
+def month_outflow_analysis(spark, root):
+    lg = Ledger(spark, root)
+    return spending.month_outflow_analysis(lg.fact, lg.as_of)
+
+
+def category_period_comparison(spark, root):
+    lg = Ledger(spark, root)
+    return spending.category_period_comparison(lg.fact, lg.tables.allowed_categories, lg.as_of)
+
+
+def expenses_over_time(spark, root):
+    return spending.expenses_over_time(Ledger(spark, root).fact)
+
+
+def top_expenses(spark, root):
+    lg = Ledger(spark, root)
+    return spending.top_expenses(lg.fact, lg.as_of)
+
+
+def top_subcategories(spark, root):
+    lg = Ledger(spark, root)
+    return spending.top_subcategories(lg.fact, lg.as_of)
+
+
+def category_pivot(spark, root):
+    lg = Ledger(spark, root)
+    return spending.category_pivot(lg.fact, lg.tables.allowed_categories, lg.as_of)
+
+
+def expense_heatmap(spark, root):
+    return spending.expense_heatmap(Ledger(spark, root).fact)
+
+
+def account_activity_pivot(spark, root):
+    return spending.account_activity_pivot(Ledger(spark, root).fact)
+
+
+def transaction_detail(spark, root):
+    lg = Ledger(spark, root)
+    return spending.transaction_detail(lg.fact, lg.accounts)
+
+
+def filter_facets(spark, root):
+    return spending.filter_facets(Ledger(spark, root).fact)

@@ -72,7 +72,6 @@ def month_outflow_analysis(fact: DataFrame, as_of) -> DataFrame:
         "month": month_of("transaction_date"), "value": outflow_value()})
     rows = rows.join(latest_closed_month(fact, as_of), HH)
     cur = rows.filter(F.col("month") == F.col("closed_month"))
-    big = F.struct(F.col("value"), F.col("primary_key").desc() if False else F.lit(0))
     top = cur.groupBy("household_id", "closed_month", "category", "subcategory").agg(
         money_sum(F.col("value")).alias("total"),
         F.max("value").alias("largest_amount"),

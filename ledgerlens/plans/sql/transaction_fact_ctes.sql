@@ -192,3 +192,60 @@ SELECT w.household_id, budget_month, strftime(budget_month, '%Y-%m') AS budget_y
 FROM mbs_w w JOIN complete c ON w.household_id = c.household_id
 WHERE budget_month <= c.complete_month
 )
+,
+accdim AS (
+  SELECT acc.household_id, acc.bank_name, acc.account_name, account_type,
+         CASE WHEN a.anchor_id IS NOT NULL THEN coalesce(a.is_asset, false)
+              ELSE account_type NOT IN ('Mortgage', 'Credit Card') END AS is_asset,
+         CASE WHEN a.anchor_id IS NOT NULL THEN coalesce(a.is_loan, false) OR coalesce(a.is_debt, false)
+              ELSE account_type IN ('Mortgage', 'Credit Card') END AS is_liability,
+         CASE WHEN a.anchor_id IS NOT NULL THEN coalesce(a.is_liquid_asset, false)
+              ELSE account_type IN ('Transaction', 'Offset', 'Savings') END AS is_liquid,
+         first_date, last_date, transaction_count
+  FROM (
+    SELECT household_id, bank_name, account_name, min(transaction_date) AS first_date,
+           max(transaction_date) AS last_date, CAST(count(*) AS BIGINT) AS transaction_count,
+           CASE WHEN lower(account_name) LIKE '%homeloan%' OR lower(account_name) LIKE '%home\_loan%' ESCAPE '\'
+                     OR lower(account_name) LIKE '%mortgage%' THEN 'Mortgage'
+                WHEN lower(account_name) LIKE '%offset%' THEN 'Offset'
+                WHEN lower(account_name) LIKE '%card%' THEN 'Credit Card'
+                WHEN lower(account_name) LIKE '%saver%' OR lower(account_name) LIKE '%savings%' THEN 'Savings'
+                ELSE 'Transaction' END AS account_type
+    FROM fact GROUP BY household_id, bank_name, account_name) acc
+  LEFT JOIN anchor_latest a
+    ON acc.household_id = a.household_id AND acc.bank_name = a.bank_name AND lower(trim(acc.account_name)) = a.a_account
+),
+day_agg AS (
+  SELECT household_id, bank_name, account_name, transaction_date,
+         arg_max(account_balance, (extract_date IS NOT NULL, extract_date, line_number, primary_key)) AS closing_balance,
+         CAST(count(*) AS BIGINT) AS transaction_count,
+         CAST(coalesce(sum(transaction_amount) FILTER (WHERE transaction_amount < 0), 0) AS DECIMAL(18,2)) AS debit_total,
+         CAST(coalesce(sum(transaction_amount) FILTER (WHERE transaction_amount > 0), 0) AS DECIMAL(18,2)) AS credit_total
+  FROM fact WHERE transaction_date <= (SELECT d FROM as_of) GROUP BY ALL
+),
+cal AS (
+  SELECT household_id, bank_name, account_name,
+         CAST(unnest(generate_series(min(transaction_date), (SELECT d FROM as_of), INTERVAL 1 DAY)) AS DATE) AS balance_date
+  FROM day_agg GROUP BY household_id, bank_name, account_name
+),
+daily_c AS (
+  SELECT c.household_id, c.bank_name, c.account_name, c.balance_date,
+         last_value(d.closing_balance IGNORE NULLS) OVER (
+           PARTITION BY c.household_id, c.bank_name, c.account_name ORDER BY c.balance_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS closing_balance,
+         CAST(coalesce(d.transaction_count, 0) AS BIGINT) AS transaction_count,
+         CAST(coalesce(d.debit_total, 0) AS DECIMAL(18,2)) AS debit_total,
+         CAST(coalesce(d.credit_total, 0) AS DECIMAL(18,2)) AS credit_total
+  FROM cal c LEFT JOIN day_agg d
+    ON c.household_id = d.household_id AND c.bank_name = d.bank_name AND c.account_name = d.account_name
+   AND c.balance_date = d.transaction_date
+),
+daily AS (
+  SELECT household_id, bank_name, account_name, balance_date, closing_balance,
+         CAST(coalesce(closing_balance - lag(closing_balance) OVER (
+           PARTITION BY household_id, bank_name, account_name ORDER BY balance_date), 0) AS DECIMAL(18,2)) AS daily_change,
+         transaction_count, debit_total, credit_total,
+         dayofweek(balance_date) IN (0, 6) AS is_weekend,
+         last_day(balance_date) = balance_date AS is_month_end
+  FROM daily_c
+)

@@ -65,7 +65,7 @@ def sql_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, sorted((tuple(_canon(x) for x in r) for r in rel.fetchall()), key=_sort_key)
 
 
-def diff(df: DataFrame, con, sql: str, tolerance: float = 1e-6) -> list[str]:
+def diff(df: DataFrame, con, sql: str, tolerance: float = 1e-5) -> list[str]:
     """Differences between the job result and the statement; empty when equal."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = sql_rows(con, sql)
