@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import budget, integrity, ledger, spending
+from ledgerlens.plans import budget, integrity, ledger, merchants, spending, wealth
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -55,6 +55,19 @@ class Ledger:
     def accounts(self) -> DataFrame:
         return ledger.account_dimension(self.fact, self.tables.balance_anchors)
 
+    @cached_property
+    def daily(self) -> DataFrame:
+        return balances.daily_balances(self.fact, self.as_of)
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return ledger.category_dimension(self.tables.category_rules)
+
+    @cached_property
+    def valuations(self) -> DataFrame:
+        t = self.tables
+        return wealth.property_valuations(t.property_assets, t.valuation_overrides, self.as_of)
+
 
 # ---------------------------------------------------------------- ledger build
 
@@ -193,3 +206,135 @@ def transaction_detail(spark, root):
 
 def filter_facets(spark, root):
     return spending.filter_facets(Ledger(spark, root).fact)
+
+
+# ---------------------------------------------------------------- merchants
+
+def vendor_spending(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.vendor_spending(lg.fact, lg.as_of)
+
+
+def recurring_transactions(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.recurring_transactions(lg.fact, lg.as_of)
+
+
+def upcoming_bills(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.upcoming_bills(merchants.recurring_transactions(lg.fact, lg.as_of), lg.as_of)
+
+
+def store_spending(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.store_spending(lg.fact, lg.tables.household_settings)
+
+
+def store_monthly_summary(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.store_monthly_summary(merchants.store_spending(lg.fact, lg.tables.household_settings))
+
+
+def store_insights(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.store_insights(merchants.store_spending(lg.fact, lg.tables.household_settings))
+
+
+def basket_analysis(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.basket_analysis(lg.fact, lg.tables.household_settings)
+
+
+def marketplace_orders(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.marketplace_orders(lg.fact, lg.tables.household_settings)
+
+
+def merchant_insights(spark, root):
+    lg = Ledger(spark, root)
+    return merchants.merchant_insights(lg.fact, lg.as_of)
+
+
+def vendor_spend_quantiles_approx(spark, root):
+    return merchants.vendor_spend_quantiles_approx(Ledger(spark, root).fact)
+
+
+def household_merchant_distinct_approx(spark, root):
+    return merchants.household_merchant_distinct_approx(Ledger(spark, root).fact)
+
+
+# ---------------------------------------------------------------- wealth
+
+def property_valuations(spark, root):
+    return Ledger(spark, root).valuations
+
+
+def emergency_fund(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.emergency_fund(lg.daily, lg.accounts, lg.summary, lg.as_of)
+
+
+def balance_trends(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.balance_trends(lg.daily, lg.accounts, lg.as_of)
+
+
+def balance_mom_differences(spark, root):
+    return wealth.balance_mom_differences(Ledger(spark, root).daily)
+
+
+def balance_pivot(spark, root):
+    return wealth.balance_pivot(Ledger(spark, root).daily)
+
+
+def net_position(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.net_position(lg.daily, lg.accounts)
+
+
+def _mortgage_monthly(lg: Ledger) -> DataFrame:
+    t = lg.tables
+    return wealth.mortgage_monthly(ledger.unanchored_ledger(t.ledger_rows, t.ledger_patches), lg.as_of)
+
+
+def mortgage_monthly(spark, root):
+    return _mortgage_monthly(Ledger(spark, root))
+
+
+def mortgage_payoff(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.mortgage_payoff(_mortgage_monthly(lg), lg.as_of)
+
+
+def payoff_sensitivity(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.payoff_sensitivity(wealth.mortgage_payoff(_mortgage_monthly(lg), lg.as_of))
+
+
+def interest_payments(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.interest_payments(lg.fact, lg.as_of)
+
+
+def principal_vs_interest(spark, root):
+    return wealth.principal_vs_interest(Ledger(spark, root).fact)
+
+
+def net_worth(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete)
+
+
+def debt_reduction(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.debt_reduction(lg.fact, lg.daily, lg.accounts)
+
+
+def account_performance(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.account_performance(lg.fact, lg.daily, lg.accounts, lg.as_of)
+
+
+def savings_analysis(spark, root):
+    lg = Ledger(spark, root)
+    return wealth.savings_analysis(lg.fact, lg.accounts, lg.as_of)

@@ -38,8 +38,19 @@ LEDGER_COLUMNS = [
 
 
 def latest_extract_order() -> list[Column]:
-    """Winner first: latest extract, then highest line number, then latest load."""
-    return [F.col("extract_date").desc(), F.col("line_number").desc(), F.col("loaded_at").desc()]
+    """Winner first: latest extract, then highest line number, then latest load.
+
+    Copies that tie on all three (a re-delivered line) are ordered further so
+    the choice never depends on task order: a copy with a date and an amount
+    beats one without, then the remaining values decide, nulls last.
+    """
+    return [F.col("extract_date").desc_nulls_last(), F.col("line_number").desc_nulls_last(),
+            F.col("loaded_at").desc_nulls_last(),
+            F.col("transaction_date").isNull().asc(), F.col("transaction_amount").isNull().asc(),
+            F.col("transaction_date").asc_nulls_last(), F.col("transaction_amount").asc_nulls_last(),
+            F.col("memo").asc_nulls_last(), F.col("transaction_description").asc_nulls_last(),
+            F.col("transaction_type").asc_nulls_last(), F.col("sender").asc_nulls_last(),
+            F.col("recipient").asc_nulls_last()]
 
 
 def merge_extracts(ledger: DataFrame) -> DataFrame:
@@ -213,3 +224,13 @@ def latest_complete_month(fact: DataFrame) -> DataFrame:
     complete = F.when(F.last_day("max_date") == F.col("max_date"), start).otherwise(F.add_months(start, -1))
     return m.select("household_id", "max_date", complete.alias("complete_month"),
                     year_month(complete).alias("complete_year_month"))
+
+
+def unanchored_ledger(ledger: DataFrame, patches: DataFrame) -> DataFrame:
+    """Merged ledger rows and patches with their plain running balance per
+    account (no categorisation, no anchor shift), plus ``account_type``."""
+    from ledgerlens.operators.balances import running_balance
+    rows = ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches)).repartition(*ACCOUNT)
+    merged = merge_extracts(rows)
+    good = merged.filter(F.col("transaction_date").isNotNull() & F.col("transaction_amount").isNotNull())
+    return running_balance(good).withColumn("account_type", account_type(F.col("account_name")))
