@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import budget, integrity, ledger, merchants, spending, wealth
+from ledgerlens.plans import budget, cashflow, forecast, integrity, ledger, merchants, spending, wealth
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -338,3 +338,92 @@ def account_performance(spark, root):
 def savings_analysis(spark, root):
     lg = Ledger(spark, root)
     return wealth.savings_analysis(lg.fact, lg.accounts, lg.as_of)
+
+
+# ---------------------------------------------------------------- budget tracking and cash flow
+
+def category_budget_heatmap(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.category_budget_heatmap(lg.fact, lg.as_of)
+
+
+def fixed_vs_discretionary(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.fixed_vs_discretionary(lg.fact, lg.tables.allowed_categories)
+
+
+def monthly_pace(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.monthly_pace(lg.fact, lg.as_of)
+
+
+def weekly_pace(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.weekly_pace(lg.fact, lg.summary, lg.as_of)
+
+
+def cash_flow_drivers(spark, root):
+    return cashflow.cash_flow_drivers(Ledger(spark, root).fact)
+
+
+def cash_flow_waterfall(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.cash_flow_waterfall(lg.fact, lg.as_of)
+
+
+def recommendation_outcomes(spark, root):
+    return cashflow.recommendation_outcomes(LedgerTables(spark, root).advice_outcomes)
+
+
+def family_essentials(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.family_essentials(lg.fact, lg.tables.household_settings, lg.as_of)
+
+
+def cash_flow_analysis(spark, root):
+    return cashflow.cash_flow_analysis(Ledger(spark, root).fact)
+
+
+def mom_cash_flow_summary(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.mom_cash_flow_summary(cashflow.cash_flow_analysis(lg.fact), lg.as_of)
+
+
+def overspend_streaks(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.overspend_streaks(lg.fact, lg.as_of)
+
+
+def recommendation_drivers(spark, root):
+    lg = Ledger(spark, root)
+    return cashflow.recommendation_drivers(lg.fact, cashflow.cash_flow_analysis(lg.fact), lg.as_of)
+
+
+# ---------------------------------------------------------------- projections
+
+def historical_trends(spark, root):
+    lg = Ledger(spark, root)
+    return forecast.historical_trends(lg.fact, lg.tables.household_settings)
+
+
+def scenario_income(spark, root):
+    lg = Ledger(spark, root)
+    return forecast.scenario_income(lg.tables.budget_scenarios, lg.as_of)
+
+
+def _projections(lg: Ledger) -> DataFrame:
+    return forecast.financial_projections(lg.tables.budget_scenarios, lg.summary, lg.as_of)
+
+
+def financial_projections(spark, root):
+    return _projections(Ledger(spark, root)).drop("month")
+
+
+def projection_sensitivity(spark, root):
+    lg = Ledger(spark, root)
+    return forecast.projection_sensitivity(_projections(lg), lg.summary)
+
+
+def projection_comparison(spark, root):
+    lg = Ledger(spark, root)
+    return forecast.projection_comparison(_projections(lg), lg.summary)
