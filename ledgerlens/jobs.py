@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import budget, cashflow, forecast, integrity, ledger, merchants, spending, wealth
+from ledgerlens.plans import (budget, cashflow, forecast, integrity, ledger, merchants, quality, review, spending,
+                              suggest, wealth)
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -427,3 +428,151 @@ def projection_sensitivity(spark, root):
 def projection_comparison(spark, root):
     lg = Ledger(spark, root)
     return forecast.projection_comparison(_projections(lg), lg.summary)
+
+
+# ---------------------------------------------------------------- suggestions
+
+def normalize_memos(spark, root):
+    return suggest.normalize_memos(Ledger(spark, root).fact)
+
+
+def memo_category_votes(spark, root):
+    return suggest.memo_category_votes(Ledger(spark, root).fact)
+
+
+def _fuzzy(fact: DataFrame) -> DataFrame:
+    return suggest.fuzzy_memo_matches(suggest.unknown_memos(fact), suggest.memo_category_votes(fact))
+
+
+def fuzzy_memo_matches(spark, root):
+    return _fuzzy(Ledger(spark, root).fact).drop("store")
+
+
+def suggest_rules(spark, root):
+    fact = Ledger(spark, root).fact
+    return suggest.suggest_rules(suggest.unknown_memos(fact), suggest.memo_category_votes(fact), _fuzzy(fact))
+
+
+def _high_value(fact: DataFrame) -> DataFrame:
+    return suggest.high_value_uncategorized(fact, suggest.memo_category_votes(fact), _fuzzy(fact))
+
+
+def high_value_uncategorized(spark, root):
+    return _high_value(Ledger(spark, root).fact)
+
+
+def triage_suggestions(spark, root):
+    fact = Ledger(spark, root).fact
+    return suggest.triage_suggestions(_high_value(fact), suggest.memo_category_votes(fact))
+
+
+def uncategorized_merchants(spark, root):
+    return suggest.uncategorized_merchants(Ledger(spark, root).fact)
+
+
+def recent_uncategorized(spark, root):
+    lg = Ledger(spark, root)
+    return suggest.recent_uncategorized(lg.fact, lg.as_of)
+
+
+def labeling_queue(spark, root):
+    fact = Ledger(spark, root).fact
+    return suggest.labeling_queue(fact, suggest.memo_category_votes(fact))
+
+
+def merge_rules(spark, root):
+    t = LedgerTables(spark, root)
+    return suggest.merge_rules(t.category_rules, t.rule_proposals)
+
+
+def category_from_history(spark, root):
+    return suggest.category_from_history(Ledger(spark, root).fact)
+
+
+# ---------------------------------------------------------------- review
+
+def transaction_anomalies(spark, root):
+    lg = Ledger(spark, root)
+    return review.transaction_anomalies(lg.fact, lg.as_of)
+
+
+def duplicate_charges(spark, root):
+    lg = Ledger(spark, root)
+    return review.duplicate_charges(lg.fact, lg.as_of)
+
+
+def reversals(spark, root):
+    lg = Ledger(spark, root)
+    return review.reversals(lg.fact, lg.as_of)
+
+
+def review_queue(spark, root):
+    lg = Ledger(spark, root)
+    return review.review_queue(lg.fact, lg.as_of)
+
+
+def review_workflow(spark, root):
+    lg = Ledger(spark, root)
+    return review.review_workflow(lg.fact, lg.as_of)
+
+
+# ---------------------------------------------------------------- reconciliation and quality
+
+def reconcile_outflows(spark, root):
+    lg = Ledger(spark, root)
+    return quality.reconcile_outflows(lg.summary, lg.fact)
+
+
+def reconciliation_summary(spark, root):
+    lg = Ledger(spark, root)
+    return quality.reconciliation_summary(quality.reconcile_outflows(lg.summary, lg.fact))
+
+
+def _financial_checks(lg: Ledger) -> DataFrame:
+    return quality.reconcile_financials(lg.summary, lg.fact, budget.income_vs_expense(lg.fact, lg.complete),
+                                        spending.category_spending_trends(lg.fact))
+
+
+def reconcile_financials(spark, root):
+    return _financial_checks(Ledger(spark, root))
+
+
+def fix_order(spark, root):
+    return quality.fix_order(_financial_checks(Ledger(spark, root)))
+
+
+def quality_blockers(spark, root):
+    return quality.quality_blockers(_financial_checks(Ledger(spark, root)))
+
+
+def check_details(spark, root):
+    return quality.check_details(_financial_checks(Ledger(spark, root)))
+
+
+def metric_drift(spark, root):
+    lg = Ledger(spark, root)
+    ive = budget.income_vs_expense(lg.fact, lg.complete)
+    return quality.metric_drift(lg.summary.withColumnRenamed("budget_month", "month"), ive,
+                                ["household_id", "month"], [("total_income", "income"), ("total_expenses", "expense")])
+
+
+def health_reports(lg: Ledger) -> dict:
+    """The reports the post-build health check looks at, with the date and
+    value column checked, the minimum number of periods and the severity."""
+    cash = cashflow.cash_flow_analysis(lg.fact)
+    return {
+        "transaction_fact": (lg.fact, "transaction_date", "transaction_amount", 30, "high"),
+        "monthly_budget_summary": (lg.summary, "budget_month", "total_expenses", 3, "high"),
+        "daily_balances": (lg.daily, "balance_date", "closing_balance", 30, "high"),
+        "account_dimension": (lg.accounts, "last_date", "transaction_count", 1, "high"),
+        "cash_flow_analysis": (cash, "month", "net_flow", 3, "medium"),
+        "net_worth": (wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete), "month", "net_worth", 3,
+                      "medium"),
+        "vendor_spending": (merchants.vendor_spending(lg.fact, lg.as_of), "last_date", "lifetime", 1, "low"),
+    }
+
+
+def report_health(spark, root):
+    lg = Ledger(spark, root)
+    households = lg.tables.ledger_rows.select("household_id").distinct()
+    return quality.report_health(health_reports(lg), households, lg.as_of)
