@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import (budget, cashflow, forecast, integrity, ledger, merchants, quality, review, spending,
-                              suggest, wealth)
+from ledgerlens.plans import (budget, cashflow, forecast, ingest, integrity, ledger, merchants, quality, review,
+                              spending, suggest, wealth)
+from ledgerlens.sources import qif
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -576,3 +577,17 @@ def report_health(spark, root):
     lg = Ledger(spark, root)
     households = lg.tables.ledger_rows.select("household_id").distinct()
     return quality.report_health(health_reports(lg), households, lg.as_of)
+
+
+# ---------------------------------------------------------------- statement ingestion
+
+def statement_manifest(spark, root):
+    return qif.statement_manifest(LedgerTables(spark, root).statement_files)
+
+
+def qif_record_parse(spark, root):
+    return ingest.qif_record_parse(LedgerTables(spark, root).statement_files)
+
+
+def ingest_statements(spark, root):
+    return ingest.ingest_statements(LedgerTables(spark, root).statement_files)

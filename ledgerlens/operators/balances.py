@@ -62,16 +62,10 @@ def anchored_balance(df: DataFrame, anchors: DataFrame) -> DataFrame:
         .drop("anchor_date", "anchor_balance")
 
 
-def daily_balances(fact: DataFrame, as_of) -> DataFrame:
-    """Dense account x day balances from each account's first row to ``as_of``.
-
-    Rows are first reduced to one per account-day (closing balance of the
-    day's last row in fact order, count, debit and credit totals). Each active
-    day then covers itself and the idle days up to the next active day (or
-    ``as_of``) by exploding a short date sequence, so the dense series is made
-    without a calendar join. Idle days carry the closing balance with zero
-    activity. With ``fact`` partitioned by account, neither step shuffles.
-    """
+def day_summary(fact: DataFrame, as_of) -> DataFrame:
+    """One row per account and active day up to ``as_of``: closing balance
+    of the day's last row in fact order, count, debit and credit totals, and
+    ``_change`` against the previous active day's closing (0 on the first)."""
     asof = as_of_lit(as_of)
     rows = fact.filter(F.col("transaction_date") <= asof)
     order_key = F.struct(F.col("extract_date").isNotNull(), F.col("extract_date"),
@@ -85,21 +79,86 @@ def daily_balances(fact: DataFrame, as_of) -> DataFrame:
          .cast("decimal(18,2)").alias("credit_total"),
     )
     w = Window.partitionBy(*ACCOUNT).orderBy("transaction_date")
-    nxt = F.lead("transaction_date").over(w)
     prev_close = F.lag("closing_balance").over(w)
-    day = day.withColumns({
-        "_until": F.coalesce(F.date_sub(nxt, 1), asof),
+    return day.withColumns({
+        "_next": F.lead("transaction_date").over(w),
         "_change": F.coalesce(F.col("closing_balance") - prev_close, F.lit(0)).cast("decimal(18,2)"),
     })
-    spread = day.withColumn("balance_date", F.explode(F.sequence("transaction_date", "_until")))
+
+
+def densify(days: DataFrame, as_of) -> DataFrame:
+    """Dense account x day rows from day summaries: each active day covers
+    itself and the idle days up to the next active day (or ``as_of``) by
+    exploding a short date sequence, so no calendar is joined and nothing
+    leaves the account partition. Idle days carry the closing balance with
+    zero activity."""
+    asof = as_of_lit(as_of)
+    spread = days.withColumn("_until", F.coalesce(F.date_sub("_next", 1), asof)) \
+        .withColumn("balance_date", F.explode(F.sequence("transaction_date", "_until")))
     active = F.col("balance_date") == F.col("transaction_date")
-    out = spread.select(
+    zero = F.lit(0).cast("decimal(18,2)")
+    return spread.select(
         *ACCOUNT, "balance_date", "closing_balance",
-        F.when(active, F.col("_change")).otherwise(F.lit(0).cast("decimal(18,2)")).alias("daily_change"),
+        F.when(active, F.col("_change")).otherwise(zero).alias("daily_change"),
         F.when(active, F.col("transaction_count")).otherwise(F.lit(0).cast("bigint")).alias("transaction_count"),
-        F.when(active, F.col("debit_total")).otherwise(F.lit(0).cast("decimal(18,2)")).alias("debit_total"),
-        F.when(active, F.col("credit_total")).otherwise(F.lit(0).cast("decimal(18,2)")).alias("credit_total"),
+        F.when(active, F.col("debit_total")).otherwise(zero).alias("debit_total"),
+        F.when(active, F.col("credit_total")).otherwise(zero).alias("credit_total"),
         (F.dayofweek("balance_date").isin(1, 7)).alias("is_weekend"),
         (F.last_day("balance_date") == F.col("balance_date")).alias("is_month_end"),
     )
-    return out
+
+
+def daily_balances(fact: DataFrame, as_of) -> DataFrame:
+    """Dense account x day balances from each account's first row to ``as_of``.
+
+    Rows are first reduced to one per account-day (closing balance of the
+    day's last row in fact order, count, debit and credit totals), then
+    spread over the idle days that follow. With ``fact`` partitioned by
+    account, neither step shuffles.
+    """
+    return densify(day_summary(fact, as_of), as_of)
+
+
+DAY_VALUES = ["closing_balance", "transaction_count", "debit_total", "credit_total"]
+
+
+def refresh_daily_balances(stored: DataFrame, fact: DataFrame, as_of) -> DataFrame:
+    """The daily balance table after new or late fact rows, equal to a full
+    rebuild, recomputing each changed account only from its earliest changed
+    date.
+
+    An account's change date is the first active day whose closing balance,
+    count or totals differ from the stored table (new, late, removed or
+    re-anchored rows all show there), else the day after its stored end when
+    ``as_of`` moved on. Stored rows before that date are kept; accounts
+    without changes keep all their stored rows; accounts no longer in the
+    fact are dropped. The caller writes the result to a new location, never
+    over the table it read.
+    """
+    asof = as_of_lit(as_of)
+    days = day_summary(fact, as_of)
+    stored_active = stored.filter(F.col("transaction_count") > 0).select(
+        *ACCOUNT, F.col("balance_date").alias("transaction_date"), *[F.col(c).alias(f"_s_{c}") for c in DAY_VALUES])
+    cmp = days.select(*ACCOUNT, "transaction_date", *DAY_VALUES).join(
+        stored_active, [*ACCOUNT, "transaction_date"], "full")
+    differs = None
+    for c in DAY_VALUES:
+        d = ~F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        differs = d if differs is None else differs | d
+    first_diff = cmp.filter(differs).groupBy(*ACCOUNT).agg(F.min("transaction_date").alias("_diff_from"))
+    stored_end = stored.groupBy(*ACCOUNT).agg(F.max("balance_date").alias("_stored_end"))
+    live = days.select(*ACCOUNT).distinct()
+    change = live.join(stored_end, ACCOUNT, "left").join(first_diff, ACCOUNT, "left").select(
+        *ACCOUNT, F.least(F.col("_diff_from"),
+                          F.when(F.col("_stored_end") < asof, F.date_add("_stored_end", 1)),
+                          F.when(F.col("_stored_end").isNull(), F.lit("0001-01-01").cast("date"))).alias("_from"))
+    changed = change.filter(F.col("_from").isNotNull())
+    # Recompute from the active day that covers the change date onwards.
+    redo_days = days.join(changed, ACCOUNT).filter(
+        F.coalesce(F.date_sub("_next", 1), asof) >= F.col("_from"))
+    redone = densify(redo_days.drop("_from"), as_of).join(changed, ACCOUNT) \
+        .filter(F.col("balance_date") >= F.col("_from")).drop("_from")
+    kept = stored.join(live, ACCOUNT, "left_semi").join(change, ACCOUNT, "left").filter(
+        (F.col("_from").isNull() | (F.col("balance_date") < F.col("_from"))) & (F.col("balance_date") <= asof)) \
+        .drop("_from")
+    return kept.select(*redone.columns).unionByName(redone)
