@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import (budget, cashflow, forecast, ingest, integrity, ledger, merchants, quality, review,
-                              spending, suggest, wealth)
+from ledgerlens.plans import (budget, cashflow, forecast, ingest, integrity, ledger, merchants, quality, rebuild,
+                              review, scorecards, spending, suggest, wealth)
+from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import qif
 from ledgerlens.sources.tables import LedgerTables
 
@@ -24,10 +25,12 @@ from ledgerlens.sources.tables import LedgerTables
 class Ledger:
     """The inputs and the derived fact of one folder of tables."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, build: ledger.LedgerBuild | None = None):
         self.spark = spark
         self.tables = LedgerTables(spark, root)
         self._as_of = as_of
+        if build is not None:
+            self.__dict__["build"] = build
 
     @cached_property
     def as_of(self) -> dt.date:
@@ -591,3 +594,60 @@ def qif_record_parse(spark, root):
 
 def ingest_statements(spark, root):
     return ingest.ingest_statements(LedgerTables(spark, root).statement_files)
+
+
+# ---------------------------------------------------------------- outflow breakdowns
+
+def outflows_breakdown(spark, root):
+    lg = Ledger(spark, root)
+    return spending.outflows_breakdown(lg.fact, lg.as_of)
+
+
+def top_outflow_drivers(spark, root):
+    lg = Ledger(spark, root)
+    return spending.top_outflow_drivers(lg.fact, lg.as_of)
+
+
+def outflow_alerts(spark, root):
+    lg = Ledger(spark, root)
+    return spending.outflow_alerts(spending.outflows_breakdown(lg.fact, lg.as_of, months=9), lg.as_of)
+
+
+# ---------------------------------------------------------------- scorecards
+
+def executive_summary(spark, root):
+    lg = Ledger(spark, root)
+    return scorecards.executive_summary(
+        lg.summary, cashflow.cash_flow_analysis(lg.fact),
+        wealth.account_performance(lg.fact, lg.daily, lg.accounts, lg.as_of),
+        wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete), lg.fact, lg.as_of)
+
+
+def health_scorecard(spark, root):
+    lg = Ledger(spark, root)
+    return scorecards.health_scorecard(
+        lg.summary, cashflow.cash_flow_analysis(lg.fact),
+        wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete),
+        wealth.emergency_fund(lg.daily, lg.accounts, lg.summary, lg.as_of), lg.as_of)
+
+
+def year_over_year(spark, root):
+    lg = Ledger(spark, root)
+    return scorecards.year_over_year(lg.summary, wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete),
+                                     lg.fact)
+
+
+BUDGET_KPIS = [("total_income", True), ("total_expenses", False), ("net_cash_flow", True),
+               ("savings_rate_pct", True)]
+
+
+def kpi_panel(spark, root):
+    lg = Ledger(spark, root)
+    start = dt.date(lg.as_of.year - 1, lg.as_of.month, 1)
+    households = lg.tables.ledger_rows.select("household_id").distinct()
+    return scorecards.kpi_panel(lg.summary, "budget_month", BUDGET_KPIS, start, lg.as_of, households)
+
+
+def nightly_rebuild(spark, root):
+    out = f"{checkpoint_dir(spark).rstrip('/')}/nightly-rebuild"
+    return rebuild.nightly_rebuild(spark, root, out)

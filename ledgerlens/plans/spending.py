@@ -238,3 +238,136 @@ def filter_facets(fact: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("household_id", "facet").orderBy(
         F.col("transaction_count").desc(), F.col("value").asc_nulls_last()))
     return agg.withColumn("rank", rank.cast("int"))
+
+
+# Outflow groups of the breakdown reports, by first match on category and
+# subcategory.
+def outflow_group() -> Column:
+    cat, sub = F.col("category"), F.lower(F.coalesce(F.col("subcategory"), F.lit("")))
+    utilities = sub.rlike("utilit|electric|power|water|gas|internet|phone|mobile")
+    return (F.when((cat == "Mortgage") & sub.contains("interest"), "Interest")
+            .when(cat == "Mortgage", "Mortgage")
+            .when((cat == "Food & Drink") & sub.contains("grocer"), "Groceries")
+            .when(cat == "Food & Drink", "Dining & Takeaway")
+            .when((cat == "Household & Services") & utilities, "Utilities")
+            .when(cat == "Household & Services", "Household Services")
+            .when(cat == "Family & Kids", "Childcare & Kids")
+            .when(cat == "Health & Beauty", "Health & Beauty")
+            .when(cat == "Leisure", "Leisure")
+            .when(cat == "Shopping", "Shopping")
+            .when((cat == "Transport") & sub.contains("fuel"), "Fuel")
+            .when(cat == "Transport", "Transport")
+            .when(cat == "Bank Transaction", "Bank Fees")
+            .when(cat == "Uncategorized", "Uncategorised")
+            .otherwise("Other"))
+
+
+def _pct_change(cur: Column, prev: Column) -> Column:
+    return F.when(prev.isNotNull() & (prev != 0),
+                  100.0 * (cur.cast("double") - prev.cast("double")) / prev.cast("double"))
+
+
+def outflow_rows(fact: DataFrame, as_of, months: int) -> DataFrame:
+    """OUTFLOW rows of the ``months`` calendar months ending with as_of's
+    month, with ``month``, ``value`` and ``outflow_group``."""
+    d = as_of_lit(as_of)
+    end = F.trunc(d, "month")
+    return fact.filter(outflow_value().isNotNull() & (F.col("transaction_date") <= d)
+                       & (F.col("transaction_date") >= F.add_months(end, -(months - 1)))).withColumns({
+        "month": month_of("transaction_date"), "value": outflow_value(), "outflow_group": outflow_group()})
+
+
+def outflows_breakdown(fact: DataFrame, as_of, months: int = 24) -> DataFrame:
+    """OUTFLOW per household, month and outflow group over ``months`` months:
+    total, rows, exact median item, size bands (100/1,000/5,000), the part
+    that recurs (more than 2 rows of the same subcategory and rounded amount
+    within the trailing 60 days), share of the month, and calendar
+    month-on-month and year-on-year change."""
+    rows = outflow_rows(fact, as_of, months + 12)
+    w = Window.partitionBy("household_id", "subcategory", F.round("value", 0)).orderBy(
+        F.unix_date("transaction_date")).rangeBetween(-60, 0)
+    rows = rows.withColumn("_recurring", F.count(F.lit(1)).over(w) > 2)
+    v = F.col("value")
+    g = rows.groupBy("household_id", "month", "outflow_group").agg(
+        money_sum(v).alias("total"), F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.percentile(v.cast("double"), 0.5).alias("median_item"),
+        F.count_if(v < 100).cast("bigint").alias("small_items"),
+        F.count_if((v >= 100) & (v < 1000)).cast("bigint").alias("medium_items"),
+        F.count_if((v >= 1000) & (v < 5000)).cast("bigint").alias("large_items"),
+        F.count_if(v >= 5000).cast("bigint").alias("very_large_items"),
+        money_sum(F.when(F.col("_recurring"), v)).alias("recurring_total"))
+    keys = ["household_id", "outflow_group"]
+    g = shift_months(g, keys, "month", "total", 1, "_prev")
+    g = shift_months(g, keys, "month", "total", 12, "_ly")
+    hm = Window.partitionBy("household_id", "month")
+    end = F.trunc(as_of_lit(as_of), "month")
+    return g.filter(F.col("month") >= F.add_months(end, -(months - 1))).select(
+        "household_id", "month", "outflow_group", "total", "rows", "median_item", "small_items", "medium_items",
+        "large_items", "very_large_items", "recurring_total", pct(F.col("total"), F.sum("total").over(hm)).alias("share_pct"),
+        _pct_change(F.col("total"), F.col("_prev")).alias("mom_pct"),
+        _pct_change(F.col("total"), F.col("_ly")).alias("yoy_pct"))
+
+
+def top_outflow_drivers(fact: DataFrame, as_of, months: int = 12) -> DataFrame:
+    """Per household month over ``months`` months, in long form: the 10
+    largest items, the 10 largest repeated subcategories (2+ rows), the 8
+    largest categories and the 5 largest spikes (items above their
+    category's mean + 2 sample sd over the period), each with its share of
+    the month's outflow, its impact over the typical amount and an action."""
+    rows = outflow_rows(fact, as_of, months)
+    hm = ["household_id", "month"]
+    month_total = rows.groupBy(*hm).agg(F.sum("value").alias("_month_total"))
+    stats = rows.groupBy("household_id", "category").agg(
+        F.avg(F.col("value").cast("double")).alias("_cat_mean"), F.stddev_samp(F.col("value").cast("double")).alias("_cat_sd"))
+    r = rows.join(stats, ["household_id", "category"])
+    label = F.coalesce(F.col("memo"), F.col("transaction_description"))
+    items = r.select(*hm, F.lit("item").alias("driver_type"), label.alias("label"), "category",
+                     F.col("value").alias("amount"), (F.col("value") - F.col("_cat_mean")).alias("impact"),
+                     F.col("primary_key").alias("_tie"))
+    spikes = r.filter(F.col("value") > F.col("_cat_mean") + 2 * F.coalesce(F.col("_cat_sd"), F.lit(0.0))).select(
+        *hm, F.lit("spike").alias("driver_type"), label.alias("label"), "category", F.col("value").alias("amount"),
+        (F.col("value") - F.col("_cat_mean")).alias("impact"), F.col("primary_key").alias("_tie"))
+    subs = r.groupBy(*hm, "category", "subcategory").agg(
+        F.sum("value").alias("amount"), F.count(F.lit(1)).alias("_n"), F.avg("_cat_mean").alias("_m")) \
+        .filter(F.col("_n") >= 2).select(*hm, F.lit("repeated_subcategory").alias("driver_type"),
+                                         F.col("subcategory").alias("label"), "category", "amount",
+                                         (F.col("amount") - F.col("_n") * F.col("_m")).alias("impact"),
+                                         F.col("subcategory").alias("_tie"))
+    cats = r.groupBy(*hm, "category").agg(F.sum("value").alias("amount")).select(
+        *hm, F.lit("category").alias("driver_type"), F.col("category").alias("label"), "category", "amount",
+        F.lit(None).cast("double").alias("impact"), F.col("category").alias("_tie"))
+    limits = {"item": 10, "repeated_subcategory": 10, "category": 8, "spike": 5}
+    allrows = items.unionByName(spikes).unionByName(subs).unionByName(cats)
+    rank = F.row_number().over(Window.partitionBy(*hm, "driver_type").orderBy(
+        F.col("amount").desc(), F.col("_tie").asc_nulls_last()))
+    lim = F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(v))])
+    ranked = allrows.withColumn("rank", rank).filter(F.col("rank") <= lim[F.col("driver_type")])
+    ranked = ranked.join(month_total, hm)
+    action = (F.when(F.col("driver_type") == "spike", "Check this unusual charge")
+              .when(F.col("driver_type") == "repeated_subcategory", "Review the repeat spending")
+              .when(F.col("driver_type") == "category", "Set a category budget")
+              .otherwise("Confirm the large item"))
+    return ranked.select(*hm, "driver_type", F.col("rank").cast("int"), "label", "category",
+                         money(F.col("amount")).alias("amount"),
+                         pct(F.col("amount"), F.col("_month_total")).alias("share_pct"), "impact",
+                         action.alias("action"))
+
+
+def outflow_alerts(breakdown: DataFrame, as_of, months: int = 6) -> DataFrame:
+    """The last ``months`` months of the outflow breakdown with an alert
+    level by first match (uncategorised share over 30%, month-on-month over
+    20% and above 500, over 20%, over 10%) and a budget status against the
+    mean of the 3 previous months at +/-20%."""
+    w = Window.partitionBy("household_id", "outflow_group").orderBy("month")
+    b = breakdown.withColumn("_prior3", F.avg(F.col("total").cast("double")).over(w.rowsBetween(-3, -1)))
+    end = F.trunc(as_of_lit(as_of), "month")
+    b = b.filter(F.col("month") > F.add_months(end, -months))
+    mom = F.col("mom_pct")
+    level = (F.when((F.col("outflow_group") == "Uncategorised") & (F.col("share_pct") > 30), "critical")
+             .when((mom > 20) & (F.col("total") > 500), "high")
+             .when(mom > 20, "medium").when(mom > 10, "low").otherwise("none"))
+    ratio = F.try_divide(F.col("total").cast("double"), F.col("_prior3"))
+    status = (F.when(F.col("_prior3").isNull(), "no_history").when(ratio > 1.2, "over_budget")
+              .when(ratio < 0.8, "under_budget").otherwise("on_budget"))
+    return b.select("household_id", "month", "outflow_group", "total", "share_pct", "mom_pct", "yoy_pct",
+                    F.col("_prior3").alias("budget"), level.alias("alert_level"), status.alias("budget_status"))
