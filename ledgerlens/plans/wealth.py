@@ -194,7 +194,8 @@ def mortgage_monthly(unanchored: DataFrame, as_of) -> DataFrame:
     """
     rows = unanchored.filter(F.col("account_type").isin("Mortgage", "Offset")) \
         .withColumn("month", month_of("transaction_date"))
-    order = F.struct("transaction_date", "extract_date", "line_number", "primary_key")
+    order = F.struct("transaction_date", F.col("extract_date").isNotNull(), "extract_date", "line_number",
+                     "primary_key")
     closing = rows.groupBy(*ACCOUNT, "account_type", "month").agg(
         F.max_by("running_balance", order).alias("closing"))
     span = rows.groupBy("household_id").agg(F.max("month").alias("_last"),
