@@ -2,8 +2,8 @@ WITH acc AS (
   SELECT *, upper(trim(pattern)) AS p FROM rule_proposals WHERE lower(trim(decision)) = 'accepted'
 ),
 g AS (
-  SELECT household_id, p, account_name, arg_min(category, proposal_id) AS category,
-         arg_min(subcategory, proposal_id) AS subcategory, arg_min(store, proposal_id) AS store, min(proposal_id) AS pid
+  SELECT household_id, p, account_name, arg_min_null(category, proposal_id) AS category,
+         arg_min_null(subcategory, proposal_id) AS subcategory, arg_min_null(store, proposal_id) AS store, min(proposal_id) AS pid
   FROM acc GROUP BY household_id, p, account_name
 ),
 have AS (

@@ -10,7 +10,7 @@ cur AS (
   SELECT household_id, closed_month, category, subcategory,
          CAST(sum(outflow_v) AS DECIMAL(18,2)) AS total,
          CAST(max(outflow_v) AS DECIMAL(18,2)) AS largest_amount,
-         arg_min(memo, (-outflow_v, primary_key)) AS largest_memo
+         arg_min_null(memo, (-outflow_v, primary_key)) AS largest_memo
   FROM rows WHERE month = closed_month GROUP BY ALL
 ),
 hm AS (
