@@ -140,6 +140,11 @@ def _household_hits(tuples: DataFrame, own: DataFrame, limit: int, wildcards=Non
 
 def _candidate_hits(tuples: DataFrame, prepared: DataFrame, limit: int) -> DataFrame:
     wildcards = wildcard_patterns(prepared)
+    every, small = bounded_broadcast(prepared, limit)
+    if small:
+        # The whole rule set fits in one broadcast: one pass tests shared and
+        # household rules together (the household test is in the condition).
+        return tuples.join(every, rule_condition(wildcards), "inner")
     shared = prepared.filter(F.col("r_household_id").isNull())
     own = prepared.filter(F.col("r_household_id").isNotNull())
     return _shared_hits(tuples, shared, limit, wildcards).unionByName(
@@ -179,15 +184,21 @@ def type_flags(type_col: str = "category_type") -> dict[str, Column]:
     }
 
 
-def apply_rules(df: DataFrame, rules: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def apply_rules(df: DataFrame, rules: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                tuple_source: DataFrame | None = None) -> DataFrame:
     """Add ``rule_id, category, subcategory, store, internal_indicator,
     category_type`` and the four type flags to every row of ``df``.
 
     The row count is kept; unmatched rows get category and subcategory
-    ``Uncategorized`` and a null store and rule.
+    ``Uncategorized`` and a null store and rule. ``tuple_source`` (rows with
+    the same columns, e.g. the rows before deduplication) supplies the
+    distinct match tuples when given: any superset of ``df``'s tuples gives
+    the same result, and reading it straight from the source spares the
+    rule matching a second run of whatever produced ``df``.
     """
     keyed = match_columns(df)
-    tuples = keyed.select(*TUPLE_KEYS).distinct()
+    source = match_columns(tuple_source) if tuple_source is not None else keyed
+    tuples = source.select(*TUPLE_KEYS).distinct()
     winners = best_rules(tuples, rules, limit).select(
         *[F.col(c).alias("w_" + c) for c in TUPLE_KEYS], *WINNER_COLS)
     # household, bank and account are never null: plain equality keeps the

@@ -53,6 +53,12 @@ def latest_extract_order() -> list[Column]:
             F.col("recipient").asc_nulls_last()]
 
 
+def account_rows(rows: DataFrame) -> DataFrame:
+    """Rows with a full account key, hash-partitioned by account."""
+    ok = F.col("household_id").isNotNull() & F.col("bank_name").isNotNull() & F.col("account_name").isNotNull()
+    return rows.filter(ok).repartition(*ACCOUNT)
+
+
 def merge_extracts(ledger: DataFrame) -> DataFrame:
     """One row per bank transaction key, taken from its latest extract.
 
@@ -124,13 +130,17 @@ def build_fact(ledger: DataFrame, patches: DataFrame, anchors: DataFrame, rules:
     downstream ordering and unanchored views, and ``month`` for partitioning.
     """
     # Patches join the landing rows before the one shuffle by account, so
-    # every later step runs inside the same account partitions.
-    rows = ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches)).repartition(*ACCOUNT)
+    # every later step runs inside the same account partitions. The account
+    # columns are never null; stating it here gives every consumer of the
+    # shuffle the same plan below it, so Spark computes the shuffle once and
+    # reuses it for the rule matching and the main path.
+    raw = ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches))
+    rows = account_rows(raw)
     merged = merge_extracts(rows)
     bad = F.col("transaction_date").isNull() | F.col("transaction_amount").isNull()
     quarantine = merged.filter(bad)
     good = merged.filter(~bad)
-    categorised = apply_rules(good, rules)
+    categorised = apply_rules(good, rules, tuple_source=raw)
     balanced = anchored_balance(categorised, anchors) if anchored else \
         running_balance(categorised).withColumn("account_balance", F.col("running_balance"))
     fact = balanced.withColumns({
@@ -147,8 +157,8 @@ def transaction_fact(build: LedgerBuild) -> DataFrame:
 
 def categorize_transactions(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Best rule for every ledger row, duplicates included (count kept)."""
-    rows = ledger.repartition(*ACCOUNT)
-    out = apply_rules(rows, rules)
+    rows = account_rows(ledger)
+    out = apply_rules(rows, rules, tuple_source=ledger)
     return out.select("household_id", "primary_key", "extract_date", "line_number", "rule_id",
                       "category", "subcategory", "store", "category_type", "is_internal_transfer",
                       "is_income_transaction", "is_property_transaction", "is_financial_service")
@@ -230,7 +240,7 @@ def unanchored_ledger(ledger: DataFrame, patches: DataFrame) -> DataFrame:
     """Merged ledger rows and patches with their plain running balance per
     account (no categorisation, no anchor shift), plus ``account_type``."""
     from ledgerlens.operators.balances import running_balance
-    rows = ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches)).repartition(*ACCOUNT)
+    rows = account_rows(ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches)))
     merged = merge_extracts(rows)
     good = merged.filter(F.col("transaction_date").isNotNull() & F.col("transaction_amount").isNotNull())
     return running_balance(good).withColumn("account_type", account_type(F.col("account_name")))
