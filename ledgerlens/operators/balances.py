@@ -30,12 +30,33 @@ def latest_anchor(anchors: DataFrame) -> DataFrame:
                        "anchor_id", "is_asset", "is_liquid_asset", "is_loan", "is_homeloan", "is_debt")
 
 
+DAY = [*ACCOUNT, "transaction_date"]
+
+
+def within_day_order() -> list[Column]:
+    """Order of rows inside one account day (the rest of the fact order)."""
+    return [F.col("extract_date").asc_nulls_first(), F.col("line_number").asc(), F.col("primary_key").asc()]
+
+
 def running_balance(df: DataFrame) -> DataFrame:
-    """Add ``running_balance``: cumulative amount per account in fact order."""
-    w = Window.partitionBy(*ACCOUNT).orderBy(*fact_order()) \
+    """Add ``running_balance``: cumulative amount per account in fact order.
+
+    Computed as a segmented prefix sum so no task ever holds a whole
+    account: rows are summed within their account day, each day gets the
+    total of the account's earlier days from a day-level window (one row per
+    account day), and the two are added. An account with a very large share
+    of all rows is spread over as many tasks as it has days.
+    """
+    local_w = Window.partitionBy(*DAY).orderBy(*within_day_order()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("running_balance",
-                         F.sum("transaction_amount").over(w).cast("decimal(18,2)"))
+    local = df.withColumn("_local", F.sum("transaction_amount").over(local_w))
+    days = df.groupBy(*DAY).agg(F.sum("transaction_amount").alias("_day_sum"))
+    before_w = Window.partitionBy(*ACCOUNT).orderBy("transaction_date") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(*DAY, F.coalesce(F.sum("_day_sum").over(before_w), F.lit(0)).alias("_before"))
+    out = local.join(offsets, DAY, "left")
+    return out.withColumn("running_balance", (F.col("_before") + F.col("_local")).cast("decimal(18,2)")) \
+        .drop("_before", "_local")
 
 
 def anchored_balance(df: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -44,22 +65,23 @@ def anchored_balance(df: DataFrame, anchors: DataFrame) -> DataFrame:
     The whole series of an account is shifted so that its balance at the last
     row on or before the latest anchor's date equals the anchor balance (a
     running total of 0 when no row precedes it); an account without an anchor
-    is not shifted. The anchor lookup is broadcast after a size check so the
-    account partitioning of ``df`` is kept.
+    is not shifted. The running total at the anchor is the plain sum of the
+    account's amounts dated on or before the anchor date, so it is an
+    aggregation, not a window over the account. The anchor lookup and the
+    per-account totals (one row per anchored account) are broadcast after a
+    size check.
     """
-    a_side, _ = bounded_broadcast(latest_anchor(anchors).select(
+    a_side, small = bounded_broadcast(latest_anchor(anchors).select(
         "household_id", "bank_name", "a_account", "anchor_date", "anchor_balance"))
     with_anchor = df.withColumn("a_account", F.lower(F.trim("account_name"))).join(
         a_side, on=["household_id", "bank_name", "a_account"], how="left").drop("a_account")
-    ran = running_balance(with_anchor)
-    whole = Window.partitionBy(*ACCOUNT).orderBy(*fact_order()) \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    at_anchor = F.last(F.when(F.col("transaction_date") <= F.col("anchor_date"), F.col("running_balance")),
-                       ignorenulls=True).over(whole)
+    at_anchor = with_anchor.filter(F.col("transaction_date") <= F.col("anchor_date")).groupBy(*ACCOUNT).agg(
+        F.sum("transaction_amount").alias("_at_anchor"))
+    ran = running_balance(with_anchor).join(F.broadcast(at_anchor) if small else at_anchor, ACCOUNT, "left")
     shift = F.when(F.col("anchor_balance").isNull(), F.lit(0)) \
-        .otherwise(F.col("anchor_balance") - F.coalesce(at_anchor, F.lit(0)))
+        .otherwise(F.col("anchor_balance") - F.coalesce(F.col("_at_anchor"), F.lit(0)))
     return ran.withColumn("account_balance", (F.col("running_balance") + shift).cast("decimal(18,2)")) \
-        .drop("anchor_date", "anchor_balance")
+        .drop("anchor_date", "anchor_balance", "_at_anchor")
 
 
 def day_summary(fact: DataFrame, as_of) -> DataFrame:

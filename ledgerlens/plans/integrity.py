@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import as_of_lit
-from ledgerlens.operators.balances import ACCOUNT, fact_order
+from ledgerlens.operators.balances import ACCOUNT, DAY, within_day_order
 
 DIRECTIONS = ["Debit", "Credit"]
 CATEGORY_TYPES = ["Internal", "Capital", "Income", "Financial", "Unclassified", "Expense"]
@@ -74,11 +74,23 @@ def orphan_keys(fact: DataFrame, accounts: DataFrame, categories: DataFrame) ->
 
 def balance_continuity(fact: DataFrame) -> DataFrame:
     """Rows whose previous balance plus amount misses the balance by more
-    than a cent, within each account in fact order."""
-    w = Window.partitionBy(*ACCOUNT).orderBy(*fact_order())
-    prev = F.lag("account_balance").over(w)
-    rows = fact.select(*FACT_KEY, "transaction_date", "transaction_amount", "account_balance",
-                       prev.alias("previous_balance"))
+    than a cent, within each account in fact order.
+
+    The previous balance is looked up per account day, not over the whole
+    account: inside a day it is the previous row's; for a day's first row it
+    is the closing balance of the account's previous active day, taken from
+    a day-level table (one row per account day). No task holds an account.
+    """
+    within = Window.partitionBy(*DAY).orderBy(*within_day_order())
+    rows = fact.select(*FACT_KEY, "transaction_date", "extract_date", "line_number", "transaction_amount",
+                       "account_balance").withColumn("_prev_in_day", F.lag("account_balance").over(within))
+    order_key = F.struct(F.col("extract_date").isNotNull(), F.col("extract_date"), F.col("line_number"),
+                         F.col("primary_key"))
+    days = fact.groupBy(*DAY).agg(F.max_by("account_balance", order_key).alias("_close"))
+    days = days.select(*DAY, F.lag("_close").over(Window.partitionBy(*ACCOUNT).orderBy("transaction_date"))
+                       .alias("_prev_day_close"))
+    rows = rows.join(days, DAY, "left").withColumn(
+        "previous_balance", F.coalesce(F.col("_prev_in_day"), F.col("_prev_day_close")))
     diff = (F.col("previous_balance") + F.col("transaction_amount") - F.col("account_balance")).cast("decimal(18,2)")
     return rows.filter(F.col("previous_balance").isNotNull() & (F.abs(diff) > F.lit(0.01))).select(
         *FACT_KEY, "transaction_date", "previous_balance", "transaction_amount", "account_balance",

@@ -54,9 +54,10 @@ def latest_extract_order() -> list[Column]:
 
 
 def account_rows(rows: DataFrame) -> DataFrame:
-    """Rows with a full account key, hash-partitioned by account."""
+    """Rows with a full account key (the key columns are never null; stating
+    it once keeps every consumer's plan below its shuffle the same)."""
     ok = F.col("household_id").isNotNull() & F.col("bank_name").isNotNull() & F.col("account_name").isNotNull()
-    return rows.filter(ok).repartition(*ACCOUNT)
+    return rows.filter(ok)
 
 
 def merge_extracts(ledger: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ class LedgerBuild:
 
 
 def build_fact(ledger: DataFrame, patches: DataFrame, anchors: DataFrame, rules: DataFrame,
-               anchored: bool = True) -> LedgerBuild:
+               anchored: bool = True, materialize: bool = True) -> LedgerBuild:
     """Build the transaction fact.
 
     Per bank key the latest extract wins; rows without a date or amount go to
@@ -128,19 +129,27 @@ def build_fact(ledger: DataFrame, patches: DataFrame, anchors: DataFrame, rules:
     running balance is cumulated in fact order and shifted to the account's
     latest anchor. The fact keeps ``extract_date`` and ``running_balance`` for
     downstream ordering and unanchored views, and ``month`` for partitioning.
+
+    Plan shape. Each step shuffles on its own fine-grained key — the bank key
+    for deduplication, the match tuple for categorisation, the account day
+    for balances — so an account, merchant or household holding a large
+    share of all rows never lands in one task. With ``materialize`` the
+    categorised rows are checkpointed to the session's checkpoint folder:
+    the balance step reads them several times (rows, day totals, anchor
+    totals), and the checkpoint both spares recomputing the deduplication
+    and the rule matching for each read and cuts the lineage, so a lost
+    executor re-reads files instead of replaying the build.
     """
-    # Patches join the landing rows before the one shuffle by account, so
-    # every later step runs inside the same account partitions. The account
-    # columns are never null; stating it here gives every consumer of the
-    # shuffle the same plan below it, so Spark computes the shuffle once and
-    # reuses it for the rule matching and the main path.
-    raw = ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches))
-    rows = account_rows(raw)
-    merged = merge_extracts(rows)
+    raw = account_rows(ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches)))
+    merged = merge_extracts(raw)
     bad = F.col("transaction_date").isNull() | F.col("transaction_amount").isNull()
     quarantine = merged.filter(bad)
     good = merged.filter(~bad)
     categorised = apply_rules(good, rules, tuple_source=raw)
+    if materialize:
+        from ledgerlens.session import checkpoint_dir
+        checkpoint_dir(categorised.sparkSession)
+        categorised = categorised.checkpoint(eager=True)
     balanced = anchored_balance(categorised, anchors) if anchored else \
         running_balance(categorised).withColumn("account_balance", F.col("running_balance"))
     fact = balanced.withColumns({

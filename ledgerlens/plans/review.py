@@ -114,8 +114,13 @@ def review_queue(fact: DataFrame, as_of, days: int = 90, large: float = 500.0) -
     days."""
     d = as_of_lit(as_of)
     rows = fact.filter(vendor_value().isNotNull() & (F.col("transaction_date") <= d)).withColumn("merchant", merchant())
-    first = F.min("transaction_date").over(Window.partitionBy("household_id", "merchant"))
-    rows = rows.withColumn("_first_seen", first).filter(F.col("transaction_date") > F.date_sub(d, days))
+    # First sighting per merchant as an aggregation (combined map-side), not a
+    # window over all of a merchant's rows.
+    first = rows.groupBy("household_id", "merchant").agg(F.min("transaction_date").alias("_first_seen"))
+    recent = rows.filter(F.col("transaction_date") > F.date_sub(d, days))
+    rows = recent.alias("r").join(first.alias("f"), (F.col("r.household_id") == F.col("f.household_id"))
+                                  & F.col("r.merchant").eqNullSafe(F.col("f.merchant")), "left") \
+        .select("r.*", "f._first_seen")
     big = F.abs("transaction_amount") >= large
     unc = F.col("category") == "Uncategorized"
     new = F.col("_first_seen") > F.date_sub(d, 30)
