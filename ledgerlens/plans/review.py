@@ -1,11 +1,9 @@
 """Anomalies, duplicate charges, reversals and review queues.
 
-Sliding comparisons are range windows partitioned by the full match key
-(household, account, merchant and, for duplicates and reversals, the
-absolute amount), never self joins: a busy merchant only adds rows to its
-own partitions, and the anomaly window first reduces each merchant to one
-row per day (count, sum, sum of squares) so its frame is at most a year of
-days long.
+Sliding comparisons are never self joins. Rows are first reduced to one
+row per match key and day (counts, sums, sums of squares); range windows
+run over those day rows, so a frame is at most a year of days long however
+often a charge repeats, and the day figures are joined back to the rows.
 """
 
 from __future__ import annotations
@@ -68,16 +66,41 @@ def transaction_anomalies(fact: DataFrame, as_of) -> DataFrame:
     return out.filter(F.col("is_anomaly") | _last_months(as_of, 3))
 
 
+MATCH_KEY = ["household_id", "bank_name", "account_name", "merchant", "_abs"]
+
+
+def _day_counts(rows: DataFrame, before: int, after: int) -> DataFrame:
+    """Per match key and day: rows, money-in rows and money-out rows within
+    ``before`` days before to ``after`` days after, from a day-level table
+    (one row per key and day), so a charge repeated very often is counted
+    by aggregation, not by a window over its rows."""
+    days = rows.groupBy(*MATCH_KEY, "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("transaction_amount") > 0).alias("_pos"),
+        F.count_if(F.col("transaction_amount") < 0).alias("_neg"))
+    w = Window.partitionBy(*MATCH_KEY).orderBy("_day").rangeBetween(-before, after)
+    return days.select(*MATCH_KEY, "_day", F.sum("_n").over(w).alias("_win_n"),
+                       F.sum("_pos").over(w).alias("_win_pos"), F.sum("_neg").over(w).alias("_win_neg"))
+
+
+def _with_day_counts(rows: DataFrame, before: int, after: int) -> DataFrame:
+    counts = _day_counts(rows, before, after)
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in MATCH_KEY] + [F.col("r._day") == F.col("c._day")]
+    return rows.alias("r").join(counts.alias("c"), cond, "left").select(
+        "r.*", "c._win_n", "c._win_pos", "c._win_neg")
+
+
+def _match_rows(fact: DataFrame, as_of) -> DataFrame:
+    return fact.filter(_last_months(as_of, 12)).withColumns({
+        "merchant": merchant(), "_abs": F.abs("transaction_amount"), "_day": F.unix_date("transaction_date")})
+
+
 def duplicate_charges(fact: DataFrame, as_of) -> DataFrame:
     """For each non-internal, non-property row of the last 12 months, the
     number of other rows with the same account, merchant and absolute amount
     on the same or the previous day."""
-    rows = fact.filter(_last_months(as_of, 12) & ~_flag("is_internal_transfer") & ~_flag("is_property_transaction")) \
-        .withColumns({"merchant": merchant(), "_abs": F.abs("transaction_amount"),
-                      "_day": F.unix_date("transaction_date")})
-    w = Window.partitionBy("household_id", "bank_name", "account_name", "merchant", "_abs").orderBy("_day") \
-        .rangeBetween(-1, 0)
-    cnt = F.when(F.col("merchant").isNull(), F.lit(0)).otherwise(F.count(F.lit(1)).over(w) - 1)
+    rows = _match_rows(fact.filter(~_flag("is_internal_transfer") & ~_flag("is_property_transaction")), as_of)
+    rows = _with_day_counts(rows, 1, 0)
+    cnt = F.when(F.col("merchant").isNull(), F.lit(0)).otherwise(F.col("_win_n") - 1)
     return rows.select("household_id", "primary_key", "account_name", "merchant", "transaction_date",
                        F.col("transaction_amount").alias("amount"), cnt.cast("bigint").alias("duplicate_count")) \
         .withColumn("is_duplicate", F.col("duplicate_count") > 0)
@@ -87,14 +110,10 @@ def reversal_matches(fact: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Rows of the last 12 months with ``_opposite``: how many rows of the
     same account, merchant and absolute amount with the opposite sign lie
     within ``days`` days either way."""
-    rows = fact.filter(_last_months(as_of, 12)).withColumns({
-        "merchant": merchant(), "_abs": F.abs("transaction_amount"), "_day": F.unix_date("transaction_date")})
-    w = Window.partitionBy("household_id", "bank_name", "account_name", "merchant", "_abs").orderBy("_day") \
-        .rangeBetween(-days, days)
-    pos = F.count_if(F.col("transaction_amount") > 0).over(w)
-    neg = F.count_if(F.col("transaction_amount") < 0).over(w)
+    rows = _with_day_counts(_match_rows(fact, as_of), days, days)
     amt = F.col("transaction_amount")
-    opposite = F.when(F.col("merchant").isNull(), F.lit(0)).when(amt < 0, pos).when(amt > 0, neg).otherwise(F.lit(0))
+    opposite = (F.when(F.col("merchant").isNull(), F.lit(0)).when(amt < 0, F.col("_win_pos"))
+                .when(amt > 0, F.col("_win_neg")).otherwise(F.lit(0)))
     return rows.withColumn("_opposite", opposite)
 
 

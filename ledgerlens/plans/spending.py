@@ -283,10 +283,17 @@ def outflows_breakdown(fact: DataFrame, as_of, months: int = 24) -> DataFrame:
     that recurs (more than 2 rows of the same subcategory and rounded amount
     within the trailing 60 days), share of the month, and calendar
     month-on-month and year-on-year change."""
-    rows = outflow_rows(fact, as_of, months + 12)
-    w = Window.partitionBy("household_id", "subcategory", F.round("value", 0)).orderBy(
-        F.unix_date("transaction_date")).rangeBetween(-60, 0)
-    rows = rows.withColumn("_recurring", F.count(F.lit(1)).over(w) > 2)
+    rows = outflow_rows(fact, as_of, months + 12).withColumns({
+        "_rounded": F.round("value", 0), "_day": F.unix_date("transaction_date")})
+    key = ["household_id", "subcategory", "_rounded"]
+    # Rows sharing the key in the trailing 60 days, counted over one row per
+    # key and day, then joined back.
+    per_day = rows.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*key).orderBy("_day").rangeBetween(-60, 0)
+    per_day = per_day.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)], F.col("_day").alias("_kd"),
+                             (F.sum("_n").over(w) > 2).alias("_recurring"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(key)] + [F.col("_day") == F.col("_kd")]
+    rows = rows.join(per_day, cond, "left").drop(*[f"_k{i}" for i in range(len(key))], "_kd")
     v = F.col("value")
     g = rows.groupBy("household_id", "month", "outflow_group").agg(
         money_sum(v).alias("total"), F.count(F.lit(1)).cast("bigint").alias("rows"),
