@@ -31,16 +31,31 @@ TUPLE_KEYS = ["household_id", "bank_name", "account_name",
 WINNER_COLS = ["r_rule_id", "r_category", "r_subcategory", "r_store", "r_internal_indicator"]
 
 
-def match_columns(df: DataFrame) -> DataFrame:
-    """Add the normalised row columns a rule is tested against."""
+def match_columns(df: DataFrame, mask_digits: bool = False) -> DataFrame:
+    """Add the normalised row columns a rule is tested against.
+
+    With ``mask_digits`` every digit of the text becomes ``#``. When no rule
+    pattern holds a digit or ``#`` this changes no match — a pattern cannot
+    match inside a digit, ``_`` still meets exactly one character — but
+    memos that differ only in receipt or card numbers collapse into one
+    match tuple, so far fewer tuples meet the rules.
+    """
+    text = F.lower(F.coalesce(blank_to_null("transaction_description"), blank_to_null("memo")))
+    if mask_digits:
+        text = F.translate(text, "0123456789", "##########")
     return df.withColumns({
         "m_sender": F.upper(blank_to_null("sender")),
         "m_recipient": F.upper(blank_to_null("recipient")),
         "m_type": F.upper(blank_to_null("transaction_type")),
-        "m_text": F.lower(F.coalesce(blank_to_null("transaction_description"), blank_to_null("memo"))),
+        "m_text": text,
     })
 
 
+def patterns_hold_digits(rules: DataFrame) -> bool:
+    """True when any rule's description pattern holds a digit or ``#``."""
+    return rules.filter(F.col("transaction_description").rlike("[0-9#]")).limit(1).count() > 0
+
+
 def prepare_rules(rules: DataFrame) -> DataFrame:
     """Normalise rule conditions and compute each rule's rank inputs."""
     r = rules.select(
@@ -140,11 +155,6 @@ def _household_hits(tuples: DataFrame, own: DataFrame, limit: int, wildcards=Non
 
 def _candidate_hits(tuples: DataFrame, prepared: DataFrame, limit: int) -> DataFrame:
     wildcards = wildcard_patterns(prepared)
-    every, small = bounded_broadcast(prepared, limit)
-    if small:
-        # The whole rule set fits in one broadcast: one pass tests shared and
-        # household rules together (the household test is in the condition).
-        return tuples.join(every, rule_condition(wildcards), "inner")
     shared = prepared.filter(F.col("r_household_id").isNull())
     own = prepared.filter(F.col("r_household_id").isNotNull())
     return _shared_hits(tuples, shared, limit, wildcards).unionByName(
@@ -196,8 +206,9 @@ def apply_rules(df: DataFrame, rules: DataFrame, limit: int = BROADCAST_ROW_LIMI
     the same result, and reading it straight from the source spares the
     rule matching a second run of whatever produced ``df``.
     """
-    keyed = match_columns(df)
-    source = match_columns(tuple_source) if tuple_source is not None else keyed
+    mask = not patterns_hold_digits(rules)
+    keyed = match_columns(df, mask)
+    source = match_columns(tuple_source, mask) if tuple_source is not None else keyed
     tuples = source.select(*TUPLE_KEYS).distinct()
     winners = best_rules(tuples, rules, limit).select(
         *[F.col(c).alias("w_" + c) for c in TUPLE_KEYS], *WINNER_COLS)

@@ -134,11 +134,12 @@ def build_fact(ledger: DataFrame, patches: DataFrame, anchors: DataFrame, rules:
     for deduplication, the match tuple for categorisation, the account day
     for balances — so an account, merchant or household holding a large
     share of all rows never lands in one task. With ``materialize`` the
-    categorised rows are checkpointed to the session's checkpoint folder:
-    the balance step reads them several times (rows, day totals, anchor
-    totals), and the checkpoint both spares recomputing the deduplication
-    and the rule matching for each read and cuts the lineage, so a lost
-    executor re-reads files instead of replaying the build.
+    categorised rows are written as Parquet to the session's checkpoint
+    folder: the balance step reads them several times (rows, day totals,
+    anchor totals, each with only the columns it needs), and the written
+    copy both spares recomputing the deduplication and the rule matching
+    for each read and cuts the lineage, so a lost executor re-reads files
+    instead of replaying the build.
     """
     raw = account_rows(ledger.select(*LEDGER_COLUMNS).unionByName(patch_rows(patches)))
     merged = merge_extracts(raw)
@@ -147,9 +148,8 @@ def build_fact(ledger: DataFrame, patches: DataFrame, anchors: DataFrame, rules:
     good = merged.filter(~bad)
     categorised = apply_rules(good, rules, tuple_source=raw)
     if materialize:
-        from ledgerlens.session import checkpoint_dir
-        checkpoint_dir(categorised.sparkSession)
-        categorised = categorised.checkpoint(eager=True)
+        from ledgerlens.session import stage
+        categorised = stage(categorised, "categorised-ledger")
     balanced = anchored_balance(categorised, anchors) if anchored else \
         running_balance(categorised).withColumn("account_balance", F.col("running_balance"))
     fact = balanced.withColumns({

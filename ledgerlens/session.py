@@ -58,3 +58,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def stage(df, name: str):
+    """Write ``df`` as Parquet under a new folder in the shared checkpoint
+    folder and return it read back.
+
+    This cuts the lineage (a lost executor re-reads files instead of
+    replaying the plan) in one job, and later readers prune columns and push
+    filters into the scan, which an RDD checkpoint cannot offer.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
