@@ -39,12 +39,20 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def same_period_shift(df: DataFrame, keys: Sequence[str], period: str, value: str,
-                      months: int, out: str) -> DataFrame:
-    """Attach ``value`` of the same ``keys`` ``months`` calendar months earlier.
+def month_index(col: str) -> Column:
+    """Months since year 0 of a month column: consecutive months differ by 1."""
+    return F.year(col) * 12 + F.month(col)
 
-    An equi-join on the shifted month (not ``lag``), so gaps in the series
-    give null rather than a neighbouring row.
+
+def calendar_shift(df: DataFrame, keys: Sequence[str], month: str, cols: Sequence[str], months: int,
+                   names: Sequence[str]) -> DataFrame:
+    """Attach each of ``cols`` from the row of the same ``keys`` exactly
+    ``months`` calendar months earlier (null when that month is absent).
+
+    ``df`` holds one row per ``keys`` and ``month``. A range frame of width
+    zero on the month index picks that row, so the shift is one window over
+    the already-aggregated rows rather than a self join that would evaluate
+    ``df`` twice; null keys match each other.
     """
-    shifted = df.select(*keys, F.add_months(F.col(period), months).alias(period), F.col(value).alias(out))
-    return df.join(shifted, on=[*keys, period], how="left")
+    w = Window.partitionBy(*keys).orderBy(month_index(month)).rangeBetween(-months, -months)
+    return df.withColumns({name: F.first(c).over(w) for c, name in zip(cols, names)})

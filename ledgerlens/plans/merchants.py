@@ -15,6 +15,7 @@ from ledgerlens.functions.dates import as_of_lit, month_of
 from ledgerlens.functions.flows import money, money_sum, outflow_value, pct, safe_ratio, vendor_value
 from ledgerlens.functions.text import merchant
 from ledgerlens.operators.joins import bounded_broadcast
+from ledgerlens.operators.windows import calendar_shift
 
 HH = ["household_id"]
 
@@ -182,9 +183,7 @@ def store_spending(fact: DataFrame, settings: DataFrame) -> DataFrame:
 
 def _calendar_shift(df: DataFrame, keys: list[str], month: str, cols: list[str], months: int,
                     suffix: str) -> DataFrame:
-    shifted = df.select(*keys, F.add_months(F.col(month), months).alias(month),
-                        *[F.col(c).alias(c + suffix) for c in cols])
-    return df.join(shifted, [*keys, month], "left")
+    return calendar_shift(df, keys, month, cols, months, [c + suffix for c in cols])
 
 
 def _change_pct(cur: Column, prev: Column) -> Column:

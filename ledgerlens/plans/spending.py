@@ -11,23 +11,15 @@ from ledgerlens.functions.dates import as_of_lit, closed_month_cutoff, month_of
 from ledgerlens.functions.flows import money, money_sum, outflow_value, pct, safe_ratio, spend_value
 from ledgerlens.functions.text import blank_to_null
 from ledgerlens.operators.joins import bounded_broadcast
-from ledgerlens.operators.windows import mean_last_rows, top_k
+from ledgerlens.operators.windows import calendar_shift, mean_last_rows, top_k
 
 HH = ["household_id"]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating nulls as equal; the right copies are dropped."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
-
-
 def shift_months(df: DataFrame, keys: list[str], month: str, value: str, months: int, out: str) -> DataFrame:
     """Attach ``value`` of the same keys ``months`` calendar months earlier
     (null when that month is absent)."""
-    shifted = df.select(*keys, F.add_months(F.col(month), months).alias(month), F.col(value).alias(out))
-    return _null_safe_join(df, shifted, [*keys, month])
+    return calendar_shift(df, keys, month, [value], months, [out])
 
 
 def latest_closed_month(fact: DataFrame, as_of) -> DataFrame:
@@ -240,30 +232,49 @@ def filter_facets(fact: DataFrame) -> DataFrame:
     return agg.withColumn("rank", rank.cast("int"))
 
 
-# Outflow groups of the breakdown reports, by first match on category and
-# subcategory.
+# Expense groups of the outflow breakdown: category -> group. Categories
+# naming an investment, insurance or tax fall in those groups; any other
+# category keeps its own name ('Uncategorized' when missing).
+EXPENSE_GROUPS = {
+    "Food & Drink": "Food & Dining",
+    "Household & Services": "Household & Utilities",
+    "Transportation": "Transportation",
+    "Transport": "Transportation",
+    "Family & Kids": "Family & Kids",
+    "Mortgage": "Housing & Mortgage",
+    "Shopping": "Shopping & Retail",
+    "Online Shopping": "Shopping & Retail",
+    "Health & Fitness": "Health & Wellness",
+    "Health & Beauty": "Health & Wellness",
+    "Entertainment": "Entertainment",
+    "Leisure": "Entertainment",
+    "Travel": "Travel",
+    "Gifts & Charity": "Gifts & Charity",
+}
+# The named groups of the breakdown and their column names; every other
+# group except 'Uncategorized' is summed as 'other'.
+GROUP_COLUMNS = {
+    "Food & Dining": "food_dining", "Household & Utilities": "household_utilities",
+    "Housing & Mortgage": "housing_mortgage", "Transportation": "transportation",
+    "Shopping & Retail": "shopping_retail", "Family & Kids": "family_kids", "Health & Wellness": "health_wellness",
+    "Entertainment": "entertainment", "Travel": "travel", "Gifts & Charity": "gifts_charity",
+    "Insurance": "insurance", "Investments": "investments", "Taxes": "taxes",
+}
+LARGE_ITEM = 5000
+
+
 def outflow_group() -> Column:
-    cat, sub = F.col("category"), F.lower(F.coalesce(F.col("subcategory"), F.lit("")))
-    utilities = sub.rlike("utilit|electric|power|water|gas|internet|phone|mobile")
-    return (F.when((cat == "Mortgage") & sub.contains("interest"), "Interest")
-            .when(cat == "Mortgage", "Mortgage")
-            .when((cat == "Food & Drink") & sub.contains("grocer"), "Groceries")
-            .when(cat == "Food & Drink", "Dining & Takeaway")
-            .when((cat == "Household & Services") & utilities, "Utilities")
-            .when(cat == "Household & Services", "Household Services")
-            .when(cat == "Family & Kids", "Childcare & Kids")
-            .when(cat == "Health & Beauty", "Health & Beauty")
-            .when(cat == "Leisure", "Leisure")
-            .when(cat == "Shopping", "Shopping")
-            .when((cat == "Transport") & sub.contains("fuel"), "Fuel")
-            .when(cat == "Transport", "Transport")
-            .when(cat == "Bank Transaction", "Bank Fees")
-            .when(cat == "Uncategorized", "Uncategorised")
-            .otherwise("Other"))
+    cat = F.col("category")
+    mapped = F.create_map(*[x for k, v in EXPENSE_GROUPS.items() for x in (F.lit(k), F.lit(v))])[cat]
+    return (F.when(mapped.isNotNull(), mapped)
+            .when(cat.contains("Investment"), "Investments")
+            .when(cat.contains("Insurance"), "Insurance")
+            .when(cat.contains("Tax"), "Taxes")
+            .otherwise(F.coalesce(cat, F.lit("Uncategorized"))))
 
 
 def _pct_change(cur: Column, prev: Column) -> Column:
-    return F.when(prev.isNotNull() & (prev != 0),
+    return F.when(prev.isNotNull() & (prev > 0),
                   100.0 * (cur.cast("double") - prev.cast("double")) / prev.cast("double"))
 
 
@@ -278,11 +289,13 @@ def outflow_rows(fact: DataFrame, as_of, months: int) -> DataFrame:
 
 
 def outflows_breakdown(fact: DataFrame, as_of, months: int = 24) -> DataFrame:
-    """OUTFLOW per household, month and outflow group over ``months`` months:
-    total, rows, exact median item, size bands (100/1,000/5,000), the part
-    that recurs (more than 2 rows of the same subcategory and rounded amount
-    within the trailing 60 days), share of the month, and calendar
-    month-on-month and year-on-year change."""
+    """OUTFLOW per household month over ``months`` months: total, rows, mean
+    and exact median item, the amount of each expense group (13 named groups,
+    uncategorised and other) with the main shares, items of 5,000 or more,
+    the recurring part (more than 2 rows of the same subcategory and rounded
+    amount within the trailing 60 days), a 3-month mean with a spending
+    pattern and insight, and calendar month-on-month and year-on-year
+    change."""
     rows = outflow_rows(fact, as_of, months + 12).withColumns({
         "_rounded": F.round("value", 0), "_day": F.unix_date("transaction_date")})
     key = ["household_id", "subcategory", "_rounded"]
@@ -295,24 +308,49 @@ def outflows_breakdown(fact: DataFrame, as_of, months: int = 24) -> DataFrame:
     cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(key)] + [F.col("_day") == F.col("_kd")]
     rows = rows.join(per_day, cond, "left").drop(*[f"_k{i}" for i in range(len(key))], "_kd")
     v = F.col("value")
-    g = rows.groupBy("household_id", "month", "outflow_group").agg(
-        money_sum(v).alias("total"), F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.percentile(v.cast("double"), 0.5).alias("median_item"),
-        F.count_if(v < 100).cast("bigint").alias("small_items"),
-        F.count_if((v >= 100) & (v < 1000)).cast("bigint").alias("medium_items"),
-        F.count_if((v >= 1000) & (v < 5000)).cast("bigint").alias("large_items"),
-        F.count_if(v >= 5000).cast("bigint").alias("very_large_items"),
-        money_sum(F.when(F.col("_recurring"), v)).alias("recurring_total"))
-    keys = ["household_id", "outflow_group"]
-    g = shift_months(g, keys, "month", "total", 1, "_prev")
-    g = shift_months(g, keys, "month", "total", 12, "_ly")
-    hm = Window.partitionBy("household_id", "month")
+    g = F.col("outflow_group")
+    named = list(GROUP_COLUMNS)
+    m = rows.groupBy("household_id", "month").agg(
+        money_sum(v).alias("total_outflows"), F.count(F.lit(1)).cast("bigint").alias("total_transactions"),
+        F.avg(v.cast("double")).alias("avg_transaction_size"),
+        F.percentile(v.cast("double"), 0.5).alias("median_transaction_size"),
+        *[money_sum(F.when(g == name, v)).alias(col) for name, col in GROUP_COLUMNS.items()],
+        money_sum(F.when(g == "Uncategorized", v)).alias("uncategorized"),
+        money_sum(F.when(~g.isin(*named, "Uncategorized"), v)).alias("other"),
+        money_sum(F.when(v >= LARGE_ITEM, v)).alias("large_transactions"),
+        F.count_if(v >= LARGE_ITEM).cast("bigint").alias("large_transaction_count"),
+        money_sum(F.when(F.coalesce(F.col("_recurring"), F.lit(False)), v)).alias("recurring_expenses"))
+    m = shift_months(m, HH, "month", "total_outflows", 1, "prev_month_outflows")
+    m = shift_months(m, HH, "month", "total_outflows", 12, "yoy_prev_outflows")
+    hw = Window.partitionBy("household_id").orderBy("month").rowsBetween(-2, 0)
+    m = m.withColumn("rolling_3m_avg_outflows", F.avg(F.col("total_outflows").cast("double")).over(hw))
     end = F.trunc(as_of_lit(as_of), "month")
-    return g.filter(F.col("month") >= F.add_months(end, -(months - 1))).select(
-        "household_id", "month", "outflow_group", "total", "rows", "median_item", "small_items", "medium_items",
-        "large_items", "very_large_items", "recurring_total", pct(F.col("total"), F.sum("total").over(hm)).alias("share_pct"),
-        _pct_change(F.col("total"), F.col("_prev")).alias("mom_pct"),
-        _pct_change(F.col("total"), F.col("_ly")).alias("yoy_pct"))
+    m = m.filter(F.col("month") >= F.add_months(end, -(months - 1)))
+    tot = F.col("total_outflows").cast("double")
+
+    def share(c: str) -> Column:
+        return F.when(tot > 0, 100.0 * F.col(c).cast("double") / tot).otherwise(F.lit(0.0))
+
+    pattern = (F.when(tot > F.col("rolling_3m_avg_outflows") * 1.1, "Above Average")
+               .when(tot < F.col("rolling_3m_avg_outflows") * 0.9, "Below Average").otherwise("Normal"))
+    large, recurring = share("large_transactions"), share("recurring_expenses")
+    insight = (F.when(F.col("large_transaction_count") > 5, "High number of large transactions")
+               .when(large > 50, "Large transactions drive spending")
+               .when(recurring > 80, "Mostly recurring expenses")
+               .when(100.0 - recurring > 40, "Significant one-off spending")
+               .otherwise("Balanced spending pattern"))
+    return m.select(
+        "household_id", "month", "total_outflows", "total_transactions", "avg_transaction_size",
+        "median_transaction_size", *GROUP_COLUMNS.values(), "uncategorized", "other",
+        *[share(c).alias(f"{c}_pct") for c in ("food_dining", "housing_mortgage", "household_utilities",
+                                               "transportation", "shopping_retail", "uncategorized")],
+        "large_transactions", "large_transaction_count", large.alias("large_transactions_pct"),
+        "recurring_expenses", recurring.alias("recurring_expenses_pct"), "rolling_3m_avg_outflows",
+        pattern.alias("spending_pattern"), insight.alias("spending_insight"),
+        "prev_month_outflows",
+        _pct_change(F.col("total_outflows"), F.col("prev_month_outflows")).alias("mom_outflows_change_pct"),
+        "yoy_prev_outflows",
+        _pct_change(F.col("total_outflows"), F.col("yoy_prev_outflows")).alias("yoy_outflows_change_pct"))
 
 
 def top_outflow_drivers(fact: DataFrame, as_of, months: int = 12) -> DataFrame:
@@ -362,19 +400,39 @@ def top_outflow_drivers(fact: DataFrame, as_of, months: int = 12) -> DataFrame:
 
 def outflow_alerts(breakdown: DataFrame, as_of, months: int = 6) -> DataFrame:
     """The last ``months`` months of the outflow breakdown with an alert
-    level by first match (uncategorised share over 30%, month-on-month over
-    20% and above 500, over 20%, over 10%) and a budget status against the
-    mean of the 3 previous months at +/-20%."""
-    w = Window.partitionBy("household_id", "outflow_group").orderBy("month")
-    b = breakdown.withColumn("_prior3", F.avg(F.col("total").cast("double")).over(w.rowsBetween(-3, -1)))
+    level, primary insight, recommendation and trend by first match, and a
+    budget status against the previous month at +/-20%."""
     end = F.trunc(as_of_lit(as_of), "month")
-    b = b.filter(F.col("month") > F.add_months(end, -months))
-    mom = F.col("mom_pct")
-    level = (F.when((F.col("outflow_group") == "Uncategorised") & (F.col("share_pct") > 30), "critical")
-             .when((mom > 20) & (F.col("total") > 500), "high")
-             .when(mom > 20, "medium").when(mom > 10, "low").otherwise("none"))
-    ratio = F.try_divide(F.col("total").cast("double"), F.col("_prior3"))
-    status = (F.when(F.col("_prior3").isNull(), "no_history").when(ratio > 1.2, "over_budget")
-              .when(ratio < 0.8, "under_budget").otherwise("on_budget"))
-    return b.select("household_id", "month", "outflow_group", "total", "share_pct", "mom_pct", "yoy_pct",
-                    F.col("_prior3").alias("budget"), level.alias("alert_level"), status.alias("budget_status"))
+    b = breakdown.filter(F.col("month") > F.add_months(end, -months))
+    unc, mom = F.col("uncategorized_pct"), F.col("mom_outflows_change_pct")
+    tot, prev = F.col("total_outflows"), F.col("prev_month_outflows")
+    level = (F.when(unc > 30, "HIGH").when(mom > 20, "HIGH").when(unc > 20, "MEDIUM").when(mom > 10, "MEDIUM")
+             .when(mom < -20, "INFO").when(F.col("large_transactions_pct") > 50, "MEDIUM")
+             .when((prev > 0) & (tot > prev * 1.3), "HIGH").otherwise("LOW"))
+    checks = [
+        (unc > 30, "High percentage of uncategorized transactions",
+         "Urgent: Categorize transactions to identify spending patterns"),
+        (unc > 20, "Significant uncategorized spending needs review",
+         "Review and categorize uncategorized transactions"),
+        (mom > 20, "Significant increase in monthly outflows", "Review recent large transactions and identify drivers"),
+        (F.col("large_transaction_count") > 5, "High number of large transactions",
+         "Validate necessity of large purchases"),
+        (F.col("food_dining_pct") > 25, "Food & dining expenses are high", "Consider meal planning and dining budget"),
+        (F.col("recurring_expenses_pct") < 60, "Unusual spending pattern with many one-off expenses",
+         "Investigate one-off spending categories"),
+    ]
+    insight = recommendation = None
+    for cond, text, action in checks:
+        insight = F.when(cond, text) if insight is None else insight.when(cond, text)
+        recommendation = F.when(cond, action) if recommendation is None else recommendation.when(cond, action)
+    insight = insight.when(F.col("yoy_outflows_change_pct") > 15, "Annual spending trend increasing") \
+        .otherwise("Normal spending patterns")
+    recommendation = recommendation.otherwise("Continue monitoring trends")
+    trend = F.when(mom > 5, "Increasing").when(mom < -5, "Decreasing").otherwise("Stable")
+    status = (F.when((prev > 0) & (tot > prev * 1.2), "Over Budget").when((prev > 0) & (tot < prev * 0.8), "Under Budget")
+              .otherwise("On Track"))
+    return b.select("household_id", "month", "total_outflows", "prev_month_outflows", "mom_outflows_change_pct",
+                    "yoy_outflows_change_pct", "uncategorized_pct", "large_transactions_pct", "recurring_expenses_pct",
+                    level.alias("alert_level"), insight.alias("primary_insight"),
+                    recommendation.alias("recommendation"), trend.alias("trend_direction"),
+                    F.abs(mom).alias("outflows_volatility"), status.alias("budget_status"))
