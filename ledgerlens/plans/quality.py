@@ -123,8 +123,8 @@ def reconcile_financials(summary: DataFrame, fact: DataFrame, income_expense: Da
     category alignment, year-on-year limits (100% expenses, 150% income),
     ratio bounds and uncategorised shares (20% of outflow, 5% of income).
 
-    ``tol`` defaults to the source's loose 15,000 for money comparisons of
-    report against report; the outflow checks keep their own tolerances.
+    ``tol`` defaults to a loose 15,000 for money comparisons of report
+    against report; the outflow checks keep their own tolerances.
     """
     s = summary.select("household_id", F.col("budget_month").alias("month"), "total_income", "total_expenses")
     ly = s.select("household_id", F.add_months("month", 12).alias("month"),

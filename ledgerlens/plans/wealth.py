@@ -155,8 +155,8 @@ def emergency_fund(daily: DataFrame, accounts: DataFrame, summary: DataFrame, as
     """Months of essential and total expenses that liquid balances cover at
     the end of each household's latest closed month.
 
-    As in the source reports, the divisor is that one month's expenses, not
-    a longer mean.
+    The divisor is that one month's expenses, not a longer mean, so one
+    unusual month moves the coverage.
     """
     cutoff = F.trunc(as_of_lit(as_of), "month")
     closed = summary.filter(F.col("budget_month") < cutoff)
