@@ -98,7 +98,9 @@ class RankedVocabulary:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-load_vocabulary = lru_cache(maxsize=2)(RankedVocabulary)
+@lru_cache(maxsize=2)
+def load_vocabulary(path: str) -> RankedVocabulary:
+    return RankedVocabulary(path)
 
 
 def encode(text: Column, ranks_path: str) -> Column:

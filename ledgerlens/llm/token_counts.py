@@ -105,7 +105,9 @@ class WordVocabulary:
         return len(parts) - 1 + sum(map(self.count_plain, parts))
 
 
-load_vocabulary = lru_cache(maxsize=2)(WordVocabulary)
+@lru_cache(maxsize=2)
+def load_vocabulary(path: str) -> WordVocabulary:
+    return WordVocabulary(path)
 
 
 def token_count(text: Column, vocabulary_path: str) -> Column:
