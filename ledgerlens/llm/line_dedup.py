@@ -13,30 +13,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.native import let, number_table, words_of
+from ledgerlens.llm.native import words_of
 from ledgerlens.llm.prefilter import left_join, likely_in, surely_not_in
 from ledgerlens.session import stage
 
 BUCKETS = 1 << 16
 
 
-def learn_rarity(docs: DataFrame, text: str = "text") -> list[float]:
+def learn_rarity(docs: DataFrame, text: str = "text") -> Column:
     """Place of every word bucket when all are ordered by their count over all texts."""
     words = docs.select(F.explode(F.split(F.lower(text), r"[ \t-\r]+")).alias("word"))
     counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).count().collect())
-    places = [0.0] * BUCKETS
+    places = [0] * BUCKETS
     for place, bucket in enumerate(sorted(range(BUCKETS), key=lambda one: (counts.get(one, 0), one))):
-        places[bucket] = float(place)
-    return places
+        places[bucket] = place << 47
+    return F.split(F.lit(",".join(map(str, places))), ",").cast("array<bigint>")
 
 
 def rare_first(line: Column, table: Column) -> Column:
     """A line's distinct words as numbers that sort by rarity."""
-    def number(hashed: Column) -> Column:
-        place = F.get(table, hashed.bitwiseAND(BUCKETS - 1).cast("int")).cast("bigint")
-        return F.shiftleft(place, 47).bitwiseOR(F.shiftrightunsigned(hashed, 17))
-
-    return F.sort_array(F.array_distinct(F.transform(words_of(F.lower(line)), lambda word: number(F.xxhash64(word)))))
+    words = F.split(F.btrim(F.lower(line), F.lit(" \t\n\x0b\f\r")), r"[ \t-\r]+")
+    numbers = F.transform(F.transform(words, lambda word: F.xxhash64(word)), lambda hashed: F.get(
+        table, hashed.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(hashed, 17)))
+    return F.sort_array(F.array_distinct(numbers))
 
 
 def neighbour_keys(words: Column, percent: int) -> Column:
@@ -87,21 +86,23 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     words recur in any text and are never reported. Rows that repeat a key and
     its text count as one document. Null and empty texts have no lines.
     """
-    lines = document_lines(docs, key, text).where(F.size(words_of(F.col("content"))) >= min_words)
+    long_enough = rf"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){{{min_words - 1}}}[^ \t-\r]"
+    lines = document_lines(docs, key, text).where(F.col("content").rlike(long_enough))
     copies = stage(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
                    .select("hash", "first"), "line-copies")
     once = surely_not_in(lines, copies, "hash").unionByName(
         likely_in(lines, copies, "hash").join(copies, "hash", "left")
         .where(F.col("first").isNull() | (F.col("place") == F.col("first"))).drop("first"))
 
-    table = number_table(learn_rarity(docs, text))
-    ordered = once.select("hash", "place", rare_first(F.col("content"), table).alias("words"))
-    keys = ordered.select("hash", "place", F.size("words").alias("n"), F.posexplode(neighbour_keys(F.col("words"), percent)).alias("i", "key"))
+    ordered = once.select("hash", rare_first(F.col("content"), learn_rarity(docs, text)).alias("words"))
+    keys = ordered.select("hash", F.size("words").alias("n"), F.posexplode(neighbour_keys(F.col("words"), percent)).alias("i", "key"))
+    # Most keys occur once. Their rows go before the lines' places are joined.
+    repeated = stage(keys.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines"), "line-keys")
+    places = likely_in(once.select("hash", "place"), repeated, "hash")
     group = Window.partitionBy("key").orderBy("place", "hash")
     entry = F.struct("hash", "n", "i", "place")
-    shared = stage(keys.withColumn("previous", F.lag(entry).over(group)).withColumn("head", F.first(entry).over(group))
-                   .withColumn("next", F.lead("hash").over(group))
-                   .where("previous is not null or next is not null").drop("next"), "line-keys")
+    shared = stage(repeated.join(places, "hash").withColumn("previous", F.lag(entry).over(group))
+                   .withColumn("head", F.first(entry).over(group)), "line-groups")
 
     def candidates(rows: DataFrame, other: str) -> DataFrame:
         return (rows.where(f"{other}.hash <> hash")
