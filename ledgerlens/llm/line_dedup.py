@@ -94,34 +94,34 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
         likely_in(lines, copies, "hash").join(copies, "hash", "left")
         .where(F.col("first").isNull() | (F.col("place") == F.col("first"))).drop("first"))
 
-    ordered = once.select("hash", rare_first(F.col("content"), learn_rarity(docs, text)).alias("words"))
-    keys = ordered.select("hash", F.size("words").alias("n"), F.posexplode(neighbour_keys(F.col("words"), percent)).alias("i", "key"))
-    # Most keys occur once. Their rows go before the lines' places are joined.
-    repeated = stage(keys.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines"), "line-keys")
-    places = likely_in(once.select("hash", "place"), repeated, "hash")
-    group = Window.partitionBy("key").orderBy("place", "hash")
-    entry = F.struct("hash", "n", "i", "place")
-    shared = stage(repeated.join(places, "hash").withColumn("previous", F.lag(entry).over(group))
-                   .withColumn("head", F.first(entry).over(group)), "line-groups")
+    ordered = once.select("hash", "place.id", "place.line", rare_first(F.col("content"), learn_rarity(docs, text)).alias("words"))
+    keys = ordered.select("hash", "id", "line", F.size("words").alias("n"), F.posexplode(neighbour_keys(F.col("words"), percent)).alias("i", "key"))
+    group = Window.partitionBy("key").orderBy("id", "line", "hash")
+    entry = F.struct("hash", "n", "i")
+    # Most keys occur once; their rows go here.
+    shared = stage(keys.withColumn("previous", F.lag(entry).over(group)).withColumn("head", F.first(entry).over(group))
+                   .withColumn("next", F.lead("hash").over(group))
+                   .where("previous is not null or next is not null").drop("next"), "line-keys")
 
     def candidates(rows: DataFrame, other: str) -> DataFrame:
         return (rows.where(f"{other}.hash <> hash")
-                .select("hash", F.col(f"{other}.hash").alias("other"), F.col(f"{other}.place").alias("original"),
-                        "n", "i", F.col(f"{other}.n").alias("m"), F.col(f"{other}.i").alias("j"))
-                .where(_can_match(percent)).select("hash", "other", "original").distinct())
+                .select("hash", F.col(f"{other}.hash").alias("other"), "n", "i",
+                        F.col(f"{other}.n").alias("m"), F.col(f"{other}.i").alias("j"))
+                .where(_can_match(percent)).select("hash", "other").distinct())
 
     # The first line of a key and the one before settle most lines, also in
     # large groups of variants; only what they leave open meets the whole group.
     late = shared.where("previous is not null")
     near = stage(candidates(late, "head").union(candidates(late, "previous")).distinct(), "line-pairs")
-    settled = stage(_verified(near.select("hash", "other"), lines, percent), "line-links").join(near, ["hash", "other"])
-    unsettled = late.join(settled.select("hash").distinct(), "hash", "left_anti").select("key", "hash", "place", "n", "i")
-    earlier = shared.select("key", F.struct("hash", "n", "i", "place").alias("mate"))
-    rest = stage(candidates(unsettled.join(earlier, "key").where("mate.place < place"), "mate")
+    settled = stage(_verified(near, lines, percent), "line-links")
+    order = F.struct("id", "line", "hash").alias("at")
+    unsettled = late.select("key", "hash", "n", "i", order).join(settled.select("hash").distinct(), "hash", "left_anti")
+    earlier = shared.select("key", F.struct("hash", "n", "i", order).alias("mate"))
+    rest = stage(candidates(unsettled.join(earlier, "key").where("mate.at < at"), "mate")
                  .join(near, ["hash", "other"], "left_anti"), "line-pairs")
-    found = settled.select("hash", "original").union(
-        _verified(rest.select("hash", "other"), lines, percent).join(rest, ["hash", "other"]).select("hash", "original"))
-    similar = found.groupBy("hash").agg(F.min("original").alias("original"))
+    links = settled.union(_verified(rest, lines, percent))
+    first = likely_in(once.select(F.col("hash").alias("other"), "place"), links, "other")
+    similar = links.join(first, "other").groupBy("hash").agg(F.min("place").alias("original"))
     origins = stage(copies.join(similar, "hash", "full")
                     .select("hash", F.col("first"), F.coalesce("original", "first").alias("original")), "line-origins")
     return (likely_in(lines.select("hash", "place"), origins, "hash").join(origins, "hash")
