@@ -7,9 +7,17 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
-def values(column: pa.Array, rows: int = 256) -> Iterator[Any]:
+def in_short_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` itself, after telling its session to hand texts to Python a few
+    hundred rows at a time: texts can be long, and a batch is held whole."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return docs
+
+
+def values(column: pa.Array, rows: int = 64) -> Iterator[Any]:
     """The column's values as Python objects, a few rows at a time, so that a
     batch of long texts is never held twice."""
     for start in range(0, len(column), rows):

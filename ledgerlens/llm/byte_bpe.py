@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import PieceCache, values
+from ledgerlens.llm.batches import PieceCache, in_short_batches, values
 
 # How texts are cut into pieces before merging; merges never cross a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -134,6 +134,6 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> Da
     Columns of these names that ``docs`` already has are replaced.
     ``ranks_path`` must be readable on every executor.
     """
-    return (docs.withColumn("token_ids", encode(F.col(text), ranks_path))
+    return (in_short_batches(docs).withColumn("token_ids", encode(F.col(text), ranks_path))
             .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
             .withColumn("decoded", decode(F.col("token_ids"), ranks_path)))

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import distinct, values
+from ledgerlens.llm.batches import distinct, in_short_batches, values
 
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
@@ -191,4 +191,4 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
             F.col(item_key).cast("bigint"), item_text).orderBy(item_key, item_text).collect()
         items = docs.sparkSession.sparkContext.broadcast([split_item(key, one) for key, one in rows])
         columns.append(_search(items, threshold, percent, shingle_words)(F.col(text)))
-    return docs.withColumn("items", F.array_sort(F.flatten(F.array(*columns))))
+    return in_short_batches(docs).withColumn("items", F.array_sort(F.flatten(F.array(*columns))))

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import distinct, values
+from ledgerlens.llm.batches import distinct, in_short_batches, values
 from ledgerlens.llm.graph import components
 from ledgerlens.llm.prefilter import likely_in
 from ledgerlens.session import stage
@@ -91,7 +91,7 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
                 [pa.array(counts, pa.int64()), pa.array(classes, pa.int64()), pa.array(signatures, pa.binary())],
                 ["n_shingles", "class", "signature"])
 
-    return docs.select(F.col(key).alias("key"), sign(F.col(text)).alias("s")).select("key", "s.*")
+    return in_short_batches(docs).select(F.col(key).alias("key"), sign(F.col(text)).alias("s")).select("key", "s.*")
 
 
 def _shingles(docs: DataFrame, size: int) -> DataFrame:

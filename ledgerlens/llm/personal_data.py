@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import values
+from ledgerlens.llm.batches import in_short_batches, values
 from ledgerlens.llm.tagger import MARGIN, Tagger, symbols, train
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -185,5 +185,5 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text", char
                     waiting, size = [], 0
             yield pa.array(rows + (found(waiting) if waiting else []), kind)
 
-    return (docs.withColumn("_found", search(F.col(text)))
+    return (in_short_batches(docs).withColumn("_found", search(F.col(text)))
             .withColumns({"base_spans": F.col("_found.base_spans"), "spans": F.col("_found.spans")}).drop("_found"))

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import PieceCache, values
+from ledgerlens.llm.batches import PieceCache, in_short_batches, values
 
 
 def byte_symbols() -> list[str]:
@@ -129,6 +129,6 @@ def with_token_counts(docs: DataFrame, vocabulary_path: str, limit: int, text: s
     Columns of these names that ``docs`` already has are replaced.
     ``vocabulary_path`` must be readable on every executor.
     """
-    return (docs.withColumn("n_tokens", token_count(F.col(text), vocabulary_path))
+    return (in_short_batches(docs).withColumn("n_tokens", token_count(F.col(text), vocabulary_path))
             .withColumn("n_bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint"))
             .withColumn("over_limit", F.col("n_tokens") > limit))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from ledgerlens.llm.batches import distinct, values
+from ledgerlens.llm.batches import distinct, in_short_batches, values
 
 BITS = 20
 WORD = regex.compile(r"[\p{L}\p{N}']+")
@@ -121,5 +121,5 @@ def with_toxicity(docs: DataFrame, model: SparseWeights, threshold: float = 0.5,
     Repeated texts get equal scores. Columns of these names that ``docs``
     already has are replaced.
     """
-    return (docs.withColumn("score", toxicity_score(F.col(text), model))
+    return (in_short_batches(docs).withColumn("score", toxicity_score(F.col(text), model))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
