@@ -26,7 +26,7 @@ from ledgerlens.llm.batches import distinct, in_short_batches, values
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 # Items scored together once their common upper bound reaches the threshold.
-BLOCK = 16
+BLOCK = 4
 # Words that occur in more than this share of the blocks are bounded together.
 COMMON = 0.1
 
@@ -91,7 +91,7 @@ class PassageIndex:
         self.blocks = -(-total // BLOCK)
         common = np.zeros(len(self.numbers), bool)
         for one, maxima in highest.items():
-            common[one] = len(maxima) > max(1, COMMON * self.blocks)
+            common[one] = len(maxima) > max(8, COMMON * self.blocks)
         # Common words count as present in every passage: their whole share is added to each bound.
         self.base = np.zeros(self.blocks)
         for place, (ids, share) in enumerate(self.impacts):
