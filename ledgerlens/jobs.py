@@ -610,7 +610,7 @@ def top_outflow_drivers(spark, root):
 
 def outflow_alerts(spark, root):
     lg = Ledger(spark, root)
-    return spending.outflow_alerts(spending.outflows_breakdown(lg.fact, lg.as_of, months=6), lg.as_of)
+    return spending.outflow_alerts(spending.outflows_breakdown(lg.fact, lg.as_of, months=18), lg.as_of)
 
 
 # ---------------------------------------------------------------- scorecards

@@ -329,8 +329,8 @@ def household_merchant_distinct_approx(fact: DataFrame, lg_k: int = 14) -> DataF
 
     An HLL sketch per group (mergeable, so partial aggregation applies);
     small counts stay in the sketch's exact list and set modes, and
-    ``lg_k = 14`` keeps the relative standard error under 1%.
+    ``lg_k = 14`` keeps the relative standard error under 1%. A month without
+    any named merchant counts 0.
     """
-    rows = vendor_rows(fact).filter(F.col("merchant").isNotNull())
-    agg = rows.groupBy("household_id", "month").agg(F.hll_sketch_agg("merchant", lg_k).alias("_s"))
+    agg = vendor_rows(fact).groupBy("household_id", "month").agg(F.hll_sketch_agg("merchant", lg_k).alias("_s"))
     return agg.select("household_id", "month", F.hll_sketch_estimate("_s").cast("bigint").alias("approx_merchants"))

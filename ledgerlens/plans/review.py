@@ -37,16 +37,20 @@ def transaction_anomalies(fact: DataFrame, as_of) -> DataFrame:
         "merchant": merchant(), "amount": F.abs("transaction_amount")})
     days = rows.groupBy("household_id", "merchant", "transaction_date").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"),
-        F.sum(F.col("amount") * F.col("amount")).alias("_ss"))
+        F.sum(F.col("amount") * F.col("amount")).alias("_ss"), F.min("amount").alias("_low"), F.max("amount").alias("_high"))
     frame = ("OVER (PARTITION BY household_id, merchant ORDER BY transaction_date "
              "RANGE BETWEEN INTERVAL 12 MONTHS PRECEDING AND CURRENT ROW)")
     days = days.select("household_id", "merchant", "transaction_date",
                        F.expr(f"sum(_n) {frame}").alias("window_n"),
                        F.expr(f"sum(_s) {frame}").alias("_ws"),
-                       F.expr(f"sum(_ss) {frame}").alias("_wss"))
+                       F.expr(f"sum(_ss) {frame}").alias("_wss"),
+                       F.expr(f"min(_low) {frame}").alias("_low"), F.expr(f"max(_high) {frame}").alias("_high"))
     n = F.col("window_n").cast("double")
-    mean = F.col("_ws").cast("double") / n
-    var = F.greatest(F.lit(0.0), (F.col("_wss").cast("double") - F.col("_ws").cast("double") * mean) / n)
+    # Equal charges have exactly their own amount as mean and no deviation; sums of doubles may differ by rounding.
+    equal = F.col("_low") == F.col("_high")
+    mean = F.when(equal, F.col("_low").cast("double")).otherwise(F.col("_ws").cast("double") / n)
+    var = F.when(equal, F.lit(0.0)).otherwise(
+        F.greatest(F.lit(0.0), (F.col("_wss").cast("double") - F.col("_ws").cast("double") * mean) / n))
     days = days.withColumns({"window_mean": mean, "window_sd": F.sqrt(var)})
     j = rows.alias("r").join(days.alias("w"), (F.col("r.household_id") == F.col("w.household_id"))
                              & F.col("r.merchant").eqNullSafe(F.col("w.merchant"))
@@ -126,8 +130,8 @@ def reversals(fact: DataFrame, as_of) -> DataFrame:
                     F.col("transaction_amount").alias("amount"), kind.alias("kind"))
 
 
-def review_queue(fact: DataFrame, as_of, days: int = 90, large: float = 500.0) -> DataFrame:
-    """VENDOR rows of the last ``days`` days that are large, uncategorised or
+def review_queue(fact: DataFrame, as_of, large: float = 500.0) -> DataFrame:
+    """All VENDOR rows up to as_of that are large, uncategorised or
     from a merchant first seen within 30 days of as_of; priority 1 (large,
     uncategorised and new) to 7 (new only) and age buckets of 7 and 30
     days."""
@@ -136,8 +140,7 @@ def review_queue(fact: DataFrame, as_of, days: int = 90, large: float = 500.0) -
     # First sighting per merchant as an aggregation (combined map-side), not a
     # window over all of a merchant's rows.
     first = rows.groupBy("household_id", "merchant").agg(F.min("transaction_date").alias("_first_seen"))
-    recent = rows.filter(F.col("transaction_date") > F.date_sub(d, days))
-    rows = recent.alias("r").join(first.alias("f"), (F.col("r.household_id") == F.col("f.household_id"))
+    rows = rows.alias("r").join(first.alias("f"), (F.col("r.household_id") == F.col("f.household_id"))
                                   & F.col("r.merchant").eqNullSafe(F.col("f.merchant")), "left") \
         .select("r.*", "f._first_seen")
     big = F.abs("transaction_amount") >= large

@@ -11,7 +11,7 @@ from ledgerlens.functions.dates import as_of_lit, closed_month_cutoff, month_of
 from ledgerlens.functions.flows import money, money_sum, outflow_value, pct, safe_ratio, spend_value
 from ledgerlens.functions.text import blank_to_null
 from ledgerlens.operators.joins import bounded_broadcast
-from ledgerlens.operators.windows import calendar_shift, mean_last_rows, top_k
+from ledgerlens.operators.windows import calendar_shift, mean_last_rows, month_index, top_k
 
 HH = ["household_id"]
 
@@ -232,125 +232,53 @@ def filter_facets(fact: DataFrame) -> DataFrame:
     return agg.withColumn("rank", rank.cast("int"))
 
 
-# Expense groups of the outflow breakdown: category -> group. Categories
-# naming an investment, insurance or tax fall in those groups; any other
-# category keeps its own name ('Uncategorized' when missing).
-EXPENSE_GROUPS = {
-    "Food & Drink": "Food & Dining",
-    "Household & Services": "Household & Utilities",
-    "Transportation": "Transportation",
-    "Transport": "Transportation",
-    "Family & Kids": "Family & Kids",
-    "Mortgage": "Housing & Mortgage",
-    "Shopping": "Shopping & Retail",
-    "Online Shopping": "Shopping & Retail",
-    "Health & Fitness": "Health & Wellness",
-    "Health & Beauty": "Health & Wellness",
-    "Entertainment": "Entertainment",
-    "Leisure": "Entertainment",
-    "Travel": "Travel",
-    "Gifts & Charity": "Gifts & Charity",
-}
-# The named groups of the breakdown and their column names; every other
-# group except 'Uncategorized' is summed as 'other'.
-GROUP_COLUMNS = {
-    "Food & Dining": "food_dining", "Household & Utilities": "household_utilities",
-    "Housing & Mortgage": "housing_mortgage", "Transportation": "transportation",
-    "Shopping & Retail": "shopping_retail", "Family & Kids": "family_kids", "Health & Wellness": "health_wellness",
-    "Entertainment": "entertainment", "Travel": "travel", "Gifts & Charity": "gifts_charity",
-    "Insurance": "insurance", "Investments": "investments", "Taxes": "taxes",
-}
-LARGE_ITEM = 5000
-
-
-def outflow_group() -> Column:
-    cat = F.col("category")
-    mapped = F.create_map(*[x for k, v in EXPENSE_GROUPS.items() for x in (F.lit(k), F.lit(v))])[cat]
-    return (F.when(mapped.isNotNull(), mapped)
-            .when(cat.contains("Investment"), "Investments")
-            .when(cat.contains("Insurance"), "Insurance")
-            .when(cat.contains("Tax"), "Taxes")
-            .otherwise(F.coalesce(cat, F.lit("Uncategorized"))))
-
-
-def _pct_change(cur: Column, prev: Column) -> Column:
-    return F.when(prev.isNotNull() & (prev > 0),
-                  100.0 * (cur.cast("double") - prev.cast("double")) / prev.cast("double"))
-
-
 def outflow_rows(fact: DataFrame, as_of, months: int) -> DataFrame:
     """OUTFLOW rows of the ``months`` calendar months ending with as_of's
-    month, with ``month``, ``value`` and ``outflow_group``."""
+    month, with ``month`` and ``value``."""
     d = as_of_lit(as_of)
     end = F.trunc(d, "month")
     return fact.filter(outflow_value().isNotNull() & (F.col("transaction_date") <= d)
                        & (F.col("transaction_date") >= F.add_months(end, -(months - 1)))).withColumns({
-        "month": month_of("transaction_date"), "value": outflow_value(), "outflow_group": outflow_group()})
+        "month": month_of("transaction_date"), "value": outflow_value()})
+
+
+# A household's outflow is shown in this many groups, the last of which holds the rest.
+OUTFLOW_GROUPS = 15
+# Upper limits of the size bands of single payments.
+SIZE_BANDS = [100, 1000, 5000]
 
 
 def outflows_breakdown(fact: DataFrame, as_of, months: int = 24) -> DataFrame:
-    """OUTFLOW per household month over ``months`` months: total, rows, mean
-    and exact median item, the amount of each expense group (13 named groups,
-    uncategorised and other) with the main shares, items of 5,000 or more,
-    the recurring part (more than 2 rows of the same subcategory and rounded
-    amount within the trailing 60 days), a 3-month mean with a spending
-    pattern and insight, and calendar month-on-month and year-on-year
-    change."""
-    rows = outflow_rows(fact, as_of, months + 12).withColumns({
-        "_rounded": F.round("value", 0), "_day": F.unix_date("transaction_date")})
-    key = ["household_id", "subcategory", "_rounded"]
-    # Rows sharing the key in the trailing 60 days, counted over one row per
-    # key and day, then joined back.
-    per_day = rows.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*key).orderBy("_day").rangeBetween(-60, 0)
-    per_day = per_day.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)], F.col("_day").alias("_kd"),
-                             (F.sum("_n").over(w) > 2).alias("_recurring"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(key)] + [F.col("_day") == F.col("_kd")]
-    rows = rows.join(per_day, cond, "left").drop(*[f"_k{i}" for i in range(len(key))], "_kd")
-    v = F.col("value")
-    g = F.col("outflow_group")
-    named = list(GROUP_COLUMNS)
-    m = rows.groupBy("household_id", "month").agg(
-        money_sum(v).alias("total_outflows"), F.count(F.lit(1)).cast("bigint").alias("total_transactions"),
-        F.avg(v.cast("double")).alias("avg_transaction_size"),
-        F.percentile(v.cast("double"), 0.5).alias("median_transaction_size"),
-        *[money_sum(F.when(g == name, v)).alias(col) for name, col in GROUP_COLUMNS.items()],
-        money_sum(F.when(g == "Uncategorized", v)).alias("uncategorized"),
-        money_sum(F.when(~g.isin(*named, "Uncategorized"), v)).alias("other"),
-        money_sum(F.when(v >= LARGE_ITEM, v)).alias("large_transactions"),
-        F.count_if(v >= LARGE_ITEM).cast("bigint").alias("large_transaction_count"),
-        money_sum(F.when(F.coalesce(F.col("_recurring"), F.lit(False)), v)).alias("recurring_expenses"))
-    m = shift_months(m, HH, "month", "total_outflows", 1, "prev_month_outflows")
-    m = shift_months(m, HH, "month", "total_outflows", 12, "yoy_prev_outflows")
-    hw = Window.partitionBy("household_id").orderBy("month").rowsBetween(-2, 0)
-    m = m.withColumn("rolling_3m_avg_outflows", F.avg(F.col("total_outflows").cast("double")).over(hw))
-    end = F.trunc(as_of_lit(as_of), "month")
-    m = m.filter(F.col("month") >= F.add_months(end, -(months - 1)))
-    tot = F.col("total_outflows").cast("double")
-
-    def share(c: str) -> Column:
-        return F.when(tot > 0, 100.0 * F.col(c).cast("double") / tot).otherwise(F.lit(0.0))
-
-    pattern = (F.when(tot > F.col("rolling_3m_avg_outflows") * 1.1, "Above Average")
-               .when(tot < F.col("rolling_3m_avg_outflows") * 0.9, "Below Average").otherwise("Normal"))
-    large, recurring = share("large_transactions"), share("recurring_expenses")
-    insight = (F.when(F.col("large_transaction_count") > 5, "High number of large transactions")
-               .when(large > 50, "Large transactions drive spending")
-               .when(recurring > 80, "Mostly recurring expenses")
-               .when(100.0 - recurring > 40, "Significant one-off spending")
-               .otherwise("Balanced spending pattern"))
-    return m.select(
-        "household_id", "month", "total_outflows", "total_transactions", "avg_transaction_size",
-        "median_transaction_size", *GROUP_COLUMNS.values(), "uncategorized", "other",
-        *[share(c).alias(f"{c}_pct") for c in ("food_dining", "housing_mortgage", "household_utilities",
-                                               "transportation", "shopping_retail", "uncategorized")],
-        "large_transactions", "large_transaction_count", large.alias("large_transactions_pct"),
-        "recurring_expenses", recurring.alias("recurring_expenses_pct"), "rolling_3m_avg_outflows",
-        pattern.alias("spending_pattern"), insight.alias("spending_insight"),
-        "prev_month_outflows",
-        _pct_change(F.col("total_outflows"), F.col("prev_month_outflows")).alias("mom_outflows_change_pct"),
-        "yoy_prev_outflows",
-        _pct_change(F.col("total_outflows"), F.col("yoy_prev_outflows")).alias("yoy_outflows_change_pct"))
+    """OUTFLOW per household, month and group over ``months`` months.
+
+    A household's groups are its 14 largest categories of the period and
+    ``Other``. Each row has the total, the number of payments and their median,
+    the amounts in the size bands up to 100, up to 1,000, up to 5,000 and above,
+    the group's share of the month, and the recurring part: payments of the
+    same subcategory and amount as one on another day of the 60 days before.
+    """
+    rows = outflow_rows(fact, as_of, months).withColumns({
+        "category": F.coalesce("category", F.lit("Uncategorized")), "_day": F.unix_date("transaction_date")})
+    largest = top_k(rows.groupBy("household_id", "category").agg(F.sum("value").alias("_sum")),
+                    HH, [F.col("_sum").desc(), F.col("category")], OUTFLOW_GROUPS - 1).select("household_id", "category", "rank")
+    rows = rows.join(largest, ["household_id", "category"], "left").withColumn(
+        "outflow_group", F.when(F.col("rank").isNotNull(), F.col("category")).otherwise("Other"))
+    # One row per day first: a payment repeated many times a day stays one row of the window.
+    daily = rows.groupBy("household_id", "month", "outflow_group", "subcategory", "value", "_day").agg(F.count("*").alias("_n"))
+    before = F.lag("_day").over(Window.partitionBy("household_id", "subcategory", "value").orderBy("_day", "outflow_group"))
+    value, n = F.col("value"), F.col("_n")
+    daily = daily.withColumns({"_amount": value * n, "_recurs": F.coalesce(F.col("_day") - before <= 60, F.lit(False))})
+    low, middle, high = SIZE_BANDS
+    groups = daily.groupBy("household_id", "month", "outflow_group").agg(
+        money_sum(F.col("_amount")).alias("total"), F.sum("_n").alias("payments"),
+        F.percentile(value.cast("double"), 0.5, n).alias("median_payment"),
+        money_sum(F.when(value <= low, F.col("_amount"))).alias("up_to_100"),
+        money_sum(F.when((value > low) & (value <= middle), F.col("_amount"))).alias("up_to_1000"),
+        money_sum(F.when((value > middle) & (value <= high), F.col("_amount"))).alias("up_to_5000"),
+        money_sum(F.when(value > high, F.col("_amount"))).alias("above_5000"),
+        money_sum(F.when(F.col("_recurs"), F.col("_amount"))).alias("recurring"))
+    month = Window.partitionBy("household_id", "month")
+    return groups.withColumn("share_pct", pct(F.col("total"), F.sum("total").over(month)))
 
 
 def top_outflow_drivers(fact: DataFrame, as_of, months: int = 12) -> DataFrame:
@@ -399,40 +327,28 @@ def top_outflow_drivers(fact: DataFrame, as_of, months: int = 12) -> DataFrame:
 
 
 def outflow_alerts(breakdown: DataFrame, as_of, months: int = 6) -> DataFrame:
-    """The last ``months`` months of the outflow breakdown with an alert
-    level, primary insight, recommendation and trend by first match, and a
-    budget status against the previous month at +/-20%."""
-    end = F.trunc(as_of_lit(as_of), "month")
-    b = breakdown.filter(F.col("month") > F.add_months(end, -months))
-    unc, mom = F.col("uncategorized_pct"), F.col("mom_outflows_change_pct")
-    tot, prev = F.col("total_outflows"), F.col("prev_month_outflows")
-    level = (F.when(unc > 30, "HIGH").when(mom > 20, "HIGH").when(unc > 20, "MEDIUM").when(mom > 10, "MEDIUM")
-             .when(mom < -20, "INFO").when(F.col("large_transactions_pct") > 50, "MEDIUM")
-             .when((prev > 0) & (tot > prev * 1.3), "HIGH").otherwise("LOW"))
-    checks = [
-        (unc > 30, "High percentage of uncategorized transactions",
-         "Urgent: Categorize transactions to identify spending patterns"),
-        (unc > 20, "Significant uncategorized spending needs review",
-         "Review and categorize uncategorized transactions"),
-        (mom > 20, "Significant increase in monthly outflows", "Review recent large transactions and identify drivers"),
-        (F.col("large_transaction_count") > 5, "High number of large transactions",
-         "Validate necessity of large purchases"),
-        (F.col("food_dining_pct") > 25, "Food & dining expenses are high", "Consider meal planning and dining budget"),
-        (F.col("recurring_expenses_pct") < 60, "Unusual spending pattern with many one-off expenses",
-         "Investigate one-off spending categories"),
-    ]
-    insight = recommendation = None
-    for cond, text, action in checks:
-        insight = F.when(cond, text) if insight is None else insight.when(cond, text)
-        recommendation = F.when(cond, action) if recommendation is None else recommendation.when(cond, action)
-    insight = insight.when(F.col("yoy_outflows_change_pct") > 15, "Annual spending trend increasing") \
-        .otherwise("Normal spending patterns")
-    recommendation = recommendation.otherwise("Continue monitoring trends")
-    trend = F.when(mom > 5, "Increasing").when(mom < -5, "Decreasing").otherwise("Stable")
-    status = (F.when((prev > 0) & (tot > prev * 1.2), "Over Budget").when((prev > 0) & (tot < prev * 0.8), "Under Budget")
-              .otherwise("On Track"))
-    return b.select("household_id", "month", "total_outflows", "prev_month_outflows", "mom_outflows_change_pct",
-                    "yoy_outflows_change_pct", "uncategorized_pct", "large_transactions_pct", "recurring_expenses_pct",
-                    level.alias("alert_level"), insight.alias("primary_insight"),
-                    recommendation.alias("recommendation"), trend.alias("trend_direction"),
-                    F.abs(mom).alias("outflows_volatility"), status.alias("budget_status"))
+    """The last ``months`` months of the outflow groups against their own past.
+
+    The budget of a group is its mean month over the three months before. The
+    alert level is the first that applies: ``new`` without spending in those
+    months, ``high`` from twice the budget, ``raised`` from 1.25 times the budget
+    or the same month a year earlier, else ``none``. ``breakdown`` has to reach
+    a year further back.
+    """
+    keys = ["household_id", "outflow_group"]
+    rows = calendar_shift(breakdown, keys, "month", ["total"], 1, ["previous_month"])
+    rows = calendar_shift(rows, keys, "month", ["total"], 12, ["previous_year"])
+    recent = Window.partitionBy(*keys).orderBy(month_index("month")).rangeBetween(-3, -1)
+    total, budget = F.col("total").cast("double"), F.col("budget")
+    rows = rows.withColumn("budget", F.sum("total").over(recent).cast("double") / 3)
+    level = (F.when(budget.isNull() | (budget == 0), "new").when(total >= 2 * budget, "high")
+             .when((total >= 1.25 * budget) | (total >= 1.25 * F.col("previous_year").cast("double")), "raised").otherwise("none"))
+    status = F.when(total > budget, "over").when(total <= budget, "within").otherwise("no budget")
+
+    def change(earlier: str) -> Column:
+        return pct(F.col("total") - F.col(earlier), F.col(earlier))
+
+    first = F.add_months(F.trunc(as_of_lit(as_of), "month"), 1 - months)
+    return rows.where(F.col("month") >= first).select(
+        *keys, "month", "total", "share_pct", "budget", change("previous_month").alias("month_change_pct"),
+        change("previous_year").alias("year_change_pct"), level.alias("alert_level"), status.alias("budget_status"))

@@ -1,6 +1,6 @@
 WITH {{FACT}},
 r AS (
-  SELECT household_id, memo, regexp_replace(upper(memo), '[^A-Z]', '', 'g') AS merchant_key, abs(transaction_amount) AS v
+  SELECT household_id, memo, regexp_replace(upper(memo), '[^\p{L}]', '', 'g') AS merchant_key, abs(transaction_amount) AS v
   FROM fact WHERE category = 'Uncategorized' AND transaction_amount < 0
 ),
 pm AS (SELECT household_id, merchant_key, memo, count(*) AS n, sum(v) AS s FROM r GROUP BY ALL),

@@ -162,7 +162,7 @@ def uncategorized_merchants(fact: DataFrame) -> DataFrame:
     """Uncategorised money out grouped by a letters-only memo key, with a
     masked display name (most frequent memo), share and priority."""
     rows = fact.filter(_uncategorised() & (F.col("transaction_amount") < 0)).withColumns({
-        "merchant_key": F.regexp_replace(F.upper("memo"), "[^A-Z]", ""), "v": F.abs("transaction_amount")})
+        "merchant_key": F.regexp_replace(F.upper("memo"), r"[^\p{L}]", ""), "v": F.abs("transaction_amount")})
     per_memo = rows.groupBy("household_id", "merchant_key", "memo").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("v").alias("_v"))
     g = per_memo.groupBy("household_id", "merchant_key").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import as_of_lit, month_of
 from ledgerlens.functions.flows import income_value, money, money_sum, outflow_value, safe_ratio
 from ledgerlens.operators.balances import ACCOUNT
+from ledgerlens.operators.windows import calendar_shift
 
 HH = ["household_id"]
 MONEY = "decimal(18,2)"
@@ -305,22 +306,22 @@ def net_worth(daily: DataFrame, accounts: DataFrame, valuations: DataFrame, comp
         money_sum(F.when(_flag("is_liquid") & ~liab, F.col("balance"))).alias("liquid_assets"),
         money_sum(F.when(F.col("account_type") == "Mortgage", F.abs("balance"))).alias("mortgage_balance"))
     prop = valuations.groupBy("household_id", "month").agg(F.sum("value_mid").alias("property_value"))
-    m = m.join(prop, ["household_id", "month"], "left") \
-        .withColumn("property_value", F.coalesce(F.col("property_value"), F.lit(0.0)))
+    by_month = Window.partitionBy("household_id").orderBy("month")
+    # The last valuation holds until there is a later one.
+    m = m.join(prop, ["household_id", "month"], "left").withColumn(
+        "property_value", F.coalesce(F.last("property_value", ignorenulls=True).over(by_month), F.lit(0.0)))
     m = m.join(complete.select("household_id", "complete_month"), HH) \
         .filter(F.col("month") <= F.col("complete_month")).drop("complete_month")
     assets = F.col("account_assets").cast("double") + F.col("property_value")
     m = m.withColumns({"total_assets": assets})
     m = m.withColumn("net_worth", F.col("total_assets") - F.col("liabilities").cast("double"))
-    prev = m.select("household_id", F.add_months("month", 1).alias("month"), F.col("net_worth").alias("_prev"))
-    ly = m.select("household_id", F.add_months("month", 12).alias("month"), F.col("net_worth").alias("_ly"))
-    dec = m.filter(F.month("month") == 12).select(
-        F.col("household_id").alias("_dh"), (F.year("month") + 1).alias("_y"), F.col("net_worth").alias("_dec"))
-    m = m.join(prev, ["household_id", "month"], "left").join(ly, ["household_id", "month"], "left") \
-        .join(dec, (F.col("household_id") == F.col("_dh")) & (F.year("month") == F.col("_y")), "left") \
-        .drop("_dh", "_y")
+    m = calendar_shift(calendar_shift(m, HH, "month", ["net_worth"], 1, ["_prev"]), HH, "month", ["net_worth"], 12, ["_ly"])
+    december = F.when(F.month("month") == 12, F.struct(F.year("month").alias("year"), "net_worth"))
+    last = F.last(december, ignorenulls=True).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    m = m.withColumn("_last", last).withColumn(
+        "_dec", F.when(F.col("_last.year") == F.year("month") - 1, F.col("_last.net_worth"))).drop("_last")
     ta = F.col("total_assets")
-    dta = F.try_divide(F.col("liabilities").cast("double"), ta)
+    dta = F.when(ta > 0, F.col("liabilities").cast("double") / ta)
     liq = F.try_divide(F.col("liquid_assets").cast("double"), ta)
     prop_pct = F.try_divide(100.0 * F.col("property_value"), ta)
     liq_pct = 100.0 * liq
@@ -352,7 +353,7 @@ def debt_reduction(fact: DataFrame, daily: DataFrame, accounts: DataFrame) -> Da
     memo = F.upper(F.coalesce(F.col("memo"), F.lit("")))
     out = F.col("transaction_amount") < 0
     is_interest = out & (memo.contains("INTEREST") | F.coalesce(F.col("subcategory") == "Interest", F.lit(False)))
-    is_fee = out & ~is_interest & memo.contains("FEE")
+    is_fee = out & ~is_interest & memo.rlike(r"\bFEES?\b")
     flows = rows.groupBy(*ACCOUNT, "month").agg(
         money_sum(F.when(F.col("transaction_amount") > 0, F.col("transaction_amount"))).alias("payments"),
         money_sum(F.when(is_interest, F.abs("transaction_amount"))).alias("interest"),

@@ -23,9 +23,9 @@ def ledger(spark, data_dir):
 
 def test_outflow_breakdown_totals_equal_fact(ledger):
     b = spending.outflows_breakdown(ledger.fact, ledger.as_of)
-    parts = [*spending.GROUP_COLUMNS.values(), "uncategorized", "other"]
-    got = b.select("household_id", "month", sum(F.col(c) for c in parts).alias("t"))
-    assert b.filter(F.col("total_outflows") != sum(F.col(c) for c in parts)).count() == 0
+    bands = F.col("up_to_100") + F.col("up_to_1000") + F.col("up_to_5000") + F.col("above_5000")
+    assert b.filter(F.col("total") != bands).count() == 0
+    got = b.groupBy("household_id", "month").agg(F.sum("total").alias("t"))
     want = ledger.fact.filter(outflow_value().isNotNull()).groupBy(
         "household_id", month_of("transaction_date").alias("month")).agg(F.sum(outflow_value()).alias("t"))
     j = got.withColumnRenamed("t", "got").join(want, ["household_id", "month"], "left")
