@@ -6,17 +6,21 @@ r AS (
   WHERE vendor_v IS NOT NULL AND NOT coalesce(is_income_transaction, false) AND transaction_date <= (SELECT d FROM as_of)
 ),
 days AS (
-  SELECT household_id, merchant, transaction_date, count(*) AS n, sum(amount) AS s, sum(amount * amount) AS ss
+  SELECT household_id, merchant, transaction_date, count(*) AS n, sum(amount) AS s, sum(amount * amount) AS ss,
+         min(amount) AS low, max(amount) AS high
   FROM r GROUP BY ALL
 ),
 w AS (
-  SELECT household_id, merchant, transaction_date, sum(n) OVER g AS wn, sum(s) OVER g AS ws, sum(ss) OVER g AS wss
+  SELECT household_id, merchant, transaction_date, sum(n) OVER g AS wn, sum(s) OVER g AS ws, sum(ss) OVER g AS wss,
+         min(low) OVER g AS low, max(high) OVER g AS high
   FROM days WINDOW g AS (PARTITION BY household_id, merchant ORDER BY transaction_date
                          RANGE BETWEEN INTERVAL 12 MONTH PRECEDING AND CURRENT ROW)
 ),
 st AS (
-  SELECT *, CAST(ws AS DOUBLE) / wn AS window_mean,
-         sqrt(greatest(0.0, (CAST(wss AS DOUBLE) - CAST(ws AS DOUBLE) * (CAST(ws AS DOUBLE) / wn)) / wn)) AS window_sd
+  -- Equal amounts have exactly their own value as mean and no deviation.
+  SELECT *, CASE WHEN low = high THEN CAST(low AS DOUBLE) ELSE CAST(ws AS DOUBLE) / wn END AS window_mean,
+         CASE WHEN low = high THEN 0.0
+              ELSE sqrt(greatest(0.0, (CAST(wss AS DOUBLE) - CAST(ws AS DOUBLE) * (CAST(ws AS DOUBLE) / wn)) / wn)) END AS window_sd
   FROM w
 ),
 j AS (
