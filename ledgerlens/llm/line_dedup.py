@@ -44,7 +44,7 @@ def neighbour_keys(words: Column, percent: int) -> Column:
     A word that only one of two lines has parts at most two neighbours in that
     line and one in the other. With ``percent`` percent in common, one of the
     first ``2 * (100 - percent) * size / 100 + 1`` neighbours is therefore whole
-    in both. A line of one word is its own key.
+    in both, if ``percent`` is above 66. A line of one word is its own key.
     """
     size = F.size(words)
     count = F.floor(size * (2 * (100 - percent)) / 100).cast("int") + 1
@@ -77,17 +77,15 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("hash", "other")
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
-                   min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Lines that resemble an earlier one: ``place`` (id, row, line) and ``original``, the place of an earlier line.
 
     Lines are ordered by document key, then by number within the document;
-    ``row`` is a hash of key and text. Lines with fewer than ``min_words``
-    words recur in any text and are never reported. Rows that repeat a key and
-    its text count as one document. Null and empty texts have no lines.
+    ``row`` is a hash of key and text. Lines of any length count, except blank
+    ones. Rows that repeat a key and its text count as one document. Null and
+    empty texts have no lines.
     """
-    long_enough = rf"^[ \t-\r]*+(?:[^ \t-\r]++[ \t-\r]++){{{min_words - 1}}}[^ \t-\r]"
-    lines = document_lines(docs, key, text).where(F.col("content").rlike(long_enough))
+    lines = document_lines(docs, key, text).where(F.col("content").rlike(r"[^ \t-\r]"))
     copies = stage(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
                    .select("hash", "first"), "line-copies")
     once = surely_not_in(lines, copies, "hash").unionByName(

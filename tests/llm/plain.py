@@ -95,10 +95,9 @@ def statistics(text: str | None) -> tuple[int, int, int, int, int]:
     return len(found), sum(map(len, found)), sum(one in "#*$%&|<>" for one in text or ""), repeated, len(covered)
 
 
-def repeated_lines(texts: dict[int, str | None], percent: int, min_words: int) -> set[tuple[int, int]]:
-    """Documents and numbers of lines that resemble any earlier line."""
-    lines = [(key, k, frozenset(words(line.lower())), len(words(line))) for key in sorted(texts)
-             for k, line in enumerate((texts[key] or "").split("\n"))]
-    lines = [(key, k, one) for key, k, one, count in lines if count >= min_words]
+def repeated_lines(texts: dict[int, str | None], percent: int) -> set[tuple[int, int]]:
+    """Documents and numbers of lines that resemble any earlier line; blank lines resemble none."""
+    lines = [(key, k, frozenset(words(line.lower()))) for key in sorted(texts)
+             for k, line in enumerate((texts[key] or "").split("\n")) if words(line)]
     return {(key, k) for at, (key, k, one) in enumerate(lines)
             if any(100 * len(one & other) >= percent * len(one | other) for _, _, other in lines[:at])}

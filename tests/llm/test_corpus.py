@@ -81,10 +81,17 @@ def test_near_duplicates(docs, empty):
 
 def test_repeated_lines(docs, empty):
     found = by_key(line_dedup.with_removed_lines(docs))
-    assert {(key, one["line"]) for key, row in found.items() for one in row["removed"]} == plain.repeated_lines(TEXTS, 80, 5)
+    assert {(key, one["line"]) for key, row in found.items() for one in row["removed"]} == plain.repeated_lines(TEXTS, 80)
     assert line_dedup.with_removed_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    texts = {1: "All rights reserved.\n\nYes\na b c d", 2: "all rights reserved.\n\nno\na b c d e", 3: "All rights reserved.\n \nyes yes\na b c"}
+    found = line_dedup.with_removed_lines(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    repeats = {(row["doc_id"], one["line"]) for row in found for one in row["removed"]}
+    assert repeats == plain.repeated_lines(texts, 80) == {(2, 0), (2, 3), (3, 0), (3, 2)}
+
+
 def test_remaining_text(spark):
     rows = spark.createDataFrame([("a\nb\nc", [1]), ("a", [0]), ("a\nb", []), (None, [])], "text string, lines array<int>")
     removed = F.transform("lines", lambda line: F.struct(line.alias("line")))
