@@ -4,7 +4,8 @@ The items form an inverted index with BM25 impacts. Every passage of every text
 queries it: upper bounds per block of items, the sum of the block's highest
 impacts, rule out the blocks in which no item can reach the threshold, and the
 items of the other blocks are scored exactly. Items above the threshold count as
-found if both their question and their answer are in the passage.
+found if both their question and their answer are in the passage, apart from a few
+words: a changed, missing or added word costs no more than itself.
 """
 
 from __future__ import annotations
@@ -35,10 +36,19 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def overlap(words: list[str], present: set[tuple[str, ...]], size: int) -> float:
-    """Share of the n-grams of ``words`` that are in ``present``."""
-    grams = [tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))]
-    return sum(gram in present for gram in grams) / len(grams)
+def close_pairs(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Places of every two words with at most two words between them."""
+    return ((k, k + step) for step in (1, 2, 3) for k in range(len(words) - step))
+
+
+def covered(words: list[str], passage: set[tuple[str, str]]) -> float:
+    """Share of ``words`` that stand close to each other in the passage as well.
+
+    ``passage`` has the passage's close pairs. One or two changed words leave
+    their neighbours covered, since those still form a pair.
+    """
+    found = {place for a, b in close_pairs(words) if (words[a], words[b]) in passage for place in (a, b)}
+    return len(found) / len(words)
 
 
 @dataclass
@@ -53,12 +63,20 @@ class Item:
     def words(self) -> list[str]:
         return self.question + self.answer
 
-    def is_in(self, passage: list[str], percent: int, shingle_words: int) -> bool:
-        """Whether ``percent`` percent of the question's shingles and of the answer's words occur."""
-        size = min(shingle_words, max(1, len(self.question)))
-        shingles = {tuple(passage[k:k + size]) for k in range(len(passage) - size + 1)}
-        return (100 * overlap(self.question, shingles, size) >= percent
-                and 100 * overlap(self.answer, {(word,) for word in passage}, 1) >= percent)
+    def is_in(self, passage: list[str], percent: int) -> bool:
+        """Whether ``percent`` percent of the item's words stand together in the passage.
+
+        The answer may also stand apart from the question, in any order.
+        """
+        present = set(passage)
+        if len(self.words) == 1:
+            return self.words[0] in present
+        pairs = {(passage[a], passage[b]) for a, b in close_pairs(passage)}
+        if 100 * covered(self.words, pairs) >= percent:
+            return True
+        question = covered(self.question, pairs) if len(self.question) > 1 else float(self.question[0] in present)
+        answer = sum(word in present for word in self.answer)
+        return 100 * question >= percent and 100 * answer >= percent * len(self.answer)
 
 
 class PassageIndex:
@@ -141,15 +159,14 @@ def build_indexes(items: list[Item], shortest: int = 64) -> list[PassageIndex]:
     return [PassageIndex(members, length) for length, members in sorted(classes.items())]
 
 
-def find_items(text: str | None, indexes: list[PassageIndex], threshold: float, percent: int,
-               shingle_words: int) -> dict[object, float]:
+def find_items(text: str | None, indexes: list[PassageIndex], threshold: float, percent: int) -> dict[object, float]:
     """Keys of the items that ``text`` contains, with their best score."""
     words, found = words_of(text), {}
     for index in indexes if words else []:
         for start, item, score in index.candidates(words, threshold):
             if item.key in found and found[item.key] >= score:
                 continue
-            if item.is_in(words[max(0, start):start + 2 * index.length], percent, shingle_words):
+            if item.is_in(words[max(0, start):start + 2 * index.length], percent):
                 found[item.key] = score
     return found
 
@@ -161,20 +178,20 @@ def split_item(key: object, text: str | None, answer_percent: int = 30) -> Item:
     return Item(key, words[:cut], words[cut:])
 
 
-def _search(items: Broadcast, threshold: float, percent: int, shingle_words: int) -> Callable[[Column], Column]:
+def _search(items: Broadcast, threshold: float, percent: int) -> Callable[[Column], Column]:
     @F.arrow_udf("array<struct<item:bigint,score:double>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         indexes = build_indexes(items.value)
         kind = pa.list_(pa.struct([("item", pa.int64()), ("score", pa.float64())]))
         for batch in batches:
-            found = (find_items(one, indexes, threshold, percent, shingle_words) for one in values(batch))
+            found = (find_items(one, indexes, threshold, percent) for one in values(batch))
             yield pa.array([[{"item": key, "score": score} for key, score in one.items()] for one in found], kind)
 
     return search
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id",
-                    item_text: str = "text", threshold: float = 0.6, percent: int = 80, shingle_words: int = 5,
+                    item_text: str = "text", threshold: float = 0.6, percent: int = 80,
                     index_bytes: int = 16 << 20) -> DataFrame:
     """Add ``items``: the benchmark items found in each text, as (item, score) in item order.
 
@@ -190,5 +207,5 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
         rows = benchmark.where(F.pmod(F.xxhash64(item_key, item_text), F.lit(parts)) == part).select(
             F.col(item_key).cast("bigint"), item_text).orderBy(item_key, item_text).collect()
         items = docs.sparkSession.sparkContext.broadcast([split_item(key, one) for key, one in rows])
-        columns.append(_search(items, threshold, percent, shingle_words)(F.col(text)))
+        columns.append(_search(items, threshold, percent)(F.col(text)))
     return in_short_batches(docs).withColumn("items", F.array_sort(F.flatten(F.array(*columns))))

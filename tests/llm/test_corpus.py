@@ -179,6 +179,21 @@ def test_benchmark_items(docs, spark, empty):
     assert decontaminate.contained_items(docs, benchmark.limit(0)).where(F.size("items") > 0).count() == 0
 
 
+@pytest.mark.parametrize("size", [10, 14, 25, 59])
+def test_items_with_changed_words_are_found(size):
+    draw = random.Random(size)
+    items = [decontaminate.split_item(k, sentence(draw, size)) for k in range(30)]
+    indexes = decontaminate.build_indexes(items)
+    for item in items:
+        for changes in (1, 2):
+            words = list(item.words)
+            for place in draw.sample(range(1, size - 1), changes):
+                words[place] = "changed"
+            text = f"{sentence(draw, 80)} {' '.join(words)} {sentence(draw, 80)}"
+            assert list(decontaminate.find_items(text, indexes, 0.6, 80)) == [item.key]
+    assert not decontaminate.find_items(sentence(draw, 4000), indexes, 0.6, 80)
+
+
 def test_bounds_lose_no_passage():
     draw = random.Random(2)
     items = [decontaminate.split_item(k, sentence(draw, 12)) for k in range(60)]
