@@ -65,15 +65,17 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every document that resemble an earlier line of the corpus.
+    """Links between the lines of every document and similar lines of the corpus.
 
-    ``removed`` lists their numbers, each with the document and line it
-    repeats; ``n_links`` counts them and ``n_lines`` all lines.
+    ``class_id`` is shared by documents with equal texts, ``n_lines`` counts all
+    lines and ``n_links`` the links of the document's line texts to different
+    ones. ``removed`` lists the numbers of lines that resemble an earlier line,
+    each with the document and line it repeats.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = line_dedup.with_removed_lines(docs)
-    return found.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("bigint").alias("n_lines"),
-                        F.size("removed").cast("bigint").alias("n_links"), "removed")
+    found = line_dedup.with_line_links(docs)
+    return found.select("doc_id", "class_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("bigint").alias("n_lines"),
+                        "n_links", "removed")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.native import words_of
+from ledgerlens.llm.native import let, words_of
 from ledgerlens.llm.prefilter import left_join, likely_in, surely_not_in
 from ledgerlens.session import stage
 
@@ -77,6 +77,37 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("hash", "other")
 
 
+def _worded_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return document_lines(docs, key, text).where(F.col("content").rlike(r"[^ \t-\r]"))
+
+
+def _copies(lines: DataFrame) -> DataFrame:
+    """Hash and first place of every line text that occurs more than once."""
+    return stage(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+                 .select("hash", "first"), "line-copies")
+
+
+def _once(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """The first line of every text."""
+    return surely_not_in(lines, copies, "hash").unionByName(
+        likely_in(lines, copies, "hash").join(copies, "hash", "left")
+        .where(F.col("first").isNull() | (F.col("place") == F.col("first"))).drop("first"))
+
+
+def _with_words(once: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    return once.select("hash", "place.id", "place.line", rare_first(F.col("content"), learn_rarity(docs, text)).alias("words"))
+
+
+def _repeats(lines: DataFrame, copies: DataFrame, once: DataFrame, links: DataFrame) -> DataFrame:
+    """``place`` and ``original`` of all lines that are copies or have a link ``(hash, other)`` to an earlier text."""
+    first = likely_in(once.select(F.col("hash").alias("other"), "place"), links, "other")
+    similar = links.join(first, "other").groupBy("hash").agg(F.min("place").alias("original"))
+    origins = stage(copies.join(similar, "hash", "full")
+                    .select("hash", F.col("first"), F.coalesce("original", "first").alias("original")), "line-origins")
+    return (likely_in(lines.select("hash", "place"), origins, "hash").join(origins, "hash")
+            .where("place <> original").select("place", "original").distinct())
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Lines that resemble an earlier one: ``place`` (id, row, line) and ``original``, the place of an earlier line.
 
@@ -85,14 +116,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     ones. Rows that repeat a key and its text count as one document. Null and
     empty texts have no lines.
     """
-    lines = document_lines(docs, key, text).where(F.col("content").rlike(r"[^ \t-\r]"))
-    copies = stage(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-                   .select("hash", "first"), "line-copies")
-    once = surely_not_in(lines, copies, "hash").unionByName(
-        likely_in(lines, copies, "hash").join(copies, "hash", "left")
-        .where(F.col("first").isNull() | (F.col("place") == F.col("first"))).drop("first"))
-
-    ordered = once.select("hash", "place.id", "place.line", rare_first(F.col("content"), learn_rarity(docs, text)).alias("words"))
+    lines = _worded_lines(docs, key, text)
+    copies = _copies(lines)
+    once = _once(lines, copies)
+    ordered = _with_words(once, docs, text)
     keys = ordered.select("hash", "id", "line", F.size("words").alias("n"), F.posexplode(neighbour_keys(F.col("words"), percent)).alias("i", "key"))
     group = Window.partitionBy("key").orderBy("id", "line", "hash")
     entry = F.struct("hash", "n", "i")
@@ -117,33 +144,72 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     earlier = shared.select("key", F.struct("hash", "n", "i", order).alias("mate"))
     rest = stage(candidates(unsettled.join(earlier, "key").where("mate.at < at"), "mate")
                  .join(near, ["hash", "other"], "left_anti"), "line-pairs")
-    links = settled.union(_verified(rest, lines, percent))
-    first = likely_in(once.select(F.col("hash").alias("other"), "place"), links, "other")
-    similar = links.join(first, "other").groupBy("hash").agg(F.min("place").alias("original"))
-    origins = stage(copies.join(similar, "hash", "full")
-                    .select("hash", F.col("first"), F.coalesce("original", "first").alias("original")), "line-origins")
-    return (likely_in(lines.select("hash", "place"), origins, "hash").join(origins, "hash")
-            .where("place <> original").select("place", "original").distinct())
-
-
-def removals(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings: int) -> DataFrame:
+    return _repeats(lines, copies, once, settled.union(_verified(rest, lines, percent)))
+
+
+def line_links(ordered: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Every pair of different line texts that resemble each other: ``hash`` and ``other``, the earlier one."""
+    joined = neighbour_keys(F.col("words"), percent)
+    # Similar lines share long runs of keys. Only the first key of a run makes a
+    # pair, so each row also carries the key before its own.
+    entries = let(joined, lambda keys: F.transform(keys, lambda one, i: F.struct(
+        i.alias("i"), one.alias("key"), F.when(i > 0, F.get(keys, i - 1)).alias("before"))))
+    rows = ordered.select("hash", F.struct("id", "line", "hash").alias("at"), F.size("words").alias("n"), F.inline(entries))
+    shared = rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    rows = stage(likely_in(rows, shared, "key").join(shared, "key"), "line-keys")
+    earlier = rows.select("key", F.col("hash").alias("other"), F.col("at").alias("other_at"), F.col("n").alias("m"),
+                          F.col("i").alias("j"), F.col("before").alias("other_before"))
+    pairs = (rows.join(earlier, "key").where("other_at < at and (before = other_before) is not true")
+             .where(_can_match(percent)).select("hash", "other").distinct())
+    return stage(_verified(stage(pairs, "line-pairs"), lines, percent), "line-links")
+
+
+def with_line_links(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """Every row of ``docs`` with ``class_id``, ``n_links`` and ``removed``.
+
+    Links join different line texts of the corpus that resemble each other;
+    copies of a line are members of its text and add none. ``n_links`` counts,
+    for each different line text of a document, all its links, to earlier and
+    later lines. Documents with equal texts, and only they, share a
+    ``class_id``; it is null for null texts. ``removed`` is as in
+    ``with_removed_lines``.
+    """
+    lines = _worded_lines(docs, key, text)
+    copies = _copies(lines)
+    once = _once(lines, copies)
+    links = line_links(_with_words(once, docs, text), lines, percent)
+    degrees = stage(links.select("hash").union(links.select("other")).groupBy("hash").agg(F.count("*").alias("links")),
+                    "line-degrees")
+    members = likely_in(lines.select("hash", "place.row"), degrees, "hash").distinct()
+    counts = members.join(degrees, "hash").groupBy("row").agg(F.sum("links").alias("n_links"))
+    found = _removals(_repeats(lines, copies, once, links)).join(counts, "row", "full")
+    return (_attach(docs.drop("class_id", "n_links"), found, key, text)
+            .withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("bigint")))
+            .withColumn("class_id", F.when(F.col(text).isNotNull(), F.xxhash64(text))))
+
+
+def _removals(repeats: DataFrame) -> DataFrame:
     """One row per document with removed lines: ``row`` and ``removed``, the line numbers
     with the document and line that each repeats."""
-    repeats = repeated_lines(docs, key, text, **settings)
     return repeats.groupBy(F.col("place.row").alias("row")).agg(F.sort_array(F.collect_list(F.struct(
         F.col("place.line").alias("line"), F.col("original.id").alias("original_id"),
         F.col("original.line").alias("original_line")))).alias("removed"))
 
 
+def _attach(docs: DataFrame, found: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` with the columns of ``found``; ``removed`` is an empty array if nothing was found."""
+    rows = left_join(docs.drop("removed").withColumn("_row", F.xxhash64(key, text)),
+                     found.withColumnRenamed("row", "_row"), "_row").drop("_row")
+    none = F.array().cast("array<struct<line:int,original_id:bigint,original_line:int>>")
+    return rows.withColumn("removed", F.coalesce("removed", none))
+
+
 def with_removed_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings: int) -> DataFrame:
     """Every row of ``docs`` with ``removed``: its later copies of lines, an empty array if it has none.
 
     A column ``removed`` that ``docs`` already has is replaced.
     """
-    found = removals(docs, key, text, **settings).withColumnRenamed("row", "_row")
-    rows = left_join(docs.drop("removed").withColumn("_row", F.xxhash64(key, text)), found, "_row").drop("_row")
-    none = F.array().cast("array<struct<line:int,original_id:bigint,original_line:int>>")
-    return rows.withColumn("removed", F.coalesce("removed", none))
+    return _attach(docs, _removals(repeated_lines(docs, key, text, **settings)), key, text)
 
 
 def remaining_text(text: Column, removed: Column) -> Column:

@@ -101,3 +101,13 @@ def repeated_lines(texts: dict[int, str | None], percent: int) -> set[tuple[int,
              for k, line in enumerate((texts[key] or "").split("\n")) if words(line)]
     return {(key, k) for at, (key, k, one) in enumerate(lines)
             if any(100 * len(one & other) >= percent * len(one | other) for _, _, other in lines[:at])}
+
+
+def line_links(texts: dict[int, str | None], percent: int) -> dict[int, int]:
+    """For each document, the links of its different line texts to all other line texts."""
+    sets = {line: frozenset(words(lower(line))) for text in texts.values() for line in (text or "").split("\n") if words(line)}
+    links = Counter()
+    for a, b in combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            links.update((a, b))
+    return {key: sum(links[line] for line in set((text or "").split("\n"))) for key, text in texts.items()}

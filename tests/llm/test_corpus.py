@@ -92,6 +92,19 @@ def test_short_lines_repeat_too(spark):
     assert repeats == plain.repeated_lines(texts, 80) == {(2, 0), (2, 3), (3, 0), (3, 2)}
 
 
+def test_all_links_between_similar_lines_count(docs, spark, empty):
+    found = by_key(line_dedup.with_line_links(docs))
+    assert {key: row["n_links"] for key, row in found.items()} == plain.line_links(TEXTS, 80)
+    assert {(key, one["line"]) for key, row in found.items() for one in row["removed"]} == plain.repeated_lines(TEXTS, 80)
+    assert found[70]["class_id"] == found[11]["class_id"] != found[12]["class_id"]
+    # Variants of one line, some in two documents: every variant is linked with every other.
+    base = [f"w{k}" for k in range(20)]
+    variants = {k: " ".join([*base, f"only{k % 12}"]) + "\nend" for k in range(16)}
+    rows = line_dedup.with_line_links(spark.createDataFrame(list(variants.items()), "doc_id bigint, text string")).collect()
+    assert {row["doc_id"]: row["n_links"] for row in rows} == plain.line_links(variants, 80) == dict.fromkeys(range(16), 11)
+    assert line_dedup.with_line_links(empty).count() == 0
+
+
 def test_remaining_text(spark):
     rows = spark.createDataFrame([("a\nb\nc", [1]), ("a", [0]), ("a\nb", []), (None, [])], "text string, lines array<int>")
     removed = F.transform("lines", lambda line: F.struct(line.alias("line")))
