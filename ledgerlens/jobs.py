@@ -1,6 +1,7 @@
 """Runnable jobs: each takes ``(spark, root)`` and returns a DataFrame.
 
-``root`` is a folder of the ledger's Parquet tables. Each job reads the
+``root`` is a folder of the ledger's Parquet tables, or a ``Ledger`` that is
+already open, whose fact is then used as it is. Each job reads the
 tables it needs, builds the transaction fact from the landing rows and runs
 one report on it, so it can be launched on its own; ``as_of`` defaults to
 the latest transaction date in the ledger.
@@ -9,6 +10,8 @@ the latest transaction date in the ledger.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,226 +77,230 @@ class Ledger:
         return wealth.property_valuations(t.property_assets, t.valuation_overrides, self.as_of)
 
 
+def open_ledger(spark: SparkSession, root: str | Ledger) -> Ledger:
+    return root if isinstance(root, Ledger) else Ledger(spark, root)
+
+
 # ---------------------------------------------------------------- ledger build
 
 def merge_extracts(spark, root):
-    t = LedgerTables(spark, root)
+    t = open_ledger(spark, root).tables
     return ledger.merge_extracts(t.ledger_rows).select(
         "household_id", "bank_name", "account_name", "primary_key", "extract_date", "line_number",
         "transaction_date", "transaction_amount", "memo", "loaded_at")
 
 
 def duplicate_keys(spark, root):
-    return ledger.duplicate_keys(LedgerTables(spark, root).ledger_rows)
+    return ledger.duplicate_keys(open_ledger(spark, root).tables.ledger_rows)
 
 
 def build_transaction_fact(spark, root):
-    return ledger.transaction_fact(Ledger(spark, root).build)
+    return ledger.transaction_fact(open_ledger(spark, root).build)
 
 
 def categorize_transactions(spark, root):
-    t = LedgerTables(spark, root)
+    t = open_ledger(spark, root).tables
     return ledger.categorize_transactions(t.ledger_rows, t.category_rules)
 
 
 def account_dimension(spark, root):
-    return Ledger(spark, root).accounts
+    return open_ledger(spark, root).accounts
 
 
 def category_dimension(spark, root):
-    return ledger.category_dimension(LedgerTables(spark, root).category_rules)
+    return ledger.category_dimension(open_ledger(spark, root).tables.category_rules)
 
 
 def latest_complete_month(spark, root):
-    return Ledger(spark, root).complete
+    return open_ledger(spark, root).complete
 
 
 # ---------------------------------------------------------------- budget
 
 def monthly_budget_summary(spark, root):
-    return Ledger(spark, root).summary
+    return open_ledger(spark, root).summary
 
 
 def income_vs_expense(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return budget.income_vs_expense(lg.fact, lg.complete)
 
 
 def budget_variance(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return budget.budget_variance(lg.summary, lg.as_of)
 
 
 def budget_adjustment(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return budget.budget_adjustment(lg.summary, budget.budget_variance(lg.summary, lg.as_of))
 
 
 # ---------------------------------------------------------------- ledger checks
 
 def daily_balances(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return balances.daily_balances(lg.fact, lg.as_of)
 
 
 def constraint_violations(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return integrity.constraint_violations(lg.fact, lg.accounts, lg.as_of)
 
 
 def orphan_keys(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return integrity.orphan_keys(lg.fact, lg.accounts, ledger.category_dimension(lg.tables.category_rules))
 
 
 def balance_continuity(spark, root):
-    return integrity.balance_continuity(Ledger(spark, root).fact)
+    return integrity.balance_continuity(open_ledger(spark, root).fact)
 
 
 def periodic_snapshot(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     first = lg.tables.ledger_rows.agg(F.min("transaction_date")).first()[0]
     return integrity.periodic_snapshot(lg.fact, first, lg.as_of)
 
 
 def compat_views(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return integrity.compat_views(lg.fact, lg.accounts)
 
 
 # ---------------------------------------------------------------- spending
 
 def category_spending_trends(spark, root):
-    return spending.category_spending_trends(Ledger(spark, root).fact)
+    return spending.category_spending_trends(open_ledger(spark, root).fact)
 
 
 def month_outflow_analysis(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.month_outflow_analysis(lg.fact, lg.as_of)
 
 
 def category_period_comparison(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.category_period_comparison(lg.fact, lg.tables.allowed_categories, lg.as_of)
 
 
 def expenses_over_time(spark, root):
-    return spending.expenses_over_time(Ledger(spark, root).fact)
+    return spending.expenses_over_time(open_ledger(spark, root).fact)
 
 
 def top_expenses(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.top_expenses(lg.fact, lg.as_of)
 
 
 def top_subcategories(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.top_subcategories(lg.fact, lg.as_of)
 
 
 def category_pivot(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.category_pivot(lg.fact, lg.tables.allowed_categories, lg.as_of)
 
 
 def expense_heatmap(spark, root):
-    return spending.expense_heatmap(Ledger(spark, root).fact)
+    return spending.expense_heatmap(open_ledger(spark, root).fact)
 
 
 def account_activity_pivot(spark, root):
-    return spending.account_activity_pivot(Ledger(spark, root).fact)
+    return spending.account_activity_pivot(open_ledger(spark, root).fact)
 
 
 def transaction_detail(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.transaction_detail(lg.fact, lg.accounts)
 
 
 def filter_facets(spark, root):
-    return spending.filter_facets(Ledger(spark, root).fact)
+    return spending.filter_facets(open_ledger(spark, root).fact)
 
 
 # ---------------------------------------------------------------- merchants
 
 def vendor_spending(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.vendor_spending(lg.fact, lg.as_of)
 
 
 def recurring_transactions(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.recurring_transactions(lg.fact, lg.as_of)
 
 
 def upcoming_bills(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.upcoming_bills(merchants.recurring_transactions(lg.fact, lg.as_of), lg.as_of)
 
 
 def store_spending(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.store_spending(lg.fact, lg.tables.household_settings)
 
 
 def store_monthly_summary(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.store_monthly_summary(merchants.store_spending(lg.fact, lg.tables.household_settings))
 
 
 def store_insights(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.store_insights(merchants.store_spending(lg.fact, lg.tables.household_settings))
 
 
 def basket_analysis(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.basket_analysis(lg.fact, lg.tables.household_settings)
 
 
 def marketplace_orders(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.marketplace_orders(lg.fact, lg.tables.household_settings)
 
 
 def merchant_insights(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return merchants.merchant_insights(lg.fact, lg.as_of)
 
 
 def vendor_spend_quantiles_approx(spark, root):
-    return merchants.vendor_spend_quantiles_approx(Ledger(spark, root).fact)
+    return merchants.vendor_spend_quantiles_approx(open_ledger(spark, root).fact)
 
 
 def household_merchant_distinct_approx(spark, root):
-    return merchants.household_merchant_distinct_approx(Ledger(spark, root).fact)
+    return merchants.household_merchant_distinct_approx(open_ledger(spark, root).fact)
 
 
 # ---------------------------------------------------------------- wealth
 
 def property_valuations(spark, root):
-    return Ledger(spark, root).valuations
+    return open_ledger(spark, root).valuations
 
 
 def emergency_fund(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.emergency_fund(lg.daily, lg.accounts, lg.summary, lg.as_of)
 
 
 def balance_trends(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.balance_trends(lg.daily, lg.accounts, lg.as_of)
 
 
 def balance_mom_differences(spark, root):
-    return wealth.balance_mom_differences(Ledger(spark, root).daily)
+    return wealth.balance_mom_differences(open_ledger(spark, root).daily)
 
 
 def balance_pivot(spark, root):
-    return wealth.balance_pivot(Ledger(spark, root).daily)
+    return wealth.balance_pivot(open_ledger(spark, root).daily)
 
 
 def net_position(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.net_position(lg.daily, lg.accounts)
 
 
@@ -303,116 +310,116 @@ def _mortgage_monthly(lg: Ledger) -> DataFrame:
 
 
 def mortgage_monthly(spark, root):
-    return _mortgage_monthly(Ledger(spark, root))
+    return _mortgage_monthly(open_ledger(spark, root))
 
 
 def mortgage_payoff(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.mortgage_payoff(_mortgage_monthly(lg), lg.as_of)
 
 
 def payoff_sensitivity(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.payoff_sensitivity(wealth.mortgage_payoff(_mortgage_monthly(lg), lg.as_of))
 
 
 def interest_payments(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.interest_payments(lg.fact, lg.as_of)
 
 
 def principal_vs_interest(spark, root):
-    return wealth.principal_vs_interest(Ledger(spark, root).fact)
+    return wealth.principal_vs_interest(open_ledger(spark, root).fact)
 
 
 def net_worth(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete)
 
 
 def debt_reduction(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.debt_reduction(lg.fact, lg.daily, lg.accounts)
 
 
 def account_performance(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.account_performance(lg.fact, lg.daily, lg.accounts, lg.as_of)
 
 
 def savings_analysis(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return wealth.savings_analysis(lg.fact, lg.accounts, lg.as_of)
 
 
 # ---------------------------------------------------------------- budget tracking and cash flow
 
 def category_budget_heatmap(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.category_budget_heatmap(lg.fact, lg.as_of)
 
 
 def fixed_vs_discretionary(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.fixed_vs_discretionary(lg.fact, lg.tables.allowed_categories)
 
 
 def monthly_pace(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.monthly_pace(lg.fact, lg.as_of)
 
 
 def weekly_pace(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.weekly_pace(lg.fact, lg.summary, lg.as_of)
 
 
 def cash_flow_drivers(spark, root):
-    return cashflow.cash_flow_drivers(Ledger(spark, root).fact)
+    return cashflow.cash_flow_drivers(open_ledger(spark, root).fact)
 
 
 def cash_flow_waterfall(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.cash_flow_waterfall(lg.fact, lg.as_of)
 
 
 def recommendation_outcomes(spark, root):
-    return cashflow.recommendation_outcomes(LedgerTables(spark, root).advice_outcomes)
+    return cashflow.recommendation_outcomes(open_ledger(spark, root).tables.advice_outcomes)
 
 
 def family_essentials(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.family_essentials(lg.fact, lg.tables.household_settings, lg.as_of)
 
 
 def cash_flow_analysis(spark, root):
-    return cashflow.cash_flow_analysis(Ledger(spark, root).fact)
+    return cashflow.cash_flow_analysis(open_ledger(spark, root).fact)
 
 
 def mom_cash_flow_summary(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.mom_cash_flow_summary(cashflow.cash_flow_analysis(lg.fact), lg.as_of)
 
 
 def overspend_streaks(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.overspend_streaks(lg.fact, lg.as_of)
 
 
 def recommendation_drivers(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return cashflow.recommendation_drivers(lg.fact, cashflow.cash_flow_analysis(lg.fact), lg.as_of)
 
 
 # ---------------------------------------------------------------- projections
 
 def historical_trends(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return forecast.historical_trends(lg.fact, lg.tables.household_settings)
 
 
 def scenario_income(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return forecast.scenario_income(lg.tables.budget_scenarios, lg.as_of)
 
 
@@ -421,27 +428,27 @@ def _projections(lg: Ledger) -> DataFrame:
 
 
 def financial_projections(spark, root):
-    return _projections(Ledger(spark, root)).drop("month")
+    return _projections(open_ledger(spark, root)).drop("month")
 
 
 def projection_sensitivity(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return forecast.projection_sensitivity(_projections(lg), lg.summary)
 
 
 def projection_comparison(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return forecast.projection_comparison(_projections(lg), lg.summary)
 
 
 # ---------------------------------------------------------------- suggestions
 
 def normalize_memos(spark, root):
-    return suggest.normalize_memos(Ledger(spark, root).fact)
+    return suggest.normalize_memos(open_ledger(spark, root).fact)
 
 
 def memo_category_votes(spark, root):
-    return suggest.memo_category_votes(Ledger(spark, root).fact)
+    return suggest.memo_category_votes(open_ledger(spark, root).fact)
 
 
 def _fuzzy(fact: DataFrame) -> DataFrame:
@@ -449,11 +456,11 @@ def _fuzzy(fact: DataFrame) -> DataFrame:
 
 
 def fuzzy_memo_matches(spark, root):
-    return _fuzzy(Ledger(spark, root).fact).drop("store")
+    return _fuzzy(open_ledger(spark, root).fact).drop("store")
 
 
 def suggest_rules(spark, root):
-    fact = Ledger(spark, root).fact
+    fact = open_ledger(spark, root).fact
     return suggest.suggest_rules(suggest.unknown_memos(fact), suggest.memo_category_votes(fact), _fuzzy(fact))
 
 
@@ -462,73 +469,73 @@ def _high_value(fact: DataFrame) -> DataFrame:
 
 
 def high_value_uncategorized(spark, root):
-    return _high_value(Ledger(spark, root).fact)
+    return _high_value(open_ledger(spark, root).fact)
 
 
 def triage_suggestions(spark, root):
-    fact = Ledger(spark, root).fact
+    fact = open_ledger(spark, root).fact
     return suggest.triage_suggestions(_high_value(fact), suggest.memo_category_votes(fact))
 
 
 def uncategorized_merchants(spark, root):
-    return suggest.uncategorized_merchants(Ledger(spark, root).fact)
+    return suggest.uncategorized_merchants(open_ledger(spark, root).fact)
 
 
 def recent_uncategorized(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return suggest.recent_uncategorized(lg.fact, lg.as_of)
 
 
 def labeling_queue(spark, root):
-    fact = Ledger(spark, root).fact
+    fact = open_ledger(spark, root).fact
     return suggest.labeling_queue(fact, suggest.memo_category_votes(fact))
 
 
 def merge_rules(spark, root):
-    t = LedgerTables(spark, root)
+    t = open_ledger(spark, root).tables
     return suggest.merge_rules(t.category_rules, t.rule_proposals)
 
 
 def category_from_history(spark, root):
-    return suggest.category_from_history(Ledger(spark, root).fact)
+    return suggest.category_from_history(open_ledger(spark, root).fact)
 
 
 # ---------------------------------------------------------------- review
 
 def transaction_anomalies(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return review.transaction_anomalies(lg.fact, lg.as_of)
 
 
 def duplicate_charges(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return review.duplicate_charges(lg.fact, lg.as_of)
 
 
 def reversals(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return review.reversals(lg.fact, lg.as_of)
 
 
 def review_queue(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return review.review_queue(lg.fact, lg.as_of)
 
 
 def review_workflow(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return review.review_workflow(lg.fact, lg.as_of)
 
 
 # ---------------------------------------------------------------- reconciliation and quality
 
 def reconcile_outflows(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return quality.reconcile_outflows(lg.summary, lg.fact)
 
 
 def reconciliation_summary(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return quality.reconciliation_summary(quality.reconcile_outflows(lg.summary, lg.fact))
 
 
@@ -538,23 +545,23 @@ def _financial_checks(lg: Ledger) -> DataFrame:
 
 
 def reconcile_financials(spark, root):
-    return _financial_checks(Ledger(spark, root))
+    return _financial_checks(open_ledger(spark, root))
 
 
 def fix_order(spark, root):
-    return quality.fix_order(_financial_checks(Ledger(spark, root)))
+    return quality.fix_order(_financial_checks(open_ledger(spark, root)))
 
 
 def quality_blockers(spark, root):
-    return quality.quality_blockers(_financial_checks(Ledger(spark, root)))
+    return quality.quality_blockers(_financial_checks(open_ledger(spark, root)))
 
 
 def check_details(spark, root):
-    return quality.check_details(_financial_checks(Ledger(spark, root)))
+    return quality.check_details(_financial_checks(open_ledger(spark, root)))
 
 
 def metric_drift(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     ive = budget.income_vs_expense(lg.fact, lg.complete)
     return quality.metric_drift(lg.summary.withColumnRenamed("budget_month", "month"), ive,
                                 ["household_id", "month"], [("total_income", "income"), ("total_expenses", "expense")])
@@ -577,7 +584,7 @@ def health_reports(lg: Ledger) -> dict:
 
 
 def report_health(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     households = lg.tables.ledger_rows.select("household_id").distinct()
     return quality.report_health(health_reports(lg), households, lg.as_of)
 
@@ -585,38 +592,38 @@ def report_health(spark, root):
 # ---------------------------------------------------------------- statement ingestion
 
 def statement_manifest(spark, root):
-    return qif.statement_manifest(LedgerTables(spark, root).statement_files)
+    return qif.statement_manifest(open_ledger(spark, root).tables.statement_files)
 
 
 def qif_record_parse(spark, root):
-    return ingest.qif_record_parse(LedgerTables(spark, root).statement_files)
+    return ingest.qif_record_parse(open_ledger(spark, root).tables.statement_files)
 
 
 def ingest_statements(spark, root):
-    return ingest.ingest_statements(LedgerTables(spark, root).statement_files)
+    return ingest.ingest_statements(open_ledger(spark, root).tables.statement_files)
 
 
 # ---------------------------------------------------------------- outflow breakdowns
 
 def outflows_breakdown(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.outflows_breakdown(lg.fact, lg.as_of)
 
 
 def top_outflow_drivers(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.top_outflow_drivers(lg.fact, lg.as_of)
 
 
 def outflow_alerts(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return spending.outflow_alerts(spending.outflows_breakdown(lg.fact, lg.as_of, months=18), lg.as_of)
 
 
 # ---------------------------------------------------------------- scorecards
 
 def executive_summary(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return scorecards.executive_summary(
         lg.summary, cashflow.cash_flow_analysis(lg.fact),
         wealth.account_performance(lg.fact, lg.daily, lg.accounts, lg.as_of),
@@ -624,7 +631,7 @@ def executive_summary(spark, root):
 
 
 def health_scorecard(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return scorecards.health_scorecard(
         lg.summary, cashflow.cash_flow_analysis(lg.fact),
         wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete),
@@ -632,7 +639,7 @@ def health_scorecard(spark, root):
 
 
 def year_over_year(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     return scorecards.year_over_year(lg.summary, wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete),
                                      lg.fact)
 
@@ -642,7 +649,7 @@ BUDGET_KPIS = [("total_income", True), ("total_expenses", False), ("net_cash_flo
 
 
 def kpi_panel(spark, root):
-    lg = Ledger(spark, root)
+    lg = open_ledger(spark, root)
     start = dt.date(lg.as_of.year - 1, lg.as_of.month, 1)
     households = lg.tables.ledger_rows.select("household_id").distinct()
     return scorecards.kpi_panel(lg.summary, "budget_month", BUDGET_KPIS, start, lg.as_of, households)
@@ -651,3 +658,15 @@ def kpi_panel(spark, root):
 def nightly_rebuild(spark, root):
     out = f"{checkpoint_dir(spark).rstrip('/')}/nightly-rebuild"
     return rebuild.nightly_rebuild(spark, root, out)
+
+
+# Jobs that turn landing rows and files into the fact; all others report on it.
+BUILD_JOBS = {"merge_extracts", "build_transaction_fact", "categorize_transactions", "statement_manifest",
+              "qif_record_parse", "ingest_statements", "nightly_rebuild"}
+
+
+def reports() -> dict[str, Callable[[SparkSession, str | Ledger], DataFrame]]:
+    """Every report of this module by name."""
+    return {name: job for name, job in globals().items()
+            if inspect.isfunction(job) and job.__module__ == __name__ and name not in BUILD_JOBS | {"open_ledger"}
+            and not name.startswith("_") and list(inspect.signature(job).parameters) == ["spark", "root"]}

@@ -3,29 +3,43 @@
 The fact is built once and written (partitioned by month) to a staging
 folder; every later table reads that written copy, so the lineage is cut
 after the expensive build and a lost executor only re-reads Parquet. The
-dimensions, daily balances, reports and checks are staged next to it. The
-run publishes — writes a ``current`` pointer naming the staging folder —
-only when no high-severity check failed: no orphan keys, no balance breaks,
-no repeated fact keys and no blocking report-health check.
+tables that many reports share come next and are read back as well, then
+every report of ``ledgerlens.jobs``. The run publishes — writes a ``current``
+pointer naming the staging folder — only when no high-severity check failed:
+no orphan keys, no balance breaks, no repeated fact keys, no violated
+constraint, no reports that disagree, no critical reconciliation failure and
+no blocking report-health check. A report without rows is a medium failure,
+since a ledger may lack what it is about.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import as_of_lit
 
+# Tables that other reports read, with their names in ``jobs.Ledger``.
+SHARED = {"account_dimension": "accounts", "category_dimension": "categories", "latest_complete_month": "complete",
+          "daily_balances": "daily", "monthly_budget_summary": "summary", "property_valuations": "valuations"}
+# Reports that list failures, and which of their rows block publishing.
+GATES = {"orphan_keys": "true", "balance_continuity": "true", "constraint_violations": "not passed",
+         "metric_drift": "true", "quality_blockers": "severity = 'CRITICAL'", "report_health": "blocks_publish"}
+# Reports that are empty when nothing is wrong.
+MAY_BE_EMPTY = {*GATES, "duplicate_keys", "fix_order", "check_details"}
+# Reports written at the same time; most are too small to fill a cluster.
+WRITERS = 6
+
 
 def nightly_rebuild(spark: SparkSession, root: str, out_dir: str, as_of=None) -> DataFrame:
     """Run the rebuild over the tables in ``root`` into ``out_dir`` and
     return one row per staged table (rows written) and per gate check, with
     the publish decision."""
     from ledgerlens import jobs
-    from ledgerlens.plans import (budget, cashflow, integrity, ledger, merchants, quality, spending, suggest,
-                                  wealth)
+    from ledgerlens.plans import ledger
 
     run = f"{out_dir.rstrip('/')}/runs/{uuid.uuid4().hex}"
     lg = jobs.Ledger(spark, root, as_of)
@@ -35,41 +49,29 @@ def nightly_rebuild(spark: SparkSession, root: str, out_dir: str, as_of=None) ->
     staged = jobs.Ledger(spark, root, lg.as_of,
                          build=ledger.LedgerBuild(fact=fact, quarantine=spark.read.parquet(f"{run}/quarantine")))
     asof = staged.as_of
-    tables = {
-        "account_dimension": staged.accounts,
-        "category_dimension": staged.categories,
-        "daily_balances": staged.daily,
-        "monthly_budget_summary": staged.summary,
-        "income_vs_expense": budget.income_vs_expense(fact, staged.complete),
-        "category_spending_trends": spending.category_spending_trends(fact),
-        "cash_flow_analysis": cashflow.cash_flow_analysis(fact),
-        "vendor_spending": merchants.vendor_spending(fact, asof),
-        "recurring_transactions": merchants.recurring_transactions(fact, asof),
-        "net_worth": wealth.net_worth(staged.daily, staged.accounts, staged.valuations, staged.complete),
-        "memo_category_votes": suggest.memo_category_votes(fact),
-    }
-    counts = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{run}/{name}")
-        counts.append((name, "table", spark.read.parquet(f"{run}/{name}").count(), True, "high"))
-    read = {name: spark.read.parquet(f"{run}/{name}") for name in tables}
-    checks = [
-        ("orphan_keys", integrity.orphan_keys(fact, read["account_dimension"], read["category_dimension"])),
-        ("balance_continuity", integrity.balance_continuity(fact)),
-        ("duplicate_fact_keys", fact.groupBy(*ledger.LEDGER_KEY).count().filter(F.col("count") > 1)),
-    ]
-    for name, df in checks:
+        return spark.read.parquet(f"{run}/{name}")
+
+    read = {}
+    for name, attribute in SHARED.items():
+        read[name] = write(name, getattr(staged, attribute))
+        setattr(staged, attribute, read[name])
+    others = {name: report for name, report in jobs.reports().items() if name not in SHARED}
+    with ThreadPoolExecutor(WRITERS) as writers:
+        written = writers.map(lambda name: write(name, others[name](spark, staged)), others)
+        read.update(zip(others, written, strict=True))
+
+    counts = []
+    for name, df in read.items():
+        n = df.count()
+        counts.append((name, "table", n, n > 0 or name in MAY_BE_EMPTY, "medium"))
+    checks = {name: read[name].where(failed) for name, failed in GATES.items()}
+    checks["duplicate_fact_keys"] = fact.groupBy(*ledger.LEDGER_KEY).count().filter(F.col("count") > 1)
+    for name, df in checks.items():
         n = df.count()
         counts.append((name, "check", n, n == 0, "high"))
-    health = quality.report_health({
-        "transaction_fact": (fact, "transaction_date", "transaction_amount", 30, "high"),
-        "monthly_budget_summary": (read["monthly_budget_summary"], "budget_month", "total_expenses", 3, "high"),
-        "daily_balances": (read["daily_balances"], "balance_date", "closing_balance", 30, "high"),
-        "cash_flow_analysis": (read["cash_flow_analysis"], "month", "net_flow", 3, "medium"),
-    }, fact.select("household_id").distinct(), asof)
-    health.write.mode("overwrite").parquet(f"{run}/report_health")
-    blocking = spark.read.parquet(f"{run}/report_health").filter("blocks_publish").count()
-    counts.append(("report_health", "check", blocking, blocking == 0, "high"))
     publish = all(ok for _, kind, _, ok, sev in counts if sev == "high")
     if publish:
         spark.createDataFrame([(run, str(asof))], "run string, as_of string") \
