@@ -58,7 +58,7 @@ def statement_manifest(files: DataFrame) -> DataFrame:
 
 def _value(line: Column) -> Column:
     """The text after a line's one-letter code, trimmed; null when empty."""
-    v = F.trim(F.substring(line, 2, 1 << 20))
+    v = F.trim(F.substring(line, F.lit(2), F.length(line)))
     return F.when(v != "", v)
 
 

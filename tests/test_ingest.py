@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.plans.ingest import ingest_statements, qif_record_parse
-from ledgerlens.sources.qif import statement_manifest
+from ledgerlens.sources.qif import qif_records, statement_manifest
 
 FILE_SCHEMA = "file_path string, household_id bigint, body string, received_at timestamp"
 T0 = dt.datetime(2026, 4, 22, 8, 0)
@@ -135,3 +135,9 @@ def test_ingest_keys_unique_and_latest(spark, data_dir, folder):
     assert out.select("transaction_key").distinct().count() == n
     valid = qif_record_parse(sf).filter("valid").count()
     assert 0 < n <= valid
+
+
+def test_long_memo_is_kept_whole(spark):
+    memo = "m" * ((1 << 20) + 5)
+    files = spark.createDataFrame([("a.qif", f"D1/2/2024\nT5.00\nM{memo}\n^\n")], "file_path string, body string")
+    assert qif_records(files).first()["memo"] == memo
