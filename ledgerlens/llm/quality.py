@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.native import let, number_table, words_of
+from ledgerlens.llm.prefilter import left_join
 
 BUCKETS = 1 << 16
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -70,17 +71,15 @@ def text_statistics(text: Column, words: Column, hashes: Column) -> dict[str, Co
     return {name: column.cast("bigint") for name, column in columns.items()}
 
 
-def learn_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 50_000, smoothing: float = BUCKETS,
+def learn_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = BUCKETS,
                  key: str = "doc_id", text: str = "text") -> list[float]:
     """Log-likelihood ratio of every bucket, from counts over all of ``docs``.
 
-    ``trusted`` lists keys of good documents; at most ``max_trusted`` of them,
-    chosen by a hash of the key, form the target side. Where they say little
-    the ratio is drawn to 0, by ``smoothing`` extra n-grams spread as in the corpus.
+    ``trusted`` lists keys of good documents; all of them form the target side.
+    Where they say little the ratio is drawn to 0, by ``smoothing`` extra n-grams spread as in the corpus.
     """
-    chosen = (trusted.select(key).where(F.col(key).isNotNull()).distinct()
-              .orderBy(F.xxhash64(key), key).limit(max_trusted).withColumn("_trusted", F.lit(1)))
-    grams = (docs.select(key, text).join(F.broadcast(chosen), key, "left")
+    chosen = trusted.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_trusted", F.lit(1))
+    grams = (left_join(docs.select(key, text), chosen, key)
              .select(F.coalesce("_trusted", F.lit(0)).alias("_trusted"),
                      F.explode(let(word_hashes(words_of(F.col(text))), ngram_buckets)).alias("bucket")))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.sum("_trusted").alias("target")).collect()

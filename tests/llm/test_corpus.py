@@ -171,6 +171,13 @@ def test_quality_statistics(docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_all_trusted_documents_count(spark):
+    # The same texts with a key each and with few keys: the counts are equal if no key is left out.
+    texts = spark.range(60_000).select("id", F.concat(F.lit("w"), F.col("id") % 7).alias("text"))
+    single, grouped = (texts.select(key.alias("doc_id"), "text") for key in (F.col("id"), F.col("id") % 600))
+    assert quality.learn_ratios(single, single) == quality.learn_ratios(grouped, grouped)
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(9)
     rows = [(key, sentence(draw, 30) + (" you awful fool" if key % 3 == 0 else ""), key % 3 == 0) for key in range(600)]
