@@ -1,14 +1,13 @@
 """Group texts whose word shingles are nearly the same.
 
 Each text becomes its set of word shingles and ``ORDERS * DEPTH`` minimum
-hashes of that set. The hashes are read in several orders, each starting at
-another place. Sorted by such an order, similar texts stand next to each other,
-and the longer the prefix two neighbours share, the more alike they are. Texts
-that share the first ``DEPTH`` hashes form a region. Within a region the
-neighbours are compared first, however deep their common prefix goes, which
-links large groups of copies along the sorted order instead of pair by pair.
-Pairs of a region that are still unconnected after that are then compared
-across all orders. Every link is confirmed on the full shingle sets.
+hashes of that set. The hashes are cut into ``ORDERS`` bands of ``DEPTH``; texts
+that share a band form a region. The texts are also sorted by their whole
+signature, so that similar ones stand next to each other. Neighbours of the same
+first band are compared first, which links large groups of copies along the
+sorted order instead of pair by pair. Pairs of any region that are still
+unconnected after that are then compared. Every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
