@@ -17,6 +17,7 @@ from ledgerlens.llm import (
     line_dedup,
     near_dedup,
     personal_data,
+    prefix_trie,
     quality,
     secret_scan,
     sharding,
@@ -135,3 +136,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     scored = toxicity.with_toxicity(docs, toxicity.learn_weights(docs, labels))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def shared_conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations in ``turns``, with the counts of its subtree.
+
+    ``conversations`` names all conversations, those without turns included.
+    """
+    found = prefix_trie.with_ends_digest(prefix_trie.prefix_trie(turns, conversations))
+    return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
