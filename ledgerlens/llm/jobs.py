@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    alignment,
     byte_bpe,
     decontaminate,
     line_dedup,
@@ -24,6 +25,7 @@ from ledgerlens.llm import (
     token_counts,
     toxicity,
 )
+from ledgerlens.session import stage
 from ledgerlens.sources.tables import read_table
 
 
@@ -145,3 +147,12 @@ def shared_conversation_prefixes(turns: DataFrame, conversations: DataFrame) ->
     """
     found = prefix_trie.with_ends_digest(prefix_trie.prefix_trie(turns, conversations))
     return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    rows = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs", "times")
+    return alignment.with_pair_counts(stage(rows, "aligned")).drop("pairs", "times")
