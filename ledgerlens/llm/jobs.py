@@ -20,6 +20,7 @@ from ledgerlens.llm import (
     personal_data,
     prefix_trie,
     quality,
+    quality_model,
     secret_scan,
     sharding,
     token_counts,
@@ -156,3 +157,12 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
     rows = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs", "times")
     return alignment.with_pair_counts(stage(rows, "aligned")).drop("pairs", "times")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document. A third of the keys is held out and never trained on."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = quality_model.with_quality_score(docs, quality_model.learn_model(docs, labels))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
