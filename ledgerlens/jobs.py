@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import (budget, cashflow, forecast, ingest, integrity, ledger, merchants, quality, rebuild,
+from ledgerlens.plans import (budget, cashflow, forecast, history, ingest, integrity, ledger, merchants, quality, rebuild,
                               review, scorecards, spending, suggest, wealth)
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import qif
@@ -107,6 +107,10 @@ def account_dimension(spark, root):
     return open_ledger(spark, root).accounts
 
 
+def account_history(spark, root):
+    return history.account_history(open_ledger(spark, root).tables.balance_anchors)
+
+
 def category_dimension(spark, root):
     return ledger.category_dimension(open_ledger(spark, root).tables.category_rules)
 
