@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import as_of_lit
 from ledgerlens.operators.dedupe import latest_per_key
 from ledgerlens.operators.joins import bounded_broadcast
+from ledgerlens.session import stage
+from ledgerlens.sources.stored import StoredTable, bucket_of
 
 ACCOUNT = ["household_id", "bank_name", "account_name"]
 
@@ -142,45 +144,99 @@ def daily_balances(fact: DataFrame, as_of) -> DataFrame:
 
 
 DAY_VALUES = ["closing_balance", "transaction_count", "debit_total", "credit_total"]
+DAILY_BALANCES = ("household_id bigint, bank_name string, account_name string, balance_date date, "
+                  "closing_balance decimal(18,2), daily_change decimal(18,2), transaction_count bigint, "
+                  "debit_total decimal(18,2), credit_total decimal(18,2), is_weekend boolean, is_month_end boolean")
 
 
-def refresh_daily_balances(stored: DataFrame, fact: DataFrame, as_of) -> DataFrame:
-    """The daily balance table after new or late fact rows, equal to a full
-    rebuild, recomputing each changed account only from its earliest changed
-    date.
+def balance_changes(stored: DataFrame, days: DataFrame, as_of) -> DataFrame:
+    """Accounts whose stored balances are out of date, and ``_from``, the first
+    date to replace.
 
-    An account's change date is the first active day whose closing balance,
-    count or totals differ from the stored table (new, late, removed or
-    re-anchored rows all show there), else the day after its stored end when
-    ``as_of`` moved on. Stored rows before that date are kept; accounts
-    without changes keep all their stored rows; accounts no longer in the
-    fact are dropped. The caller writes the result to a new location, never
-    over the table it read.
+    That is the first active day whose closing balance, count or totals differ
+    from the stored table (new, late, removed or re-anchored rows all show
+    there), else the day after or before which the stored rows and ``as_of``
+    part ways.
     """
     asof = as_of_lit(as_of)
-    days = day_summary(fact, as_of)
     stored_active = stored.filter(F.col("transaction_count") > 0).select(
         *ACCOUNT, F.col("balance_date").alias("transaction_date"), *[F.col(c).alias(f"_s_{c}") for c in DAY_VALUES])
     cmp = days.select(*ACCOUNT, "transaction_date", *DAY_VALUES).join(
         stored_active, [*ACCOUNT, "transaction_date"], "full")
-    differs = None
-    for c in DAY_VALUES:
-        d = ~F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        differs = d if differs is None else differs | d
-    first_diff = cmp.filter(differs).groupBy(*ACCOUNT).agg(F.min("transaction_date").alias("_diff_from"))
+    same = F.struct(*DAY_VALUES).eqNullSafe(F.struct(*[F.col(f"_s_{c}").alias(c) for c in DAY_VALUES]))
+    first_diff = cmp.filter(~same).groupBy(*ACCOUNT).agg(F.min("transaction_date").alias("_diff_from"))
     stored_end = stored.groupBy(*ACCOUNT).agg(F.max("balance_date").alias("_stored_end"))
-    live = days.select(*ACCOUNT).distinct()
-    change = live.join(stored_end, ACCOUNT, "left").join(first_diff, ACCOUNT, "left").select(
+    return stored_end.join(first_diff, ACCOUNT, "full").select(
         *ACCOUNT, F.least(F.col("_diff_from"),
-                          F.when(F.col("_stored_end") < asof, F.date_add("_stored_end", 1)),
-                          F.when(F.col("_stored_end").isNull(), F.lit("0001-01-01").cast("date"))).alias("_from"))
-    changed = change.filter(F.col("_from").isNotNull())
-    # Recompute from the active day that covers the change date onwards.
-    redo_days = days.join(changed, ACCOUNT).filter(
-        F.coalesce(F.date_sub("_next", 1), asof) >= F.col("_from"))
-    redone = densify(redo_days.drop("_from"), as_of).join(changed, ACCOUNT) \
-        .filter(F.col("balance_date") >= F.col("_from")).drop("_from")
-    kept = stored.join(live, ACCOUNT, "left_semi").join(change, ACCOUNT, "left").filter(
-        (F.col("_from").isNull() | (F.col("balance_date") < F.col("_from"))) & (F.col("balance_date") <= asof)) \
-        .drop("_from")
-    return kept.select(*redone.columns).unionByName(redone)
+                          F.when(F.col("_stored_end") != asof, F.date_add(F.least("_stored_end", asof), 1))).alias("_from")
+    ).filter(F.col("_from").isNotNull())
+
+
+def recomputed_days(days: DataFrame, changed: DataFrame, as_of) -> DataFrame:
+    """Dense rows of the changed accounts from their change date on, starting
+    at the active day that covers it."""
+    until = F.coalesce(F.date_sub("_next", 1), as_of_lit(as_of))
+    redo = densify(days.join(changed, ACCOUNT).filter(until >= F.col("_from")).drop("_from"), as_of)
+    return redo.join(changed, ACCOUNT).filter(F.col("balance_date") >= F.col("_from")).drop("_from")
+
+
+def without_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Stored rows that stay as they are."""
+    return stored.join(changed, ACCOUNT, "left").filter(
+        F.col("_from").isNull() | (F.col("balance_date") < F.col("_from"))).drop("_from")
+
+
+def refresh_daily_balances(stored: DataFrame, fact: DataFrame, as_of) -> DataFrame:
+    """The daily balance table after new or late fact rows, equal to a full
+    rebuild, recomputing each changed account only from its earliest changed
+    date.
+
+    Accounts without changes keep all their stored rows; accounts no longer in
+    the fact are dropped. The caller writes the result to a new location, never
+    over the table it read.
+    """
+    days = day_summary(fact, as_of)
+    changed = balance_changes(stored, days, as_of)
+    redone = recomputed_days(days, changed, as_of)
+    return without_changed(stored, changed).select(*redone.columns).unionByName(redone)
+
+
+def open_daily_balances(spark: SparkSession, path: str, buckets: int = 32) -> StoredTable:
+    """The stored daily balances under ``path``, split by account and year;
+    always open them with the same number of buckets."""
+    part = F.concat_ws("-", F.year("balance_date").cast("string"), bucket_of(ACCOUNT, buckets))
+    return StoredTable(spark, path, DAILY_BALANCES, part)
+
+
+def update_daily_balances(table: StoredTable, fact: DataFrame, as_of, touched: DataFrame | None = None) -> list[str]:
+    """Bring the stored daily balances up to date with ``fact`` and ``as_of``
+    and return the parts that were written anew.
+
+    ``touched`` names the accounts with new, replaced or removed rows or a new
+    anchor since the last update; only their rows are summarised. Without it all
+    accounts are compared. Other accounts are at most carried on to a later
+    ``as_of``, along with rows dated after the previous one. Parts in which no
+    day changes keep their files.
+    """
+    asof, stored = as_of_lit(as_of), table.read()
+    last = stored.agg(F.max("balance_date")).first()[0]
+    idle = None
+    if touched is not None and last is not None:
+        now_due = fact.filter((F.col("transaction_date") > F.lit(last)) & (F.col("transaction_date") <= asof))
+        touched = stage(touched.select(*ACCOUNT).union(now_due.select(*ACCOUNT)).distinct(), "touched-accounts")
+        others = stored.join(touched, ACCOUNT, "left_anti")
+        stored, fact = (rows.join(touched, ACCOUNT, "left_semi") for rows in (stored, fact))
+        idle = others.filter(F.col("balance_date") == F.lit(last)).select(
+            *ACCOUNT, F.col("balance_date").alias("transaction_date"), "closing_balance", F.lit(None).cast("date").alias("_next"),
+            F.lit(0).cast("decimal(18,2)").alias("_change"), "transaction_count", "debit_total", "credit_total")
+    days = stage(day_summary(fact, as_of), "day-summary")
+    changed = stage(balance_changes(stored, days, as_of), "changed-accounts")
+    new = recomputed_days(days, changed, as_of)
+    if idle is not None:
+        new = new.unionByName(densify(idle, as_of).filter(F.col("balance_date") > F.lit(last)))
+    new = stage(new, "changed-days")
+    replaced = stored.join(changed, ACCOUNT).filter(F.col("balance_date") >= F.col("_from"))
+    parts = sorted({*table.parts_of(new), *table.parts_of(replaced)})
+    if parts:
+        table.replace(without_changed(table.read(parts), changed).unionByName(new), parts)
+    return parts
