@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import (budget, cashflow, forecast, history, ingest, integrity, ledger, merchants, quality, rebuild,
+from ledgerlens.plans import (budget, cashflow, conform, forecast, history, ingest, integrity, ledger, merchants, quality, rebuild,
                               review, scorecards, spending, suggest, wealth)
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import checkpoint_dir, new_folder
 from ledgerlens.sources import qif
 from ledgerlens.sources.tables import LedgerTables
 
@@ -603,8 +603,21 @@ def qif_record_parse(spark, root):
     return ingest.qif_record_parse(open_ledger(spark, root).tables.statement_files)
 
 
+def month_sequence(spark, root):
+    return ingest.month_sequence(qif_record_parse(spark, root))
+
+
 def ingest_statements(spark, root):
-    return ingest.ingest_statements(open_ledger(spark, root).tables.statement_files)
+    """Load all statement files into new landing tables in the shared checkpoint folder."""
+    landing = ingest.open_landing(spark, new_folder(spark, "landing"), buckets=8)
+    ingest.load_statements(landing, open_ledger(spark, root).tables.statement_files)
+    return landing.read()
+
+
+def conform_transactions(spark, root):
+    t = open_ledger(spark, root).tables
+    return conform.conform_transactions({"ledger": t.ledger_rows, "patch": t.ledger_patches,
+                                         "statement": ingest.ingest_statements(t.statement_files)})
 
 
 # ---------------------------------------------------------------- outflow breakdowns
@@ -666,7 +679,7 @@ def nightly_rebuild(spark, root):
 
 # Jobs that turn landing rows and files into the fact; all others report on it.
 BUILD_JOBS = {"merge_extracts", "build_transaction_fact", "categorize_transactions", "statement_manifest",
-              "qif_record_parse", "ingest_statements", "nightly_rebuild"}
+              "qif_record_parse", "month_sequence", "ingest_statements", "conform_transactions", "nightly_rebuild"}
 
 
 def reports() -> dict[str, Callable[[SparkSession, str | Ledger], DataFrame]]:

@@ -1,4 +1,4 @@
-"""Keep-the-latest deduplication and duplicate-key reporting."""
+"""Keep-the-latest deduplication."""
 
 from __future__ import annotations
 
@@ -16,24 +16,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def duplicate_key_report(df: DataFrame, group: Sequence[str], key: Sequence[str],
-                         sample_col: str, samples: int = 5) -> DataFrame:
-    """Per ``group``: how many ``key`` values repeat, how many rows carry them,
-    and the smallest ``samples`` repeating ``sample_col`` values.
-
-    Key counts are pre-aggregated, so the second step sees one row per key;
-    the sample is a bounded top-k, never a full collect.
-    """
-    per_key = df.groupBy(*group, *key).agg(F.count(F.lit(1)).alias("_n"))
-    dups = per_key.filter(F.col("_n") > 1)
-    ranked = dups.withColumn(
-        "_rk", F.row_number().over(Window.partitionBy(*group).orderBy(F.col(sample_col))))
-    agg = dups.groupBy(*group).agg(
-        F.count(F.lit(1)).cast("bigint").alias("duplicate_keys"),
-        F.sum("_n").cast("bigint").alias("duplicate_rows"))
-    sample = (ranked.filter(F.col("_rk") <= samples)
-              .groupBy(*group)
-              .agg(F.array_sort(F.collect_list(sample_col)).alias("sample_keys")))
-    return agg.join(sample, on=list(group), how="left")

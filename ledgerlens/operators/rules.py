@@ -66,8 +66,8 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
         F.upper(blank_to_null("recipient")).alias("r_recipient"),
         F.upper(blank_to_null("transaction_type")).alias("r_type"),
         blank_to_null("transaction_description").alias("r_pattern"),
-        F.col("category").alias("r_category"),
-        F.col("subcategory").alias("r_subcategory"),
+        F.trim("category").alias("r_category"),
+        F.trim("subcategory").alias("r_subcategory"),
         blank_to_null("store").alias("r_store"),
         blank_to_null("internal_indicator").alias("r_internal_indicator"),
     )

@@ -5,14 +5,22 @@ are keyed by household, bank, account, date, amount, payee, memo, number
 and an occurrence number that tells identical records of one file apart;
 across files the latest extract wins. The key never depends on where an
 extract starts or ends, so overlapping extracts always merge.
+
+The landing rows are a stored table, split by household, which every batch of
+files updates in place: only parts with rows of the batch are written anew, and
+a batch that was taken before is left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import stage
 from ledgerlens.sources.qif import qif_records, statement_manifest
+from ledgerlens.sources.stored import StoredTable, bucket_of
 
 ACCOUNT = ["household_id", "bank_name", "account_name"]
 RECORD_FIELDS = ["transaction_date", "amount", "payee", "memo", "check_number"]
@@ -69,35 +77,77 @@ def duplicate_transaction_keys(landing: DataFrame) -> DataFrame:
     return landing.groupBy("transaction_key").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
 
 
-def replace_accounts(landing: DataFrame, batch: DataFrame) -> DataFrame:
-    """The next landing state: the batch's rows replace every row of the
-    accounts the batch holds; other accounts are left as they are."""
-    touched = batch.select(*ACCOUNT).distinct()
-    kept = landing.join(touched, ACCOUNT, "left_anti")
-    return kept.unionByName(batch.select(*landing.columns))
-
-
 class DuplicateKeyError(RuntimeError):
     """Raised when a load would write a transaction key twice."""
 
 
-def run_ingest(files: DataFrame, out_dir: str, previous_landing: DataFrame | None = None) -> DataFrame:
-    """The batch job: write the manifest, the quarantine and the landing
-    table (partitioned by household) under ``out_dir``.
+MANIFEST = ("file_path string, household_id bigint, bank_name string, account_name string, extract_date date, "
+            "accepted boolean, reason string")
+FIELDS = ("line_number bigint, transaction_date date, amount decimal(18,2), payee string, memo string, check_number string, "
+          "cleared string, category string, splits array<struct<category: string, memo: string, amount: decimal(18,2)>>")
+KEYED = f"file_path string, household_id bigint, bank_name string, account_name string, extract_date date, {FIELDS}, occurrence bigint"
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Stored landing rows, with the manifest of all files and the records in quarantine."""
+
+    rows: StoredTable
+    manifest: StoredTable
+    quarantine: StoredTable
 
-    Fails before writing the landing table when any transaction key repeats.
-    With ``previous_landing`` the accounts in this batch replace theirs and
-    other accounts are carried over; the result goes to a new folder, never
-    over the table being read. Returns the landing rows written.
+    def read(self) -> DataFrame:
+        """The present landing rows, one per transaction."""
+        return self.rows.read().select(*LANDING_COLUMNS)
+
+
+def open_landing(spark: SparkSession, path: str, buckets: int = 32) -> Landing:
+    """The landing tables under ``path``; always open them with the same number of buckets."""
+    by_household, by_file = bucket_of(["household_id"], buckets), bucket_of(["file_path"], buckets)
+    return Landing(StoredTable(spark, f"{path}/rows", f"{KEYED}, transaction_key string", by_household),
+                   StoredTable(spark, f"{path}/manifest", MANIFEST, by_file),
+                   StoredTable(spark, f"{path}/quarantine", KEYED, by_file))
+
+
+def load_statements(landing: Landing, files: DataFrame, batch: str | None = None) -> list[str]:
+    """Add a batch of statement files to the landing tables and return the parts of the landing rows that changed.
+
+    Accounts in the batch are rebuilt from their stored and new records, latest
+    extract first; all other accounts keep their rows. A batch whose name equals
+    that of the last one changes nothing. Nothing is published if a transaction
+    key would repeat.
+    """
+    if batch is not None and landing.rows.last_batch == batch:
+        return []
+    manifest = stage(statement_manifest(files), "manifest")
+    keyed = stage(keyed_records(files, manifest), "records")
+    landing.manifest.upsert(manifest.drop("sort_order"), ["file_path"])
+    landing.quarantine.upsert(quarantine(keyed).drop("valid"), ["file_path", "line_number"])
+    new = latest_extract(keyed, keep_path=True)
+    parts = landing.rows.parts_of(new)
+    if parts:
+        both = landing.rows.read(parts).unionByName(new).withColumn("valid", F.lit(True))
+        merged = stage(latest_extract(both, keep_path=True), "landing")
+        repeated = duplicate_transaction_keys(merged).limit(5).collect()
+        if repeated:
+            raise DuplicateKeyError(f"repeated transaction keys, e.g. {[row['transaction_key'] for row in repeated]}")
+        landing.rows.replace(merged, parts, batch)
+    return parts
+
+
+def month_sequence(records: DataFrame) -> DataFrame:
+    """Number every dated record within its file and month.
+
+    Later extracts of an account add days at the end of its last month and may
+    start later in the first one. In the earliest month that a file holds of a
+    year, numbers therefore count down from the latest record, in all others up
+    from the earliest, so that a record keeps its number as long as possible.
     """
-    manifest = statement_manifest(files)
-    manifest.write.mode("overwrite").parquet(f"{out_dir}/manifest")
-    keyed = keyed_records(files, manifest)
-    quarantine(keyed).drop("splits").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    batch = latest_extract(keyed)
-    dups = duplicate_transaction_keys(batch).limit(5).collect()
-    if dups:
-        raise DuplicateKeyError(f"repeated transaction keys, e.g. {[r['transaction_key'] for r in dups]}")
-    landing = batch if previous_landing is None else replace_accounts(previous_landing, batch)
-    landing.write.mode("overwrite").partitionBy("household_id").parquet(f"{out_dir}/landing")
-    return landing.sparkSession.read.parquet(f"{out_dir}/landing")
+    dated = records.filter("transaction_date is not null")
+    year, month = F.year("transaction_date"), F.month("transaction_date")
+    first = month == F.min(month).over(Window.partitionBy("file_path", year))
+    turn = F.when(first, -1).otherwise(1)
+    order = Window.partitionBy("file_path", year, month).orderBy(F.dayofmonth("transaction_date") * F.col("_turn"),
+                                                               F.col("line_number") * F.col("_turn"))
+    return dated.withColumn("_turn", turn).select("file_path", "line_number", "transaction_date",
+                                                  F.row_number().over(order).cast("bigint").alias("month_order"))

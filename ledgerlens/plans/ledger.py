@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_of, year_month
 from ledgerlens.functions.text import blank_to_null
 from ledgerlens.operators.balances import ACCOUNT, anchored_balance, latest_anchor, running_balance
-from ledgerlens.operators.dedupe import duplicate_key_report, latest_per_key
+from ledgerlens.operators.dedupe import latest_per_key
 from ledgerlens.operators.rules import apply_rules, category_type, type_flags
 
 LEDGER_KEY = ["household_id", "bank_name", "account_name", "primary_key"]
@@ -41,12 +41,12 @@ def latest_extract_order() -> list[Column]:
     """Winner first: latest extract, then highest line number, then latest load.
 
     Copies that tie on all three (a re-delivered line) are ordered further so
-    the choice never depends on task order: a copy with a date and an amount
-    beats one without, then the remaining values decide, nulls last.
+    the choice never depends on task order: the copy that lacks fewest of date,
+    amount and memo wins, then the smallest values, nulls last.
     """
+    lacking = [F.col(c).isNull().cast("int") for c in ("transaction_date", "transaction_amount", "memo")]
     return [F.col("extract_date").desc_nulls_last(), F.col("line_number").desc_nulls_last(),
-            F.col("loaded_at").desc_nulls_last(),
-            F.col("transaction_date").isNull().asc(), F.col("transaction_amount").isNull().asc(),
+            F.col("loaded_at").desc_nulls_last(), (lacking[0] + lacking[1] + lacking[2]).asc(),
             F.col("transaction_date").asc_nulls_last(), F.col("transaction_amount").asc_nulls_last(),
             F.col("memo").asc_nulls_last(), F.col("transaction_description").asc_nulls_last(),
             F.col("transaction_type").asc_nulls_last(), F.col("sender").asc_nulls_last(),
@@ -69,23 +69,31 @@ def merge_extracts(ledger: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(ledger: DataFrame) -> DataFrame:
-    """Duplicate bank keys left after merging extracts, per household.
+    """Bank keys that one extract of a household holds more than once.
 
-    Every household gets a row; ``passed`` is false when any key repeats,
-    which fails the load.
+    Looks at the rows as they landed: after merging extracts no key could
+    repeat. The same key in several extracts is an overlap and counts as none.
+    Every household gets a row; ``passed`` is false when any key repeats, which
+    fails the load.
     """
-    merged = merge_extracts(ledger)
-    report = duplicate_key_report(merged, ["household_id"], ["bank_name", "account_name", "primary_key"],
-                                  "primary_key")
-    households = ledger.select("household_id").distinct()
-    out = households.join(report, "household_id", "left")
+    key = ["household_id", "bank_name", "account_name", "primary_key"]
+    repeated = ledger.groupBy(*key, "extract_date").count().filter("count > 1").groupBy(*key).agg(F.sum("count").alias("rows"))
+    counts = repeated.groupBy("household_id").agg(F.count("*").alias("duplicate_keys"), F.sum("rows").alias("duplicate_rows"))
+    smallest = F.row_number().over(Window.partitionBy("household_id").orderBy("primary_key"))
+    samples = repeated.select("household_id", "primary_key").distinct().withColumn("rank", smallest).filter("rank <= 5") \
+        .groupBy("household_id").agg(F.array_sort(F.collect_list("primary_key")).alias("sample_keys"))
+    out = ledger.select("household_id").distinct().join(counts, "household_id", "left").join(samples, "household_id", "left")
     return out.select(
-        "household_id",
-        F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"),
-        F.coalesce("duplicate_rows", F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        "household_id", F.coalesce("duplicate_keys", F.lit(0)).alias("duplicate_keys"),
+        F.coalesce("duplicate_rows", F.lit(0)).alias("duplicate_rows"),
         F.coalesce("sample_keys", F.array().cast("array<string>")).alias("sample_keys"),
-        (F.coalesce("duplicate_keys", F.lit(0)) == 0).alias("passed"),
-    )
+        F.col("duplicate_keys").isNull().alias("passed"))
+
+
+def patch_date(text: Column) -> Column:
+    """The date of a manual row: ``YYYYMMDD`` or ISO text, else null."""
+    d = F.trim(text)
+    return F.when(d.rlike(r"^\d{8}$"), F.try_to_date(d, "yyyyMMdd")).otherwise(F.try_to_date(d, "yyyy-MM-dd"))
 
 
 def patch_rows(patches: DataFrame) -> DataFrame:
@@ -94,13 +102,11 @@ def patch_rows(patches: DataFrame) -> DataFrame:
     The date is ``YYYYMMDD`` or ISO text; the memo doubles as description; the
     key is derived from ``patch_id`` and sorts in its order.
     """
-    d = F.trim(F.col("date"))
-    date = F.when(d.rlike(r"^\d{8}$"), F.try_to_date(d, "yyyyMMdd")).otherwise(F.try_to_date(d, "yyyy-MM-dd"))
     return patches.select(
         "household_id", "bank_name", "account_name",
         F.lit(None).cast("string").alias("extract_date"),
         "line_number",
-        date.alias("transaction_date"),
+        patch_date(F.col("date")).alias("transaction_date"),
         F.col("amount").cast("decimal(18,2)").alias("transaction_amount"),
         "memo",
         F.col("memo").alias("transaction_description"),
@@ -213,7 +219,7 @@ def account_dimension(fact: DataFrame, anchors: DataFrame) -> DataFrame:
 def category_dimension(rules: DataFrame) -> DataFrame:
     """Distinct category tuples of the rules plus an ``Uncategorized`` member."""
     tuples = rules.select(
-        "household_id", F.col("category"), F.col("subcategory"),
+        "household_id", F.trim("category").alias("category"), F.trim("subcategory").alias("subcategory"),
         blank_to_null("store").alias("store"),
         blank_to_null("internal_indicator").alias("internal_indicator"),
     ).distinct()

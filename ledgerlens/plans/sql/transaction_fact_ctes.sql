@@ -12,8 +12,9 @@ merged AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY household_id, bank_name, account_name, primary_key
                                  ORDER BY extract_date DESC NULLS LAST, line_number DESC NULLS LAST,
-                                          loaded_at DESC NULLS LAST, transaction_date IS NULL,
-                                          transaction_amount IS NULL, transaction_date NULLS LAST,
+                                          loaded_at DESC NULLS LAST,
+                                          (transaction_date IS NULL)::INT + (transaction_amount IS NULL)::INT
+                                          + (memo IS NULL)::INT, transaction_date NULLS LAST,
                                           transaction_amount NULLS LAST, memo NULLS LAST,
                                           transaction_description NULLS LAST, transaction_type NULLS LAST,
                                           sender NULLS LAST, recipient NULLS LAST) AS rn

@@ -79,23 +79,17 @@ def parse_day_first(text: Column) -> Column:
 
 def _splits(lines: Column) -> Column:
     """One struct per ``S`` line with the ``E`` memo and ``$`` amount that
-    follow it (before the next ``S``)."""
-    n = F.size(lines)
-    idx = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                   lambda i: F.substring(F.try_element_at(lines, i), 1, 1) == "S")
-
-    def code_at(i: Column) -> Column:
-        return F.substring(F.try_element_at(lines, i), 1, 1)
+    follow it, in any order, before the next ``S``."""
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1))),
+                      lambda i: F.substring(F.try_element_at(lines, i), 1, 1) == "S")
 
     def split_of(i: Column) -> Column:
-        nxt, nxt2 = i + 1, i + 2
-        memo = F.when(code_at(nxt) == "E", _value(F.try_element_at(lines, nxt)))
-        amount_line = F.when(code_at(nxt) == "$", F.try_element_at(lines, nxt)).when(
-            (code_at(nxt) == "E") & (code_at(nxt2) == "$"), F.try_element_at(lines, nxt2))
-        return F.struct(_value(F.try_element_at(lines, i)).alias("category"), memo.alias("memo"),
-                        parse_amount(_value(amount_line)).alias("amount"))
-
-    return F.transform(idx, split_of)
+        stop = F.coalesce(F.array_min(F.filter(starts, lambda j: j > i)), F.size(lines) + 1)
+        rest = F.slice(lines, i + 1, stop - i - 1)
+        return F.struct(_value(F.try_element_at(lines, i)).alias("category"), _first(rest, "E").alias("memo"),
+                        parse_amount(_first(rest, "$")).alias("amount"))
+
+    return F.transform(starts, split_of)
 
 
 def qif_records(files: DataFrame) -> DataFrame:

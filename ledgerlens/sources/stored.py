@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.session import stage
+
 PART = "part"
 POINTER = "version bigint, batch string, part string, run string"
 
@@ -94,3 +96,11 @@ class StoredTable:
         now = {part: one for part, one in current.items() if part not in replaced} | {row["part"]: run for row in written}
         pointer = [(version + 1, batch, None, None), *((version + 1, batch, part, one) for part, one in now.items())]
         self.spark.createDataFrame(pointer, POINTER).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], batch: str | None = None) -> None:
+        """Add ``rows``, one per ``key``; they take the place of stored rows with the same key."""
+        rows = stage(rows, "upsert")
+        parts = self.parts_of(rows)
+        if parts:
+            kept = self.read(parts).join(rows.select(*key), list(key), "left_anti")
+            self.replace(kept.select(*rows.columns).unionByName(rows), parts, batch)

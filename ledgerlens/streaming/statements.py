@@ -2,37 +2,30 @@
 
 Arriving statement files (rows of ``file_path, household_id, body,
 received_at``, written as Parquet into a drop folder) are read by a file
-stream. Each micro-batch is parsed and keyed exactly as in the batch job and
-its rows are written under ``<landing>/batch_id=<n>``, overwriting that one
-folder, so a replayed batch after a restart rewrites the same rows instead
-of adding them. The landing state is read by applying the batch rule —
-latest extract wins per key — over all batch folders, so the result equals
-the batch job whatever the batch boundaries and however late an older
-extract arrives. No watermark is set: files may arrive months late. The
-file source's checkpoint records which files were taken, so each file is
-processed once.
+stream. Each micro-batch goes through the same load as a batch of files: its
+records are merged into the stored landing rows, latest extract first, under the
+batch's name, so that a batch replayed after a restart changes nothing and
+reading the landing rows needs no further work. The result equals the batch job
+whatever the batch boundaries and however late an older extract arrives. No
+watermark is set: files may arrive months late. The file source's checkpoint
+records which files were taken, so each file is processed once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.plans.ingest import keyed_records, latest_extract, quarantine
-from ledgerlens.sources.qif import STATEMENT_FILE_SCHEMA, statement_manifest
+from ledgerlens.plans.ingest import load_statements, open_landing
+from ledgerlens.sources.qif import STATEMENT_FILE_SCHEMA
 
 
-def _write_batch(landing_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
+def load_batch(landing_dir: str, stream: str):
+    """A function that loads one micro-batch of the named stream."""
+    def load(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("file_path", "household_id", "body")
-        manifest = statement_manifest(files)
-        keyed = keyed_records(files, manifest)
-        part = f"batch_id={batch_id}"
-        manifest.write.mode("overwrite").parquet(f"{landing_dir}/_manifest/{part}")
-        quarantine(keyed).drop("splits").write.mode("overwrite").parquet(f"{landing_dir}/_quarantine/{part}")
-        latest_extract(keyed, keep_path=True).write.mode("overwrite").parquet(f"{landing_dir}/rows/{part}")
-    return handle
+        load_statements(open_landing(batch.sparkSession, landing_dir), files, f"{stream}#{batch_id}")
+    return load
 
 
 def start_statement_stream(spark: SparkSession, source_dir: str, landing_dir: str, checkpoint: str,
@@ -42,13 +35,6 @@ def start_statement_stream(spark: SparkSession, source_dir: str, landing_dir: st
     stream = (spark.readStream.schema(STATEMENT_FILE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    writer = stream.writeStream.foreachBatch(_write_batch(landing_dir)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(load_batch(landing_dir, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def landing_state(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Current landing rows: per key, the row from the latest extract over
-    every batch written so far."""
-    rows = spark.read.parquet(f"{landing_dir}/rows")
-    return latest_extract(rows.withColumn("valid", F.lit(True)))
