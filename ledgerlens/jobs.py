@@ -1,15 +1,16 @@
 """Runnable jobs: each takes ``(spark, root)`` and returns a DataFrame.
 
 ``root`` is a folder of the ledger's Parquet tables, or a ``Ledger`` that is
-already open, whose fact is then used as it is. Each job reads the
-tables it needs, builds the transaction fact from the landing rows and runs
-one report on it, so it can be launched on its own; ``as_of`` defaults to
-the latest transaction date in the ledger.
+already open, whose fact is then used as it is. Reports read the published
+transaction fact of the folder; the first job to need it builds and publishes
+it, and so does any later one after the folder's files have changed. ``as_of``
+defaults to the latest transaction date in the ledger.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import inspect
 from collections.abc import Callable
 from functools import cached_property
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.plans import (budget, cashflow, conform, forecast, history, ingest, integrity, ledger, merchants, quality, rebuild,
+from ledgerlens.plans import (budget, cashflow, conform, forecast, history, ingest, integrity, ledger, merchants, publish, quality, rebuild,
                               review, scorecards, spending, suggest, wealth)
 from ledgerlens.session import checkpoint_dir, new_folder
 from ledgerlens.sources import qif
@@ -42,10 +43,18 @@ class Ledger:
             return v if isinstance(v, dt.date) else dt.date.fromisoformat(str(v))
         return self.tables.ledger_rows.agg(F.max("transaction_date")).first()[0]
 
+    @cached_property
+    def published(self) -> publish.PublishedLedger:
+        """The folder's ledger tables, kept in the shared checkpoint folder."""
+        name = hashlib.sha256(self.tables.root.rstrip("/").encode()).hexdigest()[:16]
+        return publish.open_published(self.spark, f"{checkpoint_dir(self.spark).rstrip('/')}/ledgers/{name}")
+
     @cached_property
     def build(self) -> ledger.LedgerBuild:
-        t = self.tables
-        return ledger.build_fact(t.ledger_rows, t.ledger_patches, t.balance_anchors, t.category_rules)
+        state = publish.input_state(self.spark, self.tables.root)
+        if self.published.fact.last_batch != state:
+            publish.publish_ledger(self.published, self.tables, state)
+        return self.published.build()
 
     @property
     def fact(self) -> DataFrame:
@@ -95,7 +104,10 @@ def duplicate_keys(spark, root):
 
 
 def build_transaction_fact(spark, root):
-    return ledger.transaction_fact(open_ledger(spark, root).build)
+    """Build, check and publish the folder's ledger anew, whether or not its files have changed."""
+    lg = open_ledger(spark, root)
+    publish.publish_ledger(lg.published, lg.tables, publish.input_state(spark, lg.tables.root))
+    return ledger.transaction_fact(lg.published.build())
 
 
 def categorize_transactions(spark, root):

@@ -67,7 +67,7 @@ def orphan_keys(fact: DataFrame, accounts: DataFrame, categories: DataFrame) ->
     tuple_eq = ((F.col("category") == F.col("c_category")) & (F.col("subcategory") == F.col("c_subcategory"))
                 & F.col("store").eqNullSafe(F.col("c_store")))
     missing = keys.join(own, (F.col("household_id") == F.col("c_household_id")) & tuple_eq, "left_anti") \
-        .join(F.broadcast(shared), tuple_eq, "left_anti")
+        .join(shared, tuple_eq, "left_anti")
     no_category = missing.select(*FACT_KEY, F.lit("category").alias("dimension"))
     return no_account.unionByName(no_category)
 

@@ -43,8 +43,10 @@ def nightly_rebuild(spark: SparkSession, root: str, out_dir: str, as_of=None) ->
 
     run = f"{out_dir.rstrip('/')}/runs/{uuid.uuid4().hex}"
     lg = jobs.Ledger(spark, root, as_of)
-    lg.build.fact.write.mode("overwrite").partitionBy("month").parquet(f"{run}/transaction_fact")
-    lg.build.quarantine.write.mode("overwrite").parquet(f"{run}/quarantine")
+    t = lg.tables
+    build = ledger.build_fact(t.ledger_rows, t.ledger_patches, t.balance_anchors, t.category_rules)
+    build.fact.write.mode("overwrite").partitionBy("month").parquet(f"{run}/transaction_fact")
+    build.quarantine.write.mode("overwrite").parquet(f"{run}/quarantine")
     fact = spark.read.parquet(f"{run}/transaction_fact")
     staged = jobs.Ledger(spark, root, lg.as_of,
                          build=ledger.LedgerBuild(fact=fact, quarantine=spark.read.parquet(f"{run}/quarantine")))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,16 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
 
 
+@dataclass(frozen=True)
+class Pending:
+    """Rows that are written but not published: the parts that hold them and those that they replace (None for all)."""
+
+    rows: DataFrame
+    run: str
+    parts: list[str]
+    replaced: set[str] | None
+
+
 class StoredTable:
     """A table with ``schema`` under ``path``. It starts out empty.
 
@@ -80,23 +91,34 @@ class StoredTable:
         """The parts to which ``rows`` belong."""
         return sorted(row[0] for row in rows.select(self.part.alias(PART)).distinct().collect())
 
-    def replace(self, rows: DataFrame, parts: Iterable[str] | None = None, batch: str | None = None) -> None:
-        """Make ``rows`` the whole content of ``parts`` (by default of all parts).
+    def write(self, rows: DataFrame, parts: Iterable[str] | None = None) -> Pending:
+        """Write ``rows`` as the whole content of ``parts`` (by default of all parts) without showing them to readers yet.
 
-        ``rows`` may be computed from what ``read`` returned. ``batch`` is kept as
-        ``last_batch``, by which a repeated run can see that its work is done.
+        ``rows`` may be computed from what ``read`` returned.
         """
-        version, _, current = self._pointer()
         run = uuid.uuid4().hex
         folder = f"{self.path}/data/run={run}"
         named = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), self.part.alias(PART))
         named.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
         written = self.spark.read.schema("part string").option("basePath", folder).parquet(folder).distinct().collect()
-        replaced = set(current if parts is None else parts)
-        now = {part: one for part, one in current.items() if part not in replaced} | {row["part"]: run for row in written}
-        pointer = [(version + 1, batch, None, None), *((version + 1, batch, part, one) for part, one in now.items())]
+        return Pending(self.spark.read.schema(self.schema).parquet(folder), run, [row["part"] for row in written],
+                       None if parts is None else set(parts))
+
+    def publish(self, pending: Pending, batch: str | None = None) -> None:
+        """Let readers see what ``write`` has written.
+
+        ``batch`` is kept as ``last_batch``, by which a repeated run can see that its work is done.
+        """
+        version, _, current = self._pointer()
+        replaced = set(current) if pending.replaced is None else pending.replaced
+        now = {part: run for part, run in current.items() if part not in replaced} | dict.fromkeys(pending.parts, pending.run)
+        pointer = [(version + 1, batch, None, None), *((version + 1, batch, part, run) for part, run in now.items())]
         self.spark.createDataFrame(pointer, POINTER).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
 
+    def replace(self, rows: DataFrame, parts: Iterable[str] | None = None, batch: str | None = None) -> None:
+        """``write`` and ``publish`` in one step."""
+        self.publish(self.write(rows, parts), batch)
+
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: str | None = None) -> None:
         """Add ``rows``, one per ``key``; they take the place of stored rows with the same key."""
         rows = stage(rows, "upsert")
