@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import as_of_lit
 from ledgerlens.operators.dedupe import latest_per_key
-from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.session import stage
 from ledgerlens.sources.stored import StoredTable, bucket_of
 
@@ -69,17 +68,14 @@ def anchored_balance(df: DataFrame, anchors: DataFrame) -> DataFrame:
     running total of 0 when no row precedes it); an account without an anchor
     is not shifted. The running total at the anchor is the plain sum of the
     account's amounts dated on or before the anchor date, so it is an
-    aggregation, not a window over the account. The anchor lookup and the
-    per-account totals (one row per anchored account) are broadcast after a
-    size check.
+    aggregation, not a window over the account.
     """
-    a_side, small = bounded_broadcast(latest_anchor(anchors).select(
-        "household_id", "bank_name", "a_account", "anchor_date", "anchor_balance"))
+    a_side = latest_anchor(anchors).select("household_id", "bank_name", "a_account", "anchor_date", "anchor_balance")
     with_anchor = df.withColumn("a_account", F.lower(F.trim("account_name"))).join(
         a_side, on=["household_id", "bank_name", "a_account"], how="left").drop("a_account")
     at_anchor = with_anchor.filter(F.col("transaction_date") <= F.col("anchor_date")).groupBy(*ACCOUNT).agg(
         F.sum("transaction_amount").alias("_at_anchor"))
-    ran = running_balance(with_anchor).join(F.broadcast(at_anchor) if small else at_anchor, ACCOUNT, "left")
+    ran = running_balance(with_anchor).join(at_anchor, ACCOUNT, "left")
     shift = F.when(F.col("anchor_balance").isNull(), F.lit(0)) \
         .otherwise(F.col("anchor_balance") - F.coalesce(F.col("_at_anchor"), F.lit(0)))
     return ran.withColumn("account_balance", (F.col("running_balance") + shift).cast("decimal(18,2)")) \

@@ -8,14 +8,13 @@ with no condition matches nothing. The winner has the most conditions, then
 the longest pattern, then the lowest ``rule_id``.
 
 Plan shape. Rules are tested against the *distinct* match tuples of the
-ledger, not against every row, and the winners are joined back. The tuples
-carry ``household_id, bank_name, account_name`` first, so when the ledger is
-hash-partitioned by account the distinct, the winner aggregation and the join
-back need no further shuffle. Rules are a lookup: they are broadcast after a
-size check and tested inside each task. A rule set too large to broadcast is
-indexed by a three-character fragment of its pattern and equi-joined on the
-fragments of each text instead, so no task ever sees all rule-tuple pairs.
-Literal patterns use ``instr``; only wildcard patterns use ``LIKE``.
+ledger, not against every row, and the winners are joined back. An index decides
+which rules a tuple meets at all: each rule has one key, a piece of text that
+every match must hold (or, without a usable pattern, one of its other
+conditions), and tuples join on the keys that they hold. Among a pattern's
+three-letter pieces the one that fewest rules share becomes the key. The same
+join serves any number of rules, shared or owned by a household, with or without
+wildcards; the planner broadcasts the rules when they are small.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import blank_to_null
-from ledgerlens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 TUPLE_KEYS = ["household_id", "bank_name", "account_name",
               "m_sender", "m_recipient", "m_type", "m_text"]
@@ -78,39 +76,18 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
         "r_specificity": spec,
         "r_pattern_len": F.coalesce(F.length("r_pattern"), F.lit(0)),
         "r_pattern_lower": F.lower("r_pattern"),
-        "r_like": F.lower(F.concat(F.lit("%"), F.col("r_pattern"), F.lit("%"))),
+        "r_like": F.lower(F.concat(F.lit("%"), F.replace("r_pattern", F.lit("\\"), F.lit("\\\\")), F.lit("%"))),
         "r_literal": ~F.col("r_pattern").contains("%") & ~F.col("r_pattern").contains("_"),
     }).filter(F.col("r_specificity") > 0))
 
 
-# Most wildcard patterns a rule set may hold and still have each pattern
-# compiled once, as a literal; more fall back to a per-row pattern.
-WILDCARD_LITERAL_LIMIT = 500
-
-
-def wildcard_patterns(prepared: DataFrame, limit: int = WILDCARD_LITERAL_LIMIT) -> dict[int, str] | None:
-    """``rule_id -> LIKE pattern`` of the rules whose pattern holds ``%`` or
-    ``_``, when there are at most ``limit`` of them (else None).
-
-    A LIKE whose pattern is a column recompiles it for every row; a literal
-    pattern is compiled once per task, so a bounded set is inlined.
-    """
-    rows = prepared.filter(~F.col("r_literal") & F.col("r_pattern").isNotNull()) \
-        .select("r_rule_id", "r_like").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return {r["r_rule_id"]: r["r_like"] for r in rows}
-
-
-def rule_condition(wildcards: dict[int, str] | None = None) -> Column:
+def rule_condition() -> Column:
     """True when the rule columns (``r_*``) accept the tuple columns (``m_*``)."""
     def eq(tx: Column, rule: str) -> Column:
         return F.col(rule).isNull() | (tx == F.col(rule))
 
-    text_match = F.when(F.col("r_literal"), F.instr("m_text", F.col("r_pattern_lower")) > 0)
-    for rule_id, like in sorted((wildcards or {}).items()):
-        text_match = text_match.when(F.col("r_rule_id") == F.lit(rule_id), F.col("m_text").like(like))
-    text_match = text_match.otherwise(F.expr("m_text LIKE r_like"))
+    text_match = F.when(F.col("r_literal"), F.instr("m_text", F.col("r_pattern_lower")) > 0) \
+        .otherwise(F.expr("m_text LIKE r_like"))
     pattern_ok = F.col("r_pattern").isNull() | (F.col("m_text").isNotNull() & text_match)
     household_ok = F.col("r_household_id").isNull() | (F.col("household_id") == F.col("r_household_id"))
     return (household_ok & eq(F.lower(F.trim("account_name")), "r_account")
@@ -118,55 +95,61 @@ def rule_condition(wildcards: dict[int, str] | None = None) -> Column:
             & eq(F.col("m_type"), "r_type") & pattern_ok)
 
 
-def _fragment(col: str) -> Column:
-    """A wildcard-free three-character piece of a lower-cased pattern, or null."""
-    return F.regexp_extract(F.col(col), r"([^%_]{3})", 1)
-
-
-def _shared_hits(tuples: DataFrame, shared: DataFrame, limit: int, wildcards=None) -> DataFrame:
-    """Tuples x rules that apply to every household."""
-    rules_side, small = bounded_broadcast(shared, limit)
-    if small:
-        return tuples.join(rules_side, rule_condition(wildcards), "inner")
-    # Too many rules to broadcast: index rules by a pattern fragment and
-    # join on the fragments of each text. Rules without a usable fragment
-    # (no pattern, or only wildcards between short pieces) must stay small.
-    keyed = shared.withColumn("r_frag", _fragment("r_pattern_lower"))
-    indexed = keyed.filter(F.col("r_frag") != "")
-    rest = keyed.filter(F.col("r_frag").isNull() | (F.col("r_frag") == "")).drop("r_frag")
-    rest_side, rest_small = bounded_broadcast(rest, limit)
-    if not rest_small:
-        raise ValueError("too many rules without a three-letter literal pattern to match safely")
-    grams = tuples.withColumn(
-        "m_frag", F.explode(F.array_distinct(F.expr(
-            "transform(sequence(1, greatest(length(m_text) - 2, 1)), i -> substring(m_text, i, 3))"))))
-    frag_hits = grams.join(indexed, (F.col("m_frag") == F.col("r_frag")) & rule_condition(wildcards),
-                           "inner").drop("m_frag", "r_frag")
-    return frag_hits.unionByName(tuples.join(rest_side, rule_condition(wildcards), "inner"))
-
-
-def _household_hits(tuples: DataFrame, own: DataFrame, limit: int, wildcards=None) -> DataFrame:
-    """Tuples x rules owned by the tuple's household: an equi-join on the
-    household, so a tuple only meets its own household's rules."""
-    own_side, _ = bounded_broadcast(own, limit)
-    return tuples.join(own_side, (F.col("household_id") == F.col("r_household_id")) & rule_condition(wildcards),
-                       "inner")
-
-
-def _candidate_hits(tuples: DataFrame, prepared: DataFrame, limit: int) -> DataFrame:
-    wildcards = wildcard_patterns(prepared)
-    shared = prepared.filter(F.col("r_household_id").isNull())
-    own = prepared.filter(F.col("r_household_id").isNotNull())
-    return _shared_hits(tuples, shared, limit, wildcards).unionByName(
-        _household_hits(tuples, own, limit, wildcards))
-
-
-def best_rules(tuples: DataFrame, rules: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def _pieces(text: Column, size: int) -> Column:
+    """All distinct pieces of ``size`` characters; an empty array for shorter and null texts."""
+    starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, F.lit(size))))
+
+
+def _index_key(household: Column, kind: Column, value: Column) -> Column:
+    """One number for a key within a household's rules, or within the shared ones."""
+    return F.xxhash64(F.coalesce(household.cast("string"), F.lit("shared")), kind, value)
+
+
+def index_rules(prepared: DataFrame) -> DataFrame:
+    """Add ``r_kind`` and ``r_key``, the one index key of each rule.
+
+    The kind is the length of the piece of text, from 3 down to 1, or else the
+    condition that serves as key; a pattern of wildcards only meets every text.
+    """
+    runs = F.filter(F.split(F.coalesce("r_pattern_lower", F.lit("")), "[%_]+"), lambda run: run != "")
+    longest = F.least(F.array_max(F.transform(runs, F.length)), F.lit(3))
+    pieces = F.when(longest == 3, F.flatten(F.transform(runs, lambda run: _pieces(run, 3)))) \
+        .otherwise(F.filter(runs, lambda run: F.length(run) == longest))
+    others = [F.when(F.col(f"r_{name}").isNotNull(), F.struct(F.lit(name).alias("kind"), F.col(f"r_{name}").alias("value")))
+              for name in ("sender", "recipient", "account", "type")]
+    anything = F.struct(F.lit("any").alias("kind"), F.lit("").alias("value"))
+    options = F.when(F.size(runs) > 0, F.transform(F.array_distinct(pieces), lambda piece: F.struct(
+        longest.cast("string").alias("kind"), piece.alias("value")))).otherwise(F.array(F.coalesce(*others, anything)))
+    keyed = prepared.select("r_rule_id", "r_household_id", F.explode(options).alias("_key")).select(
+        "r_rule_id", F.col("_key.kind").alias("r_kind"), _index_key(F.col("r_household_id"), F.col("_key.kind"), F.col("_key.value")).alias("r_key"))
+    shared_by = keyed.groupBy("r_key").count()
+    rarest = keyed.join(shared_by, "r_key").groupBy("r_rule_id").agg(
+        F.min_by(F.struct("r_kind", "r_key"), F.struct("count", "r_key")).alias("_best"))
+    return prepared.join(rarest.select("r_rule_id", "_best.r_kind", "_best.r_key"), "r_rule_id")
+
+
+def tuple_keys(kinds: list[str]) -> Column:
+    """All index keys of a tuple, of the given kinds, among its household's and the shared rules."""
+    values = {str(size): _pieces(F.col("m_text"), size) for size in (1, 2, 3)} | {
+        "sender": F.array("m_sender"), "recipient": F.array("m_recipient"), "type": F.array("m_type"),
+        "account": F.array(F.lower(F.trim("account_name"))), "any": F.array(F.lit(""))}
+
+    def keys_of(kind: str, household: Column) -> Column:
+        return F.transform(values[kind], lambda value: _index_key(household, F.lit(kind), value))
+
+    keys = [keys_of(kind, household) for kind in kinds for household in (F.col("household_id"), F.lit(None))]
+    return F.concat(*keys) if keys else F.array().cast("array<bigint>")
+
+
+def best_rules(tuples: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct match tuple with at least one matching rule, the
     winning rule's ``r_*`` columns."""
-    hits = _candidate_hits(tuples, prepare_rules(rules), limit)
+    indexed = index_rules(prepare_rules(rules))
+    kinds = sorted(row[0] for row in indexed.select("r_kind").distinct().collect())
+    met = tuples.withColumn("m_key", F.explode(tuple_keys(kinds))).join(indexed, F.col("m_key") == F.col("r_key"))
     rank = F.struct(F.col("r_specificity"), F.col("r_pattern_len"), (-F.col("r_rule_id")).alias("neg_id"))
-    best = hits.groupBy(*TUPLE_KEYS).agg(F.max_by(F.struct(*WINNER_COLS), rank).alias("w"))
+    best = met.filter(rule_condition()).groupBy(*TUPLE_KEYS).agg(F.max_by(F.struct(*WINNER_COLS), rank).alias("w"))
     return best.select(*TUPLE_KEYS, *[F.col("w." + c).alias(c) for c in WINNER_COLS])
 
 
@@ -194,8 +177,7 @@ def type_flags(type_col: str = "category_type") -> dict[str, Column]:
     }
 
 
-def apply_rules(df: DataFrame, rules: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                tuple_source: DataFrame | None = None) -> DataFrame:
+def apply_rules(df: DataFrame, rules: DataFrame, tuple_source: DataFrame | None = None) -> DataFrame:
     """Add ``rule_id, category, subcategory, store, internal_indicator,
     category_type`` and the four type flags to every row of ``df``.
 
@@ -210,7 +192,7 @@ def apply_rules(df: DataFrame, rules: DataFrame, limit: int = BROADCAST_ROW_LIMI
     keyed = match_columns(df, mask)
     source = match_columns(tuple_source, mask) if tuple_source is not None else keyed
     tuples = source.select(*TUPLE_KEYS).distinct()
-    winners = best_rules(tuples, rules, limit).select(
+    winners = best_rules(tuples, rules).select(
         *[F.col(c).alias("w_" + c) for c in TUPLE_KEYS], *WINNER_COLS)
     # household, bank and account are never null: plain equality keeps the
     # account partitioning usable for the join; the rest may be null.

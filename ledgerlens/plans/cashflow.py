@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import as_of_lit, closed_month_cutoff, month_of
 from ledgerlens.functions.flows import (income_value, money, money_sum, outflow_value, pct, safe_ratio,
                                         spend_value)
-from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.plans.spending import latest_closed_month, shift_months
 
 HH = ["household_id"]
@@ -55,7 +54,7 @@ def fixed_vs_discretionary(fact: DataFrame, allowed: DataFrame) -> DataFrame:
     """Monthly OUTFLOW split by the spend class of its category (unknown
     categories are Mixed; the Income class is left out), with share, 3-row
     mean, variance from the 3 previous rows, band and top category."""
-    classes, _ = bounded_broadcast(allowed.select("category", "spend_class"))
+    classes = allowed.select("category", "spend_class")
     rows = fact.filter(outflow_value().isNotNull()).join(classes, "category", "left").withColumns({
         "spend_class": F.coalesce(F.col("spend_class"), F.lit("Mixed")),
         "month": month_of("transaction_date"), "value": outflow_value()})
@@ -212,7 +211,7 @@ def family_essentials(fact: DataFrame, settings: DataFrame, as_of) -> DataFrame:
         F.sum(F.when(F.col("_lag") == 2, v)).alias("_m2"))
     grid = closed.select("household_id", "closed_month",
                          F.explode(F.array(*[F.lit(c) for c in ESSENTIAL_CATEGORIES])).alias("category"))
-    kids, _ = bounded_broadcast(settings.select("household_id", "children"))
+    kids = settings.select("household_id", "children")
     j = grid.join(agg, ["household_id", "category"], "left").join(kids, HH, "left")
     zero = F.lit(0)
     m0, m1, m2 = (F.coalesce(F.col(c), zero) for c in ("_m0", "_m1", "_m2"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import as_of_lit, month_of
 from ledgerlens.functions.flows import money_sum
-from ledgerlens.operators.joins import bounded_broadcast
 
 HH = ["household_id"]
 MONEY = "decimal(18,2)"
@@ -21,9 +20,9 @@ SCENARIO_KEY = ["household_id", "scenario"]
 def historical_trends(fact: DataFrame, settings: DataFrame) -> DataFrame:
     """Monthly gross money in and out (transfers included), income from the
     household's named income streams, and yearly means with growth."""
-    streams, _ = bounded_broadcast(settings.select(
+    streams = settings.select(
         "household_id", F.filter(F.transform("income_streams", lambda w: F.upper(F.trim(w))),
-                                 lambda w: w != "").alias("_streams")))
+                                 lambda w: w != "").alias("_streams"))
     rows = fact.join(streams, HH, "left").withColumn("month", month_of("transaction_date"))
     amt = F.col("transaction_amount")
     memo = F.upper(F.coalesce(F.col("memo"), F.lit("")))

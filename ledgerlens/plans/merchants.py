@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import as_of_lit, month_of
 from ledgerlens.functions.flows import money, money_sum, outflow_value, pct, safe_ratio, vendor_value
 from ledgerlens.functions.text import merchant
-from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.operators.windows import calendar_shift
 
 HH = ["household_id"]
@@ -165,7 +164,7 @@ def grocery_store_lookup(settings: DataFrame) -> DataFrame:
 
 def grocery_rows(fact: DataFrame, settings: DataFrame) -> DataFrame:
     """Money-out rows at one of the household's grocery stores, with ``value``."""
-    lookup, _ = bounded_broadcast(grocery_store_lookup(settings))
+    lookup = grocery_store_lookup(settings)
     rows = fact.filter(F.col("transaction_amount") < 0).withColumn("store_key", F.lower(F.trim("store")))
     return rows.join(lookup, ["household_id", "store_key"], "inner").withColumns({
         "value": F.abs("transaction_amount"), "month": month_of("transaction_date")})
@@ -256,9 +255,8 @@ def marketplace_orders(fact: DataFrame, settings: DataFrame) -> DataFrame:
     """Monthly orders at the household's online retailer (matched by its
     pattern on store, description or memo), split into subscriptions and
     one-off purchases; an order is one day and type."""
-    pat, _ = bounded_broadcast(settings.select(
+    pat = settings.filter(F.col("marketplace_pattern").isNotNull() & (F.trim("marketplace_pattern") != "")).select(
         "household_id", F.concat(F.lit("(?i)"), F.col("marketplace_pattern")).alias("_pat"))
-        .filter(F.col("marketplace_pattern").isNotNull() & (F.trim("marketplace_pattern") != "")))
     rows = fact.filter(F.col("transaction_amount") < 0).join(pat, HH, "inner")
     hit = (F.coalesce(F.regexp(F.col("store"), F.col("_pat")), F.lit(False))
            | F.coalesce(F.regexp(F.col("transaction_description"), F.col("_pat")), F.lit(False))

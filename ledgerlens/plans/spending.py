@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import as_of_lit, closed_month_cutoff, month_of
 from ledgerlens.functions.flows import money, money_sum, outflow_value, pct, safe_ratio, spend_value
 from ledgerlens.functions.text import blank_to_null
-from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.operators.windows import calendar_shift, mean_last_rows, month_index, top_k
 
 HH = ["household_id"]
