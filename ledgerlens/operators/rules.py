@@ -7,14 +7,14 @@ with ``%`` for any run and ``_`` for one character. Blank means "any"; a rule
 with no condition matches nothing. The winner has the most conditions, then
 the longest pattern, then the lowest ``rule_id``.
 
-Plan shape. Rules are tested against the *distinct* match tuples of the
-ledger, not against every row, and the winners are joined back. An index decides
-which rules a tuple meets at all: each rule has one key, a piece of text that
-every match must hold (or, without a usable pattern, one of its other
-conditions), and tuples join on the keys that they hold. Among a pattern's
-three-letter pieces the one that fewest rules share becomes the key. The same
-join serves any number of rules, shared or owned by a household, with or without
-wildcards; the planner broadcasts the rules when they are small.
+Plan shape. Nothing is tested against every row, nor every rule against
+everything. Distinct patterns first meet distinct texts through an index: each
+pattern is filed under one three-letter piece that every match must hold, the
+one that fewest patterns share, and a text looks up the pieces it holds. The
+distinct match tuples of the ledger then join their rules on the patterns found
+in their text, or, for rules without a pattern, on one of the other conditions,
+within their household and among the shared rules. The same joins serve any
+number of rules; the planner broadcasts the small sides.
 """
 
 from __future__ import annotations
@@ -82,72 +82,64 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
 
 
 def rule_condition() -> Column:
-    """True when the rule columns (``r_*``) accept the tuple columns (``m_*``)."""
+    """True when the rule columns (``r_*``) accept the tuple columns (``m_*``), the text pattern aside."""
     def eq(tx: Column, rule: str) -> Column:
         return F.col(rule).isNull() | (tx == F.col(rule))
 
-    text_match = F.when(F.col("r_literal"), F.instr("m_text", F.col("r_pattern_lower")) > 0) \
-        .otherwise(F.expr("m_text LIKE r_like"))
-    pattern_ok = F.col("r_pattern").isNull() | (F.col("m_text").isNotNull() & text_match)
     household_ok = F.col("r_household_id").isNull() | (F.col("household_id") == F.col("r_household_id"))
     return (household_ok & eq(F.lower(F.trim("account_name")), "r_account")
             & eq(F.col("m_sender"), "r_sender") & eq(F.col("m_recipient"), "r_recipient")
-            & eq(F.col("m_type"), "r_type") & pattern_ok)
+            & eq(F.col("m_type"), "r_type"))
 
 
 def _pieces(text: Column, size: int) -> Column:
-    """All distinct pieces of ``size`` characters; an empty array for shorter and null texts."""
-    starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, F.lit(size))))
+    """All distinct pieces of ``size`` characters, found in one pass; an empty array for shorter texts."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
 
 
-def _index_key(household: Column, kind: Column, value: Column) -> Column:
-    """One number for a key within a household's rules, or within the shared ones."""
-    return F.xxhash64(F.coalesce(household.cast("string"), F.lit("shared")), kind, value)
+def index_patterns(prepared: DataFrame) -> DataFrame:
+    """Distinct patterns with ``r_piece``, the piece of text under which each is filed.
 
-
-def index_rules(prepared: DataFrame) -> DataFrame:
-    """Add ``r_kind`` and ``r_key``, the one index key of each rule.
-
-    The kind is the length of the piece of text, from 3 down to 1, or else the
-    condition that serves as key; a pattern of wildcards only meets every text.
+    Shorter pieces serve patterns without three letters in a row, and the empty
+    one serves patterns of wildcards only.
     """
-    runs = F.filter(F.split(F.coalesce("r_pattern_lower", F.lit("")), "[%_]+"), lambda run: run != "")
-    longest = F.least(F.array_max(F.transform(runs, F.length)), F.lit(3))
-    pieces = F.when(longest == 3, F.flatten(F.transform(runs, lambda run: _pieces(run, 3)))) \
-        .otherwise(F.filter(runs, lambda run: F.length(run) == longest))
-    others = [F.when(F.col(f"r_{name}").isNotNull(), F.struct(F.lit(name).alias("kind"), F.col(f"r_{name}").alias("value")))
-              for name in ("sender", "recipient", "account", "type")]
-    anything = F.struct(F.lit("any").alias("kind"), F.lit("").alias("value"))
-    options = F.when(F.size(runs) > 0, F.transform(F.array_distinct(pieces), lambda piece: F.struct(
-        longest.cast("string").alias("kind"), piece.alias("value")))).otherwise(F.array(F.coalesce(*others, anything)))
-    keyed = prepared.select("r_rule_id", "r_household_id", F.explode(options).alias("_key")).select(
-        "r_rule_id", F.col("_key.kind").alias("r_kind"), _index_key(F.col("r_household_id"), F.col("_key.kind"), F.col("_key.value")).alias("r_key"))
-    shared_by = keyed.groupBy("r_key").count()
-    rarest = keyed.join(shared_by, "r_key").groupBy("r_rule_id").agg(
-        F.min_by(F.struct("r_kind", "r_key"), F.struct("count", "r_key")).alias("_best"))
-    return prepared.join(rarest.select("r_rule_id", "_best.r_kind", "_best.r_key"), "r_rule_id")
-
-
-def tuple_keys(kinds: list[str]) -> Column:
-    """All index keys of a tuple, of the given kinds, among its household's and the shared rules."""
-    values = {str(size): _pieces(F.col("m_text"), size) for size in (1, 2, 3)} | {
-        "sender": F.array("m_sender"), "recipient": F.array("m_recipient"), "type": F.array("m_type"),
-        "account": F.array(F.lower(F.trim("account_name"))), "any": F.array(F.lit(""))}
-
-    def keys_of(kind: str, household: Column) -> Column:
-        return F.transform(values[kind], lambda value: _index_key(household, F.lit(kind), value))
-
-    keys = [keys_of(kind, household) for kind in kinds for household in (F.col("household_id"), F.lit(None))]
-    return F.concat(*keys) if keys else F.array().cast("array<bigint>")
+    patterns = prepared.filter("r_pattern is not null").select("r_pattern_lower", "r_like", "r_literal").distinct()
+    runs = F.filter(F.split("r_pattern_lower", "[%_]+"), lambda run: run != "")
+    longest = F.least(F.coalesce(F.array_max(F.transform(runs, F.length)), F.lit(0)), F.lit(3))
+    pieces = F.when(longest == 3, F.array_distinct(F.flatten(F.transform(runs, lambda run: _pieces(run, 3))))) \
+        .when(longest > 0, F.filter(runs, lambda run: F.length(run) == longest)).otherwise(F.array(F.lit("")))
+    filed = patterns.withColumn("r_piece", F.explode(pieces))
+    shared_by = filed.groupBy("r_piece").count()
+    return filed.join(shared_by, "r_piece").groupBy("r_pattern_lower", "r_like", "r_literal").agg(
+        F.min_by("r_piece", F.struct("count", "r_piece")).alias("r_piece"))
+
+
+def matching_patterns(texts: DataFrame, prepared: DataFrame) -> DataFrame:
+    """``m_text, r_pattern_lower`` for every distinct text and each pattern that it matches."""
+    patterns = index_patterns(prepared)
+    sizes = sorted(row[0] for row in patterns.select(F.length("r_piece")).distinct().collect())
+    held = [_pieces(F.col("m_text"), size) if size else F.array(F.lit("")) for size in sizes]
+    pieces = F.concat(*held) if held else F.array().cast("array<string>")
+    met = texts.withColumn("r_piece", F.explode(pieces)).join(patterns, "r_piece")
+    matches = F.when(F.col("r_literal"), F.contains("m_text", "r_pattern_lower")).otherwise(F.expr("m_text LIKE r_like"))
+    return met.filter(matches).select("m_text", "r_pattern_lower")
 
 
 def best_rules(tuples: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct match tuple with at least one matching rule, the
     winning rule's ``r_*`` columns."""
-    indexed = index_rules(prepare_rules(rules))
-    kinds = sorted(row[0] for row in indexed.select("r_kind").distinct().collect())
-    met = tuples.withColumn("m_key", F.explode(tuple_keys(kinds))).join(indexed, F.col("m_key") == F.col("r_key"))
+    prepared = prepare_rules(rules)
+    found_by = F.coalesce(*(F.when(F.col(f"r_{name}").isNotNull(), F.struct(F.lit(name).alias("by"), F.col(f"r_{name}").alias("value")))
+                            for name in ("pattern_lower", "sender", "recipient", "account", "type")))
+    filed = prepared.withColumns({"r_found_by": found_by, "r_scope": F.coalesce(F.col("r_household_id").cast("string"), F.lit("shared"))})
+    texts = tuples.select("m_text").filter("m_text is not null").distinct()
+    by_text = tuples.join(matching_patterns(texts, prepared), "m_text").select(
+        *TUPLE_KEYS, F.struct(F.lit("pattern_lower").alias("by"), F.col("r_pattern_lower").alias("value")).alias("r_found_by"))
+    looked_up = {"sender": F.col("m_sender"), "recipient": F.col("m_recipient"), "account": F.lower(F.trim("account_name")), "type": F.col("m_type")}
+    by_condition = tuples.select(*TUPLE_KEYS, F.explode(F.array(*(
+        F.struct(F.lit(name).alias("by"), value.alias("value")) for name, value in looked_up.items()))).alias("r_found_by"))
+    scopes = F.explode(F.array(F.col("household_id").cast("string"), F.lit("shared")))
+    met = by_text.unionByName(by_condition).withColumn("r_scope", scopes).join(filed, ["r_scope", "r_found_by"])
     rank = F.struct(F.col("r_specificity"), F.col("r_pattern_len"), (-F.col("r_rule_id")).alias("neg_id"))
     best = met.filter(rule_condition()).groupBy(*TUPLE_KEYS).agg(F.max_by(F.struct(*WINNER_COLS), rank).alias("w"))
     return best.select(*TUPLE_KEYS, *[F.col("w." + c).alias(c) for c in WINNER_COLS])

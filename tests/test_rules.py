@@ -56,10 +56,10 @@ def test_index_finds_the_winners_of_all_rules(spark):
     assert sum(row["rule_id"] is not None for row in found) > 100
 
 
-def test_each_rule_has_one_key_and_rare_pieces_are_preferred(spark):
-    rules = [(k, None, f"the shop {k:03}", None, None, None, None, "c", "s", None, None) for k in range(1, 300)]
-    indexed = R.index_rules(R.prepare_rules(spark.createDataFrame(rules, RULES)))
-    assert indexed.count() == 299 and indexed.groupBy("r_key").count().groupBy().max("count").first()[0] <= 10
+def test_each_pattern_is_filed_once_under_a_rare_piece(spark):
+    rules = [(k, k % 2 or None, f"the shop {k // 2:03}", None, None, None, None, "c", "s", None, None) for k in range(600)]
+    indexed = R.index_patterns(R.prepare_rules(spark.createDataFrame(rules, RULES)))
+    assert indexed.count() == 300 and indexed.groupBy("r_piece").count().groupBy().max("count").first()[0] <= 10
 
 
 def test_without_rules(spark):
