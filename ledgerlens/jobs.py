@@ -18,8 +18,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import month_of
 from ledgerlens.operators import balances
-from ledgerlens.plans import (budget, cashflow, conform, forecast, history, ingest, integrity, ledger, merchants, publish, quality, rebuild,
+from ledgerlens.plans import (budget, cashflow, conform, forecast, history, ingest, integrity, ledger, merchants, publish, quality, rebuild, reconciliation,
                               review, scorecards, spending, suggest, wealth)
 from ledgerlens.session import checkpoint_dir, new_folder
 from ledgerlens.sources import qif
@@ -555,9 +556,17 @@ def reconciliation_summary(spark, root):
     return quality.reconciliation_summary(quality.reconcile_outflows(lg.summary, lg.fact))
 
 
+def reconciled_reports(lg: Ledger) -> dict[str, DataFrame]:
+    """The reports that the financial checks compare."""
+    return {
+        "fact": reconciliation.with_flows(lg.fact), "breakdown": quality.outflow_by_category(lg.fact), "budget": lg.summary,
+        "flows": budget.income_vs_expense(lg.fact, lg.complete), "cash": cashflow.cash_flow_analysis(lg.fact),
+        "trends": spending.category_spending_trends(lg.fact), "daily": lg.daily.withColumn("month", month_of("balance_date")),
+        "worth": wealth.net_worth(lg.daily, lg.accounts, lg.valuations, lg.complete), "property": lg.valuations}
+
+
 def _financial_checks(lg: Ledger) -> DataFrame:
-    return quality.reconcile_financials(lg.summary, lg.fact, budget.income_vs_expense(lg.fact, lg.complete),
-                                        spending.category_spending_trends(lg.fact))
+    return reconciliation.reconcile_financials(reconciled_reports(lg))
 
 
 def reconcile_financials(spark, root):

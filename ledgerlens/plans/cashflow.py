@@ -224,24 +224,28 @@ def family_essentials(fact: DataFrame, settings: DataFrame, as_of) -> DataFrame:
 
 
 def cash_flow_analysis(fact: DataFrame) -> DataFrame:
-    """Monthly inflow, outflow and transfers; operating (non-financial),
-    financing (financial services), investing (investment categories) and
-    property flows; month-on-month change, 3-row mean, year to date and the
+    """Monthly inflow, outflow and transfers; the net flow split into financing
+    (financial services), property, investing (investment categories) and
+    operating flow; month-on-month change, 3-row mean, year to date and the
     mean of the same calendar month; trend, next-month forecast, a clamped
-    0-100 score and its percentile within the household's months."""
+    0-100 score and its percentile within the household's months.
+
+    A month improves or declines if it differs from the mean by more than a
+    tenth of the mean's size, whatever its sign."""
     amt = F.col("transaction_amount")
     fin = _flag("is_financial_service")
     prop = _flag("is_property_transaction")
     inv = F.lower(F.coalesce("category", F.lit(""))).contains("invest")
+    flow = F.coalesce(income_value(), F.lit(0)) - F.coalesce(outflow_value(), F.lit(0))
     base = fact.withColumn("month", month_of("transaction_date"))
     m = base.groupBy("household_id", "month").agg(
         money_sum(income_value()).alias("inflow"),
         money_sum(outflow_value()).alias("outflow"),
         money_sum(F.when(_flag("is_internal_transfer"), F.abs(amt))).alias("transfers"),
-        money_sum(F.when(~fin & ~prop & ~inv & ~_flag("is_internal_transfer"), amt)).alias("operating_flow"),
-        money_sum(F.when(fin, amt)).alias("financing_flow"),
-        money_sum(F.when(inv & ~fin, amt)).alias("investing_flow"),
-        money_sum(F.when(prop, amt)).alias("property_flow"))
+        money_sum(F.when(~fin & ~prop & ~inv, flow)).alias("operating_flow"),
+        money_sum(F.when(fin, flow)).alias("financing_flow"),
+        money_sum(F.when(inv & ~fin & ~prop, flow)).alias("investing_flow"),
+        money_sum(F.when(prop & ~fin, flow)).alias("property_flow"))
     m = m.withColumn("net_flow", money(F.col("inflow") - F.col("outflow")))
     w = Window.partitionBy("household_id").orderBy("month")
     ytd = Window.partitionBy("household_id", F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -253,10 +257,9 @@ def cash_flow_analysis(fact: DataFrame) -> DataFrame:
         "seasonal_mean_net": F.avg(F.col("net_flow").cast("double")).over(seasonal),
     })
     net = F.col("net_flow").cast("double")
-    trend = (F.when(net > 1.1 * F.col("avg3_net"), "improving").when(net < 0.9 * F.col("avg3_net"), "declining")
-             .otherwise("stable"))
-    forecast = (F.when(F.col("_trend") == "improving", 1.05 * F.col("avg3_net"))
-                .when(F.col("_trend") == "declining", 0.95 * F.col("avg3_net")).otherwise(F.col("avg3_net")))
+    mean, size = F.col("avg3_net"), F.abs("avg3_net")
+    trend = (F.when(net - mean > 0.1 * size, "improving").when(mean - net > 0.1 * size, "declining").otherwise("stable"))
+    forecast = mean + 0.05 * size * F.when(F.col("_trend") == "improving", 1).when(F.col("_trend") == "declining", -1).otherwise(0)
     margin = safe_ratio(F.col("net_flow"), F.col("inflow"))
     out_in = safe_ratio(F.col("outflow"), F.col("inflow"))
     score = (F.lit(50) + F.when(net > 0, 30).otherwise(-20)
@@ -266,7 +269,7 @@ def cash_flow_analysis(fact: DataFrame) -> DataFrame:
         "trend": F.col("_trend"), "forecast_next_net": forecast,
         "score": F.greatest(F.lit(0), F.least(F.lit(100), score)).cast("int")})
     m = m.withColumn("score_percentile", F.percent_rank().over(
-        Window.partitionBy("household_id").orderBy("score", "month")))
+        Window.partitionBy("household_id").orderBy("score")))
     return m.drop("_trend")
 
 

@@ -115,64 +115,17 @@ def reconciliation_summary(checks: DataFrame) -> DataFrame:
                     (F.col("month") == latest).alias("is_latest"))
 
 
-def reconcile_financials(summary: DataFrame, fact: DataFrame, income_expense: DataFrame, trends: DataFrame,
-                         tol: float = 15000.0, tol_pct: float = 0.0, outflow_tol: float = 0.01,
-                         outflow_tol_pct: float = 0.02) -> DataFrame:
-    """The outflow checks plus checks in further domains, per household
-    month: ratio derivations, net = components, report against fact,
-    category alignment, year-on-year limits (100% expenses, 150% income),
-    ratio bounds and uncategorised shares (20% of outflow, 5% of income).
-
-    ``tol`` defaults to a loose 15,000 for money comparisons of report
-    against report; the outflow checks keep their own tolerances.
-    """
-    s = summary.select("household_id", F.col("budget_month").alias("month"), "total_income", "total_expenses")
-    ly = s.select("household_id", F.add_months("month", 12).alias("month"),
-                  F.col("total_income").alias("ly_income"), F.col("total_expenses").alias("ly_expenses"))
-    ive = income_expense.select("household_id", "month", F.col("income").alias("ive_income"),
-                                F.col("expense").alias("ive_expense"))
-    cats = trends.groupBy(*KEY).agg(F.sum("amount").alias("t_spend"))
-    wide = _outflow_wide(summary, fact).join(ly, KEY, "left").join(ive, KEY, "left").join(cats, KEY, "left")
-    inc, exp = _d("total_income"), _d("total_expenses")
-    ratio_sr = F.when(inc > 0, 100.0 * _d("net_cash_flow") / inc).otherwise(F.lit(0.0))
-    ratio_er = F.when(inc > 0, 100.0 * exp / inc).otherwise(F.lit(0.0))
-    buckets = _d("mortgage_expenses") + _d("household_expenses") + _d("food_expenses") + _d("family_expenses")
-    yoy_exp = F.when(_d("ly_expenses") > 0, F.abs(100.0 * (exp - _d("ly_expenses")) / _d("ly_expenses")))
-    yoy_inc = F.when(_d("ly_income") > 0, F.abs(100.0 * (inc - _d("ly_income")) / _d("ly_income")))
-    zero = F.lit(0.0)
-    uncat_share = F.when(_d("f_outflow") > 0, 100.0 * F.coalesce(_d("f_uncat"), zero) / _d("f_outflow"))
-    uncat_inc_share = F.when(_d("f_income") > 0, 100.0 * F.coalesce(_d("f_uncat_income"), zero) / _d("f_income"))
-    structs = (
-        _outflow_structs(outflow_tol, outflow_tol_pct)
-        + _check_structs("ratios", [("savings_rate", _d("savings_rate_pct"), ratio_sr),
-                                    ("expense_ratio", _d("expense_ratio_pct"), ratio_er)], 0.01, 0.0)
-        + _check_structs("components", [("net_equals_components", _d("net_cash_flow"), inc - exp),
-                                        ("buckets_within_expenses", buckets, exp, "at_most")], 0.01, 0.0)
-        + _check_structs("report_vs_fact", [("income", inc, _d("f_income")),
-                                            ("expenses", exp, _d("f_outflow")),
-                                            ("income_vs_expense_income", inc, _d("ive_income")),
-                                            ("income_vs_expense_expense", exp, _d("ive_expense"))], tol, tol_pct)
-        + _check_structs("categories", [("spend_by_category", _d("t_spend"), _d("f_spend"))], tol, tol_pct)
-        + _check_structs("yoy", [("expenses_yoy_pct", yoy_exp, F.lit(100.0), "at_most"),
-                                 ("income_yoy_pct", yoy_inc, F.lit(150.0), "at_most")], 0.0, 0.0)
-        + _check_structs("ratio_bounds", [("savings_rate_at_most_100", _d("savings_rate_pct"), F.lit(100.0), "at_most"),
-                                          ("expense_ratio_non_negative", zero, _d("expense_ratio_pct"), "at_most")],
-                         0.0, 0.0)
-        + _check_structs("uncategorised_share", [("outflow_share_pct", uncat_share, F.lit(20.0), "at_most"),
-                                                 ("income_share_pct", uncat_inc_share, F.lit(5.0), "at_most")], 0.0, 0.0)
-    )
-    return _unpivot(wide, structs)
-
-
-DOMAIN_WEIGHT = {"report_vs_fact": 1, "outflows": 2, "components": 3, "ratios": 4, "categories": 5,
-                 "uncategorised_share": 6, "yoy": 7, "ratio_bounds": 8}
+DOMAIN_WEIGHT = {"report_vs_fact": 1, "reports_agree": 2, "balances": 3, "outflows": 4, "components": 5, "ratios": 6,
+                 "categories": 7, "property": 8, "yoy": 9, "ratio_bounds": 10}
 DOMAIN_ACTION = {
     "report_vs_fact": "Rebuild the report from the current fact",
+    "reports_agree": "Rebuild both reports from the same fact",
+    "balances": "Refresh the daily balances and net worth",
     "outflows": "Recheck outflow filters and the category breakdown",
     "components": "Recompute net and bucket totals",
     "ratios": "Recompute derived ratios",
-    "categories": "Check category rules for rows counted twice or missed",
-    "uncategorised_share": "Add categorisation rules for the largest uncategorised memos",
+    "categories": "Add categorisation rules for the largest uncategorised memos",
+    "property": "Check the valuations recorded for the month",
     "yoy": "Confirm the year-on-year jump is real or fix the source month",
     "ratio_bounds": "Inspect the month's income and expenses for bad rows",
 }
@@ -215,9 +168,9 @@ def quality_blockers(checks: DataFrame) -> DataFrame:
     return g.select("household_id", "domain", "failures", "impact", "severity", rank.cast("int").alias("rank"))
 
 
-ACCOUNT_DOMAINS = ["report_vs_fact", "components", "ratio_bounds"]
-CATEGORY_DOMAINS = ["outflows", "categories", "uncategorised_share"]
-CROSS_DOMAINS = ["report_vs_fact", "ratios", "components", "yoy"]
+ACCOUNT_DOMAINS = ["report_vs_fact", "components", "ratio_bounds", "balances", "property"]
+CATEGORY_DOMAINS = ["outflows", "categories"]
+CROSS_DOMAINS = ["report_vs_fact", "reports_agree", "ratios", "components", "yoy"]
 
 
 def check_details(checks: DataFrame) -> DataFrame:

@@ -21,8 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.session import stage
-
 PART = "part"
 POINTER = "version bigint, batch string, part string, run string"
 
@@ -120,8 +118,10 @@ class StoredTable:
         self.publish(self.write(rows, parts), batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: str | None = None) -> None:
-        """Add ``rows``, one per ``key``; they take the place of stored rows with the same key."""
-        rows = stage(rows, "upsert")
+        """Add ``rows``, one per ``key``; they take the place of stored rows with the same key.
+
+        ``rows`` are evaluated twice.
+        """
         parts = self.parts_of(rows)
         if parts:
             kept = self.read(parts).join(rows.select(*key), list(key), "left_anti")
