@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import month_of
 from ledgerlens.operators import balances
 from ledgerlens.plans import (budget, cashflow, conform, forecast, history, ingest, integrity, ledger, merchants, publish, quality, rebuild, reconciliation,
-                              review, scorecards, spending, suggest, wealth)
+                              review, scorecards, spending, statement_budget, suggest, wealth)
 from ledgerlens.session import checkpoint_dir, new_folder
 from ledgerlens.sources import qif
 from ledgerlens.sources.tables import LedgerTables
@@ -514,7 +514,8 @@ def merge_rules(spark, root):
 
 
 def category_from_history(spark, root):
-    return suggest.category_from_history(open_ledger(spark, root).fact)
+    lg = open_ledger(spark, root)
+    return suggest.category_from_history(lg.fact, lg.tables.category_rules)
 
 
 # ---------------------------------------------------------------- review
@@ -624,6 +625,14 @@ def qif_record_parse(spark, root):
     return ingest.qif_record_parse(open_ledger(spark, root).tables.statement_files)
 
 
+def budget_from_statements(spark, root):
+    """Take the folder's statement files to each household's monthly budget, in new tables."""
+    t = open_ledger(spark, root).tables
+    folder = new_folder(spark, "statement-budget")
+    landing, published = ingest.open_landing(spark, f"{folder}/landing", buckets=8), publish.open_published(spark, f"{folder}/ledger")
+    return statement_budget.budget_from_statements(landing, published, t.statement_files, t.balance_anchors, t.category_rules)
+
+
 def month_sequence(spark, root):
     return ingest.month_sequence(qif_record_parse(spark, root))
 
@@ -700,7 +709,8 @@ def nightly_rebuild(spark, root):
 
 # Jobs that turn landing rows and files into the fact; all others report on it.
 BUILD_JOBS = {"merge_extracts", "build_transaction_fact", "categorize_transactions", "statement_manifest",
-              "qif_record_parse", "month_sequence", "ingest_statements", "conform_transactions", "nightly_rebuild"}
+              "qif_record_parse", "month_sequence", "ingest_statements", "conform_transactions",
+              "budget_from_statements", "nightly_rebuild"}
 
 
 def reports() -> dict[str, Callable[[SparkSession, str | Ledger], DataFrame]]:

@@ -40,10 +40,8 @@ def normalize_memos(fact: DataFrame) -> DataFrame:
 
 
 def with_normalized(fact: DataFrame) -> DataFrame:
-    """Fact rows with ``normalized`` memo text, computed per distinct memo
-    and joined back on (household, memo)."""
-    norm = normalize_memos(fact)
-    return fact.join(norm, ["household_id", "memo"], "left")
+    """Fact rows with ``normalized`` memo text."""
+    return fact.withColumn("normalized", normalize_memo("memo"))
 
 
 def memo_category_votes(fact: DataFrame) -> DataFrame:
@@ -306,15 +304,25 @@ def predict_memo_categories(texts: DataFrame, model: tuple[DataFrame, DataFrame,
     return j.select("household_id", "normalized", pred.alias("predicted_category"), conf.alias("confidence"))
 
 
-def category_from_history(fact: DataFrame) -> DataFrame:
+def category_from_history(fact: DataFrame, rules: DataFrame) -> DataFrame:
     """Predicted category and confidence for every uncategorised row with a
-    non-empty memo, learned from the household's categorised rows."""
+    non-empty memo, learned from the household's categorised rows.
+
+    A memo that holds nothing but numbers or dates gets the household's most
+    common category; a household without categorised rows gets the one that most
+    shared rules name."""
     model = train_memo_classifier(_labelled(fact))
-    targets = with_normalized(fact).filter(_uncategorised() & F.col("normalized").isNotNull()
-                                           & (F.col("normalized") != ""))
+    targets = with_normalized(fact).filter(_uncategorised() & (F.trim("memo") != "")).withColumn(
+        "normalized", F.coalesce("normalized", F.lit("")))
     pred = predict_memo_categories(targets, model)
-    return targets.join(pred, ["household_id", "normalized"], "left").select(
-        "household_id", "primary_key", "predicted_category", "confidence")
+    shared = rules.filter(F.col("household_id").isNull() & ~F.trim("category").isin("Internal", UNCATEGORIZED)) \
+        .groupBy(F.trim("category").alias("_shared")).count()
+    common = shared.agg(F.max_by("_shared", F.struct("count", "_shared")).alias("_shared"),
+                        (F.max("count") / F.sum("count")).alias("_share"))
+    known = F.col("predicted_category").isNotNull()
+    return targets.join(pred, ["household_id", "normalized"], "left").join(common).select(
+        "household_id", "primary_key", F.coalesce("predicted_category", "_shared").alias("predicted_category"),
+        F.when(known, F.col("confidence")).otherwise(F.col("_share")).alias("confidence"))
 
 
 def holdout_accuracy(fact: DataFrame, buckets: int = 5) -> DataFrame:

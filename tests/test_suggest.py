@@ -48,9 +48,9 @@ def test_classifier_holdout_accuracy(spark, data_dir):
 
 
 def test_predictions_cover_uncategorised_rows(spark, data_dir):
-    fact = jobs.Ledger(spark, os.path.join(data_dir, "sf0.01")).fact
-    pred = suggest.category_from_history(fact)
-    targets = fact.filter((F.col("category") == "Uncategorized") & F.col("memo").isNotNull())
-    assert pred.count() <= targets.count()
+    lg = jobs.Ledger(spark, os.path.join(data_dir, "sf0.01"))
+    pred = suggest.category_from_history(lg.fact, lg.tables.category_rules)
+    targets = lg.fact.filter((F.col("category") == "Uncategorized") & (F.trim("memo") != ""))
+    assert pred.count() == targets.count()
     assert pred.filter(F.col("predicted_category").isNull()).count() == 0
     assert pred.filter((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
