@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CELLS = 1 << 16
+# 16 million bits: at ten million keys about half of the other rows are still dropped.
+CELLS = 1 << 18
 
 
 def _cell_and_bit(key: Column) -> tuple[Column, Column]:
@@ -39,7 +40,10 @@ def surely_not_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def left_join(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
-    """``rows`` left joined with ``found`` on ``key``; rows without a partner are mostly not shuffled."""
+    """``rows`` left joined with ``found`` on ``key``; rows without a partner are mostly not shuffled.
+
+    The join sorts both sides at every size, so that its cost grows evenly with the data.
+    """
     added = [F.lit(None).cast(kind).alias(name) for name, kind in found.dtypes if name != key]
-    near = likely_in(rows, found, key).join(found, key, "left")
+    near = likely_in(rows, found, key).join(found.hint("merge"), key, "left")
     return near.unionByName(surely_not_in(rows, found, key).select("*", *added))

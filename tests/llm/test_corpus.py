@@ -79,6 +79,34 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_copies_around_one_text(spark):
+    """Every variant resembles the text it was made from; most do not resemble each other."""
+    draw = random.Random(3)
+    base = [f"w{k}" for k in range(120)]
+    texts = {0: " ".join(base)}
+    for key in range(1, 400):
+        words = list(base)
+        for _ in range(draw.randrange(1, 5)):
+            words[draw.randrange(len(words))] = f"new{draw.randrange(1000)}"
+        texts[key] = " ".join(words)
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), shingle_words=4)
+    found = {row["doc_id"]: tuple(row)[1:] for row in rows.collect()}
+    expected = plain.near_duplicates(texts, 4, 80)
+    assert sum(found[key] != expected[key] for key in texts) <= 4
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, other = " ".join(f"a{k}" for k in range(60)), " ".join(f"b{k}" for k in range(60))
+    rows = [(5, one), (5, other), (7, one + " end"), (7, other + " end"), (8, "short"), (8, "short"), (None, one), (None, "alone"),
+            (None, "alone"), (None, None), (9, None), (9, ""), (4, " "), (4, " ")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("row", F.lit("clash"))
+    left = near_dedup.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    expected = [(5, one), (5, other), (8, "short"), (None, "alone"), (None, None), (9, None), (9, ""), (4, " "), (4, " ")]
+    assert sorted(map(repr, ((row["doc_id"], row["text"]) for row in left.collect()))) == sorted(map(repr, expected))
+    assert near_dedup.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_repeated_lines(docs, empty):
     found = by_key(line_dedup.with_removed_lines(docs))
     assert {(key, one["line"]) for key, row in found.items() for one in row["removed"]} == plain.repeated_lines(TEXTS, 80)
