@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, decontaminate, jobs, line_dedup, near_dedup, quality
-from ledgerlens.llm.prefilter import likely_in, surely_not_in
 from ledgerlens.session import stage
 from ledgerlens.sources.tables import read_table
 
@@ -31,16 +30,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one of rows that repeat its key."""
-    groups = stage(near_dedup.near_duplicates(docs), "groups")
-    removed = groups.where("not kept").select("doc_id").distinct()
-    repeated = stage(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-                     .select("doc_id"), "repeated-keys")
-    touched = removed.union(repeated)
-    singles = likely_in(docs, touched, "doc_id").join(removed, "doc_id", "left_anti")
-    once = singles.join(repeated, "doc_id").dropDuplicates(["doc_id", "text"])
-    rest = surely_not_in(docs, touched, "doc_id").unionByName(singles.join(repeated, "doc_id", "left_anti"))
-    return rest.unionByName(once).select(docs.columns)
+    """Keep one document of each group of near duplicates."""
+    return near_dedup.without_near_duplicates(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
