@@ -59,22 +59,29 @@ def document_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.select(F.struct("id", "row", "line").alias("place"), "content", F.xxhash64("content").alias("hash"))
 
 
+def _spot(size: Column, position: Column) -> Column:
+    """A line's number of words and the position of a key in it, as one number."""
+    return F.shiftleft(size.cast("bigint"), 32).bitwiseOR(position.cast("bigint"))
+
+
 def _can_match(percent: int) -> Column:
-    """Length and position filters on two lines of ``n`` and ``m`` words that share
-    a word at positions ``i`` and ``j`` of their orders."""
-    n, m, i, j = (F.col(name) for name in ("n", "m", "i", "j"))
+    """Length and position filters on two lines with a common key, given the ``spot`` of the key in each."""
+    n, m = (F.shiftright(name, 32) for name in ("spot", "other_spot"))
+    i, j = (F.col(name).bitwiseAND(F.lit(0xFFFFFFFF)) for name in ("spot", "other_spot"))
     most = F.least(n - i, m - j) + F.least(i, j)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(hash, other)`` whose words overlap by ``percent`` percent."""
-    wanted = pairs.select("hash").union(pairs.select(F.col("other").alias("hash"))).distinct()
-    sets = (likely_in(lines, wanted, "hash").join(wanted, "hash").groupBy("hash").agg(F.min("content").alias("content"))
-            .select("hash", F.array_distinct(words_of(F.lower("content"))).alias("words")))
-    both = pairs.join(sets, "hash").join(sets.select(F.col("hash").alias("other"), F.col("words").alias("others")), "other")
+def _verified(pairs: DataFrame, once: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(number, other)`` whose words overlap by ``percent`` percent."""
+    wanted = pairs.select("number").union(pairs.select("other")).distinct()
+    sets = (likely_in(once.select("number", "content"), wanted, "number").join(wanted, "number")
+            .select("number", F.array_distinct(words_of(F.lower("content"))).alias("words")))
+    both = (pairs.join(sets, "number")
+            .join(sets.select(F.col("number").alias("other"), F.col("words").alias("others")), "other"))
     common = F.size(F.array_intersect("words", "others"))
-    return both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others"))).select("hash", "other")
+    return (both.where((100 + percent) * common >= percent * (F.size("words") + F.size("others")))
+            .select("number", "other"))
 
 
 def _worded_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -88,20 +95,26 @@ def _copies(lines: DataFrame) -> DataFrame:
 
 
 def _once(lines: DataFrame, copies: DataFrame) -> DataFrame:
-    """The first line of every text."""
-    return surely_not_in(lines, copies, "hash").unionByName(
+    """The first line of every text: ``number``, ``place``, ``hash`` and ``content``.
+
+    Numbers rise in the order of places, so that joins carry one number for a line.
+    """
+    first = surely_not_in(lines, copies, "hash").unionByName(
         likely_in(lines, copies, "hash").join(copies, "hash", "left")
         .where(F.col("first").isNull() | (F.col("place") == F.col("first"))).drop("first"))
+    return stage(first.repartitionByRange("place", "hash").sortWithinPartitions("place", "hash")
+                 .select(F.monotonically_increasing_id().alias("number"), "place", "hash", "content"), "lines")
 
 
 def _with_words(once: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    return once.select("hash", "place.id", "place.line", rare_first(F.col("content"), learn_rarity(docs, text)).alias("words"))
+    return once.select("number", rare_first(F.col("content"), learn_rarity(docs, text)).alias("words"))
 
 
 def _repeats(lines: DataFrame, copies: DataFrame, once: DataFrame, links: DataFrame) -> DataFrame:
-    """``place`` and ``original`` of all lines that are copies or have a link ``(hash, other)`` to an earlier text."""
-    first = likely_in(once.select(F.col("hash").alias("other"), "place"), links, "other")
-    similar = links.join(first, "other").groupBy("hash").agg(F.min("place").alias("original"))
+    """``place`` and ``original`` of all lines that are copies or have a link ``(number, other)`` to an earlier text."""
+    earliest = links.groupBy("number").agg(F.min("other").alias("other"))
+    originals = once.select(F.col("number").alias("other"), F.col("place").alias("original"))
+    similar = (earliest.join(originals, "other").join(once.select("number", "hash"), "number").select("hash", "original"))
     origins = stage(copies.join(similar, "hash", "full")
                     .select("hash", F.col("first"), F.coalesce("original", "first").alias("original")), "line-origins")
     return (likely_in(lines.select("hash", "place"), origins, "hash").join(origins, "hash")
@@ -119,49 +132,47 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     lines = _worded_lines(docs, key, text)
     copies = _copies(lines)
     once = _once(lines, copies)
-    ordered = _with_words(once, docs, text)
-    keys = ordered.select("hash", "id", "line", F.size("words").alias("n"), F.posexplode(neighbour_keys(F.col("words"), percent)).alias("i", "key"))
-    group = Window.partitionBy("key").orderBy("id", "line", "hash")
-    entry = F.struct("hash", "n", "i")
+    keys = (_with_words(once, docs, text)
+            .select("number", F.size("words").alias("n"), F.posexplode(neighbour_keys(F.col("words"), percent)).alias("i", "key"))
+            .select("key", "number", _spot(F.col("n"), F.col("i")).alias("spot")))
+    group = Window.partitionBy("key").orderBy("number")
     # Most keys occur once; their rows go here.
-    shared = stage(keys.withColumn("previous", F.lag(entry).over(group)).withColumn("head", F.first(entry).over(group))
-                   .withColumn("next", F.lead("hash").over(group))
-                   .where("previous is not null or next is not null").drop("next"), "line-keys")
+    shared = stage(keys.withColumns({
+        "previous": F.lag("number").over(group), "previous_spot": F.lag("spot").over(group),
+        "head": F.first("number").over(group), "head_spot": F.first("spot").over(group),
+        "next": F.lead("number").over(group)}).where("previous is not null or next is not null").drop("next"), "line-keys")
 
     def candidates(rows: DataFrame, other: str) -> DataFrame:
-        return (rows.where(f"{other}.hash <> hash")
-                .select("hash", F.col(f"{other}.hash").alias("other"), "n", "i",
-                        F.col(f"{other}.n").alias("m"), F.col(f"{other}.i").alias("j"))
-                .where(_can_match(percent)).select("hash", "other").distinct())
+        return (rows.where(f"{other} <> number")
+                .select("number", F.col(other).alias("other"), "spot", F.col(f"{other}_spot").alias("other_spot"))
+                .where(_can_match(percent)).select("number", "other").distinct())
 
     # The first line of a key and the one before settle most lines, also in
     # large groups of variants; only what they leave open meets the whole group.
     late = shared.where("previous is not null")
     near = stage(candidates(late, "head").union(candidates(late, "previous")).distinct(), "line-pairs")
-    settled = stage(_verified(near, lines, percent), "line-links")
-    order = F.struct("id", "line", "hash").alias("at")
-    unsettled = late.select("key", "hash", "n", "i", order).join(settled.select("hash").distinct(), "hash", "left_anti")
-    earlier = shared.select("key", F.struct("hash", "n", "i", order).alias("mate"))
-    rest = stage(candidates(unsettled.join(earlier, "key").where("mate.at < at"), "mate")
-                 .join(near, ["hash", "other"], "left_anti"), "line-pairs")
-    return _repeats(lines, copies, once, settled.union(_verified(rest, lines, percent)))
+    settled = stage(_verified(near, once, percent), "line-links")
+    unsettled = late.select("key", "number", "spot").join(settled.select("number").distinct(), "number", "left_anti")
+    earlier = shared.select("key", F.col("number").alias("mate"), F.col("spot").alias("mate_spot"))
+    rest = stage(candidates(unsettled.join(earlier, "key").where("mate < number"), "mate")
+                 .join(near, ["number", "other"], "left_anti"), "line-pairs")
+    return _repeats(lines, copies, once, settled.union(_verified(rest, once, percent)))
 
 
-def line_links(ordered: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Every pair of different line texts that resemble each other: ``hash`` and ``other``, the earlier one."""
+def line_links(once: DataFrame, worded: DataFrame, percent: int) -> DataFrame:
+    """Every pair of different line texts that resemble each other: ``number`` and ``other``, the earlier one."""
     joined = neighbour_keys(F.col("words"), percent)
     # Similar lines share long runs of keys. Only the first key of a run makes a
     # pair, so each row also carries the key before its own.
     entries = let(joined, lambda keys: F.transform(keys, lambda one, i: F.struct(
-        i.alias("i"), one.alias("key"), F.when(i > 0, F.get(keys, i - 1)).alias("before"))))
-    rows = ordered.select("hash", F.struct("id", "line", "hash").alias("at"), F.size("words").alias("n"), F.inline(entries))
-    shared = rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
-    rows = stage(likely_in(rows, shared, "key").join(shared, "key"), "line-keys")
-    earlier = rows.select("key", F.col("hash").alias("other"), F.col("at").alias("other_at"), F.col("n").alias("m"),
-                          F.col("i").alias("j"), F.col("before").alias("other_before"))
-    pairs = (rows.join(earlier, "key").where("other_at < at and (before = other_before) is not true")
-             .where(_can_match(percent)).select("hash", "other").distinct())
-    return stage(_verified(stage(pairs, "line-pairs"), lines, percent), "line-links")
+        one.alias("key"), i.alias("i"), F.when(i > 0, F.get(keys, i - 1)).alias("before"))))
+    rows = (worded.select("number", F.size("words").alias("n"), F.inline(entries))
+            .select("key", "number", _spot(F.col("n"), F.col("i")).alias("spot"), "before"))
+    earlier = rows.select("key", F.col("number").alias("other"), F.col("spot").alias("other_spot"),
+                          F.col("before").alias("other_before"))
+    pairs = (rows.hint("merge").join(earlier, "key").where("other < number and (before = other_before) is not true")
+             .where(_can_match(percent)).select("number", "other").distinct())
+    return stage(_verified(stage(pairs, "line-pairs"), once, percent), "line-links")
 
 
 def with_line_links(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -177,9 +188,9 @@ def with_line_links(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     lines = _worded_lines(docs, key, text)
     copies = _copies(lines)
     once = _once(lines, copies)
-    links = line_links(_with_words(once, docs, text), lines, percent)
-    degrees = stage(links.select("hash").union(links.select("other")).groupBy("hash").agg(F.count("*").alias("links")),
-                    "line-degrees")
+    links = line_links(once, _with_words(once, docs, text), percent)
+    degrees = stage(links.select("number").union(links.select("other")).groupBy("number").agg(F.count("*").alias("links"))
+                    .join(once.select("number", "hash"), "number").select("hash", "links"), "line-degrees")
     members = likely_in(lines.select("hash", "place.row"), degrees, "hash").distinct()
     counts = members.join(degrees, "hash").groupBy("row").agg(F.sum("links").alias("n_links"))
     found = _removals(_repeats(lines, copies, once, links)).join(counts, "row", "full")
