@@ -168,6 +168,10 @@ def line_links(once: DataFrame, worded: DataFrame, percent: int) -> DataFrame:
         one.alias("key"), i.alias("i"), F.when(i > 0, F.get(keys, i - 1)).alias("before"))))
     rows = (worded.select("number", F.size("words").alias("n"), F.inline(entries))
             .select("key", "number", _spot(F.col("n"), F.col("i")).alias("spot"), "before"))
+    # Most keys occur once; one sort tells which, and only the others are joined.
+    group = Window.partitionBy("key").orderBy("number")
+    rows = stage(rows.withColumns({"previous": F.lag("number").over(group), "next": F.lead("number").over(group)})
+                 .where("previous is not null or next is not null").drop("previous", "next"), "line-keys")
     earlier = rows.select("key", F.col("number").alias("other"), F.col("spot").alias("other_spot"),
                           F.col("before").alias("other_before"))
     pairs = (rows.hint("merge").join(earlier, "key").where("other < number and (before = other_before) is not true")
