@@ -132,7 +132,8 @@ DOMAIN_ACTION = {
 
 
 def _latest_failures(checks: DataFrame) -> DataFrame:
-    latest = checks.groupBy("household_id").agg(F.max("month").alias("month"))
+    """Failed checks of each household's latest month in which any check had figures to compare."""
+    latest = checks.where("pass is not null").groupBy("household_id").agg(F.max("month").alias("month"))
     return checks.join(latest, KEY).filter(F.col("pass") == F.lit(False))
 
 
