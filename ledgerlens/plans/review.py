@@ -98,16 +98,22 @@ def _match_rows(fact: DataFrame, as_of) -> DataFrame:
         "merchant": merchant(), "_abs": F.abs("transaction_amount"), "_day": F.unix_date("transaction_date")})
 
 
-def duplicate_charges(fact: DataFrame, as_of) -> DataFrame:
-    """For each non-internal, non-property row of the last 12 months, the
-    number of other rows with the same account, merchant and absolute amount
-    on the same or the previous day."""
+def duplicate_matches(fact: DataFrame, as_of) -> DataFrame:
+    """Non-internal, non-property rows of the last 12 months with
+    ``duplicate_count``: how many other rows of the same account, merchant and
+    absolute amount lie on the same or the previous day."""
     rows = _match_rows(fact.filter(~_flag("is_internal_transfer") & ~_flag("is_property_transaction")), as_of)
     rows = _with_day_counts(rows, 1, 0)
     cnt = F.when(F.col("merchant").isNull(), F.lit(0)).otherwise(F.col("_win_n") - 1)
-    return rows.select("household_id", "primary_key", "account_name", "merchant", "transaction_date",
-                       F.col("transaction_amount").alias("amount"), cnt.cast("bigint").alias("duplicate_count")) \
-        .withColumn("is_duplicate", F.col("duplicate_count") > 0)
+    return rows.withColumn("duplicate_count", cnt.cast("bigint"))
+
+
+def duplicate_charges(fact: DataFrame, as_of) -> DataFrame:
+    """The rows of ``duplicate_matches``, marked as duplicates if they have another one."""
+    return duplicate_matches(fact, as_of).select(
+        "household_id", "primary_key", "account_name", "merchant", "transaction_date",
+        F.col("transaction_amount").alias("amount"), "duplicate_count",
+        (F.col("duplicate_count") > 0).alias("is_duplicate"))
 
 
 def reversal_matches(fact: DataFrame, as_of, days: int = 30) -> DataFrame:
@@ -165,9 +171,10 @@ def review_workflow(fact: DataFrame, as_of, large: float = 500.0) -> DataFrame:
     merchant's monthly spend and action flags. Rows with no status are left
     out."""
     d = as_of_lit(as_of)
-    dup = duplicate_charges(fact, as_of).select("household_id", "primary_key", "duplicate_count")
-    rev = reversal_matches(fact, as_of).filter(F.col("_opposite") > 0).select(
-        "household_id", "primary_key", F.lit(True).alias("_reversed"))
+    # A bank's key can occur in two accounts.
+    key = ["household_id", "bank_name", "account_name", "primary_key"]
+    dup = duplicate_matches(fact, as_of).select(*key, "duplicate_count")
+    rev = reversal_matches(fact, as_of).filter(F.col("_opposite") > 0).select(*key, F.lit(True).alias("_reversed"))
     rows = fact.filter(_last_months(as_of, 12) & ~_flag("is_internal_transfer") & ~_flag("is_property_transaction")) \
         .withColumn("merchant", merchant())
     totals = rows.groupBy("household_id", "merchant").agg(
@@ -178,7 +185,6 @@ def review_workflow(fact: DataFrame, as_of, large: float = 500.0) -> DataFrame:
         F.sum(F.abs("transaction_amount")).alias("_v"))
     spark_line = months.groupBy("household_id", "merchant").agg(F.concat_ws(",", F.transform(
         F.array_sort(F.collect_list(F.struct("_m", "_v"))), lambda s: s["_v"].cast("string"))).alias("sparkline"))
-    key = ["household_id", "primary_key"]
     j = rows.join(dup, key, "left").join(rev, key, "left")
     j = j.alias("r").join(totals.alias("t"), (F.col("r.household_id") == F.col("t.household_id"))
                           & F.col("r.merchant").eqNullSafe(F.col("t.merchant")), "left") \

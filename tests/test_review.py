@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from ledgerlens.plans.review import duplicate_charges, reversals, transaction_anomalies
+from ledgerlens.plans.review import duplicate_charges, reversals, review_workflow, transaction_anomalies
 
 FACT = ("household_id bigint, bank_name string, account_name string, primary_key string, transaction_date date, "
         "transaction_amount decimal(18,2), memo string, transaction_description string, category string, "
@@ -48,3 +48,16 @@ def test_duplicates_same_or_previous_day(spark):
     out = {r["primary_key"]: r["duplicate_count"] for r in duplicate_charges(df, dt.date(2024, 6, 30)).collect()}
     # Each row looks back: x2 sees x1 the day before, x1 sees nothing earlier.
     assert out == {"x1": 0, "x2": 1, "x3": 0, "n1": 0, "n2": 0}
+
+
+def test_review_status_belongs_to_one_account(spark):
+    """Two accounts use the same keys; only one of them was charged twice."""
+    d = dt.date(2024, 5, 10)
+    rows = [("A", "k1", d, "-20", "CAFE"), ("A", "k2", d, "-20", "CAFE"), ("B", "k1", d, "-600", "SHOP"), ("B", "k2", d, "-30", "SHOP"),
+            ("B", "k3", d, "-45", "BIKES"), ("B", "k4", d + dt.timedelta(days=3), "45", "BIKES")]
+    full = [(1, "Bank", account, key, day, Decimal(amount), memo, None, "Shopping", False, False, False, False)
+            for account, key, day, amount, memo in rows]
+    found = review_workflow(spark.createDataFrame(full, FACT), dt.date(2024, 6, 30)).collect()
+    assert {(row["account_name"], row["primary_key"]): row["status"] for row in found} == {
+        ("A", "k1"): "duplicate", ("A", "k2"): "duplicate", ("B", "k1"): "large", ("B", "k3"): "reversal", ("B", "k4"): "reversal"}
+    assert len(found) == 5
