@@ -133,6 +133,14 @@ def test_all_links_between_similar_lines_count(docs, spark, empty):
     assert line_dedup.with_line_links(empty).count() == 0
 
 
+def test_parities_differ_in_no_more_bits_than_words(spark):
+    pairs = [(list(range(start, start + 40)), list(range(start + shift, start + 40))) for start in range(0, 900, 100) for shift in (0, 1, 2, 5, 20)]
+    found = spark.createDataFrame([([str(one) for one in a], [str(one) for one in b]) for a, b in pairs], "a array<string>, b array<string>").select(
+        F.bit_count(line_dedup.parity(F.col("a")).bitwiseXOR(line_dedup.parity(F.col("b")))).alias("bits"),
+        (F.size("a") - F.size("b")).alias("words")).collect()
+    assert all(one["bits"] <= one["words"] and (one["words"] - one["bits"]) % 2 == 0 for one in found)
+
+
 def test_remaining_text(spark):
     rows = spark.createDataFrame([("a\nb\nc", [1]), ("a", [0]), ("a\nb", []), (None, [])], "text string, lines array<int>")
     removed = F.transform("lines", lambda line: F.struct(line.alias("line")))
