@@ -63,3 +63,9 @@ def test_complete_month_and_zero_income_ratios(spark):
     s = budget.monthly_budget_summary(short, complete).collect()
     assert len(s) == 1 and s[0]["savings_rate_pct"] == 0.0 and s[0]["expense_ratio_pct"] == 0.0
     assert s[0]["total_expenses"] == Decimal("5.00")
+
+
+def test_quarantine_is_read_from_the_written_rows(spark):
+    made = build(spark, [row("good", dt.date(2024, 1, 9), 100), row("bad", None, 1)])
+    assert [one["primary_key"] for one in made.quarantine.collect()] == ["bad"] and [one["primary_key"] for one in made.fact.collect()] == ["good"]
+    assert "Window" not in made.quarantine._jdf.queryExecution().toString()

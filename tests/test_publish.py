@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 from decimal import Decimal
 
@@ -37,6 +38,8 @@ def test_broken_balance_leaves_the_old_fact(spark, tmp_path):
 def test_reports_share_the_fact_until_files_change(spark, tiny_root, tmp_path):
     root = f"{tmp_path}/tables"
     shutil.copytree(tiny_root, root)
+    for folder, _, _ in os.walk(root):
+        os.chmod(folder, 0o755)  # the copied tables may be read-only
     first = jobs.Ledger(spark, root)
     rows, version = first.fact.count(), first.published.fact.version
     assert jobs.Ledger(spark, root).fact.count() == rows and first.published.fact.version == version == 1
