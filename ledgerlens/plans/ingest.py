@@ -13,6 +13,7 @@ a batch that was taken before is left out.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -121,17 +122,21 @@ def load_statements(landing: Landing, files: DataFrame, batch: str | None = None
         return []
     manifest = stage(statement_manifest(files), "manifest")
     keyed = stage(keyed_records(files, manifest), "records")
-    landing.manifest.upsert(manifest.drop("sort_order"), ["file_path"])
-    landing.quarantine.upsert(quarantine(keyed).drop("valid"), ["file_path", "line_number"])
-    new = latest_extract(keyed, keep_path=True)
-    parts = landing.rows.parts_of(new)
+    parts = landing.rows.parts_of(keyed.filter("valid"))
+    # The three tables do not depend on each other. The landing rows are published last: they tell that the batch is done.
+    with ThreadPoolExecutor(2) as others:
+        updates = [others.submit(landing.manifest.upsert, manifest.drop("sort_order"), ["file_path"]),
+                   others.submit(landing.quarantine.upsert, quarantine(keyed).drop("valid"), ["file_path", "line_number"])]
+        if parts:
+            stored = landing.rows.read(parts).drop("transaction_key").withColumn("valid", F.lit(True))
+            merged = landing.rows.write(latest_extract(stored.unionByName(keyed), keep_path=True), parts)
+            repeated = duplicate_transaction_keys(merged.rows).limit(5).collect()
+            if repeated:
+                raise DuplicateKeyError(f"repeated transaction keys, e.g. {[row['transaction_key'] for row in repeated]}")
+        for update in updates:
+            update.result()
     if parts:
-        both = landing.rows.read(parts).unionByName(new).withColumn("valid", F.lit(True))
-        merged = stage(latest_extract(both, keep_path=True), "landing")
-        repeated = duplicate_transaction_keys(merged).limit(5).collect()
-        if repeated:
-            raise DuplicateKeyError(f"repeated transaction keys, e.g. {[row['transaction_key'] for row in repeated]}")
-        landing.rows.replace(merged, parts, batch)
+        landing.rows.publish(merged, batch)
     return parts
 
 

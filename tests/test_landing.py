@@ -15,6 +15,7 @@ import pytest
 from ledgerlens import jobs
 from ledgerlens.plans import conform, ingest, ledger, ledger_landing
 from ledgerlens.sources.qif import qif_records
+from ledgerlens.sources.stored import StoredTable, bucket_of
 from ledgerlens.sources.tables import read_table
 
 FILES = "file_path string, household_id bigint, body string"
@@ -124,3 +125,15 @@ def test_sources_share_one_layout(spark, data_dir):
     statements = ingest.ingest_statements(read_table(spark, root, "statement_files"))
     assert counts == {"ledger": read_table(spark, root, "ledger_rows").count(), "patch": read_table(spark, root, "ledger_patches").count(),
                       "statement": statements.count()}
+
+
+def test_an_update_takes_few_jobs(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table", "id bigint", bucket_of(["id"], 4))
+    table.replace(spark.range(10))
+    spark.sparkContext.setJobGroup("few-jobs", "one update of a stored table")
+    try:
+        table.replace(spark.range(20))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")) <= 5
+    assert table.version == 2 and table.read().count() == 20
