@@ -13,8 +13,11 @@ from ledgerlens.sources.stored import StoredTable, bucket_of
 
 
 def open_ledger_landing(spark: SparkSession, path: str, schema: StructType, buckets: int = 32) -> StoredTable:
-    """Merged ledger rows under ``path``, split by account; always open them with the same number of buckets."""
-    return StoredTable(spark, path, schema, bucket_of(ACCOUNT, buckets))
+    """Merged ledger rows under ``path``, split by account; always open them with the same number of buckets.
+
+    Merging has already dealt the rows out evenly, so they are written where they are.
+    """
+    return StoredTable(spark, path, schema, bucket_of(ACCOUNT, buckets), gather=False)
 
 
 def replace_accounts(landing: StoredTable, ledger: DataFrame, since) -> DataFrame:

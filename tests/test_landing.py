@@ -99,6 +99,18 @@ def test_accounts_of_a_batch_are_replaced(spark, tmp_path):
     assert tuple(again) == (0, 0) and landing.version == version
 
 
+def test_merged_rows_are_written_without_another_shuffle(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return {name for name in disk.getAllFiles().mkString("|").split("|") if "/shuffle_" in name}
+
+    rows = spark.createDataFrame([row(f"k{one}", account=f"A{one}") for one in range(40)], ROWS)
+    landing, before = ledger_landing.open_ledger_landing(spark, f"{tmp_path}/ledger", rows.schema, buckets=4), shuffles()
+    written = landing.write(rows)
+    assert shuffles() <= before and written.parts == ["0", "1", "2", "3"] and same(written.rows.drop("part"), rows)
+
+
 def test_positions_within_a_month(spark):
     days = ["2022-11-05", "2022-11-05", "2022-11-20", "2022-12-01", "2022-12-31", "2023-01-02", "2023-01-09", "2023-02-03", "2023-02-03"]
     rows = [("f", line, dt.date.fromisoformat(day)) for line, day in enumerate(days, 1)] + [("f", 99, None), ("g", 1, dt.date(2022, 12, 5))]
