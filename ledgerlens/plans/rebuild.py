@@ -18,7 +18,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import as_of_lit
 
@@ -39,7 +38,7 @@ def nightly_rebuild(spark: SparkSession, root: str, out_dir: str, as_of=None) ->
     return one row per staged table (rows written) and per gate check, with
     the publish decision."""
     from ledgerlens import jobs
-    from ledgerlens.plans import ledger
+    from ledgerlens.plans import integrity, ledger
 
     run = f"{out_dir.rstrip('/')}/runs/{uuid.uuid4().hex}"
     lg = jobs.Ledger(spark, root, as_of)
@@ -70,7 +69,7 @@ def nightly_rebuild(spark: SparkSession, root: str, out_dir: str, as_of=None) ->
         n = df.count()
         counts.append((name, "table", n, n > 0 or name in MAY_BE_EMPTY, "medium"))
     checks = {name: read[name].where(failed) for name, failed in GATES.items()}
-    checks["duplicate_fact_keys"] = fact.groupBy(*ledger.LEDGER_KEY).count().filter(F.col("count") > 1)
+    checks["duplicate_fact_keys"] = integrity.repeated_keys(fact)
     for name, df in checks.items():
         n = df.count()
         counts.append((name, "check", n, n == 0, "high"))
