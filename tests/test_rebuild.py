@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerlens import jobs
-from ledgerlens.plans.rebuild import GATES, nightly_rebuild
+from ledgerlens.plans.rebuild import GATES, SHARED, nightly_rebuild
 
 
 def test_every_report_is_staged_and_published(spark, tiny_root, tmp_path):
@@ -17,3 +17,11 @@ def test_every_report_is_staged_and_published(spark, tiny_root, tmp_path):
         report = jobs.reports()[name](spark, tiny_root)
         staged = spark.read.parquet(f"{run}/{name}").select(report.columns)
         assert tables[name] == report.count() > 0 and staged.exceptAll(report).isEmpty()
+
+
+def test_shared_steps_are_the_reports_they_are_written_as(spark, tiny_root):
+    ledger = jobs.Ledger(spark, tiny_root)
+    marked = {attribute: spark.range(1) for attribute, name in SHARED.items() if name is not None}
+    for attribute, rows in marked.items():
+        setattr(ledger, attribute, rows)
+    assert all(jobs.reports()[SHARED[attribute]](spark, ledger) is rows for attribute, rows in marked.items())
